@@ -11,9 +11,13 @@ def pixel_columns(width: int = 784, prefix: str = "pixel") -> list[str]:
 
 
 def pixel_array(width: int = 784, prefix: str = "pixel", cast: str | None = None) -> Column:
-    """Pack ``pixel0 .. pixel<width-1>`` into one array column, in that order."""
-    cols = [F.col(c) if cast is None else F.col(c).cast(cast) for c in pixel_columns(width, prefix)]
-    return F.array(*cols)
+    """Pack ``pixel0 .. pixel<width-1>`` into one array column, in that order.
+
+    Built as one SQL expression so a wide row costs a single parse.
+    """
+    cols = pixel_columns(width, prefix)
+    items = cols if cast is None else [f"CAST({c} AS {cast})" for c in cols]
+    return F.expr("array(" + ", ".join(items) + ")")
 
 
 def invalid_pixel(v: Column, low: int = 0, high: int = 255) -> Column:
