@@ -158,19 +158,25 @@ class PassengerRun:
         return score_encoded(current, self.state, weights, descriptions)
 
 
-def score_encoded(encoded: DataFrame, state: PassengerState, weights,
-                  descriptions: dict[int, str]) -> DataFrame:
-    """margin, prediction and description for encoded passenger rows."""
+def score_columns(state: PassengerState, weights,
+                  descriptions: dict[int, str]) -> tuple[Column, Column, Column]:
+    """(margin, prediction, description) of encoded rows under fitted state and weights."""
     margin = None
     for w, c in zip(weights, state.standardized_columns()):
         term = F.lit(float(w)) * c
         margin = term if margin is None else margin + term
-    scored = encoded.select("passenger_id", *[c for c in ["submitted_at"] if c in encoded.columns],
-                            margin.alias("margin"))
-    prediction = F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(0))
-    return (scored.withColumn("prediction", prediction)
-            .withColumn("description",
-                        F.element_at(description_map(descriptions), F.col("prediction"))))
+    prediction = F.when(margin > 0, F.lit(1)).otherwise(F.lit(0))
+    description = F.element_at(description_map(descriptions), prediction)
+    return margin, prediction, description
+
+
+def score_encoded(encoded: DataFrame, state: PassengerState, weights,
+                  descriptions: dict[int, str], keep: list[str] | None = None) -> DataFrame:
+    """margin, prediction and description for encoded passenger rows."""
+    margin, prediction, description = score_columns(state, weights, descriptions)
+    keep = keep or ["passenger_id"]
+    return encoded.select(*keep, margin.alias("margin"), prediction.alias("prediction"),
+                          description.alias("description"))
 
 
 def current_versions(new: DataFrame) -> DataFrame:
