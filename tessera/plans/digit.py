@@ -72,8 +72,15 @@ class DigitRun:
     def counts(self) -> dict[str, int]:
         return {r["split"]: r["count"] for r in self.rows.groupBy("split").count().collect()}
 
+    def train_rows(self) -> DataFrame:
+        train = self.split("train")
+        if train.isEmpty():
+            raise ValueError("no valid labelled images in the train split; every image "
+                             "has a null or out-of-range pixel")
+        return train
+
     def fit(self, impurity: str, max_depth: int, max_bins: int) -> tree.TreeFit:
-        return tree.fit(self.split("train"), impurity, max_depth, max_bins)
+        return tree.fit(self.train_rows(), impurity, max_depth, max_bins)
 
     def new_images(self) -> DataFrame:
         return tree_rows(valid_images(images(self.spark, self.root, "digits_new")),
@@ -133,7 +140,7 @@ def tree_train(spark: SparkSession, root: str, impurity: str = "entropy", max_de
                max_bins: int = 5) -> DataFrame:
     """Fit one tree on train rows and report its shape and train accuracy."""
     run = DigitRun.prepare(spark, root)
-    train = run.split("train")
+    train = run.train_rows()
     f = run.fit(impurity, max_depth, max_bins)
     stats = tree.predictions(f.model, train).agg(
         F.count(F.lit(1)).alias("n"),
@@ -220,7 +227,7 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, impurity string, max_depth int, max
 
 def run_trials(run: DigitRun, trials: list[tuple], parallelism: int = 4) -> list[dict]:
     """Fit every trial (several at a time) and measure validation accuracy."""
-    fits = tree.fit_many(run.split("train"), [t[1:] for t in trials], parallelism)
+    fits = tree.fit_many(run.train_rows(), [t[1:] for t in trials], parallelism)
     validation = run.split("validation")
     out = []
     for no, ((sweep, imp, depth, bins), f) in enumerate(zip(trials, fits)):
@@ -288,3 +295,44 @@ def digit_tree_grid_job(spark: SparkSession, root: str, out: str | None = None)
     _finish(spark, run, best["model"], "digit_tree_grid_job", out,
             {"counts": run.counts(), "best_trial": best["trial_no"]})
     return _trials_frame(spark, trials, with_best=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _split_u(key: str) -> str:
+    return f"(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _pixels_sql(cast: str | None = None) -> str:
+    return ", ".join(c if cast is None else f"CAST({c} AS {cast})" for c in PIXELS)
+
+
+VALID_IMAGE_SQL = " AND ".join(f"{c} BETWEEN 0 AND 255" for c in PIXELS)
+
+DIGIT_EXAMPLES_SQL = f"""
+SELECT image_id,
+       CASE WHEN {_split_u('image_id')} < 0.8 THEN 'train'
+            WHEN {_split_u('image_id')} < 0.9 THEN 'validation' ELSE 'test' END AS split,
+       CAST(label AS DOUBLE) AS label, [{_pixels_sql('DOUBLE')}] AS features
+FROM (SELECT DISTINCT * FROM digits)
+WHERE {VALID_IMAGE_SQL}
+"""
+
+DIGIT_PIXEL_ISSUES_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, image_id, CAST(substr(name, 6) AS INTEGER) AS pixel, value
+FROM (SELECT DISTINCT image_id, {_pixels_sql()} FROM {t})
+     UNPIVOT INCLUDE NULLS (value FOR name IN ({_pixels_sql()}))
+WHERE value IS NULL OR value < 0 OR value > 255""" for t in ("digits", "digits_new"))
+
+RESHAPE_IMAGES_SQL = f"""
+SELECT image_id, submitted_at,
+       [{", ".join("[" + ", ".join(PIXELS[28 * r:28 * r + 28]) + "]" for r in range(28))}] AS image
+FROM (SELECT DISTINCT * FROM digits_new)
+"""
+
+DECODE_DIGIT_LABELS_SQL = """
+SELECT d.image_id, d.label, c.description
+FROM (SELECT DISTINCT image_id, label FROM digits) d
+LEFT JOIN (SELECT class_id, description FROM class_names WHERE task = 'digit') c
+  ON c.class_id = d.label
+"""

@@ -306,3 +306,105 @@ def approx_distinct_hosts(spark: SparkSession, root: str, rsd: float = 0.01) ->
             .agg(F.count(F.lit(1)).alias("n_pages"),
                  F.approx_count_distinct("host", rsd).alias("n_hosts_approx"))
             .select(F.col("label").cast("int").alias("label"), "n_pages", "n_hosts_approx"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_U = "(('0x' || substr(md5('42:' || CAST(urlid AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+_TEXT = ["url", "boilerplate", "alchemy_category", "alchemy_category_score", "is_news",
+         "news_front_page"]
+_HOST = "lower(regexp_extract(url, '://([^/:?]*)', 1))"
+
+KEPT_PAGES_SQL = f"""
+kept AS (
+  SELECT *, CASE WHEN {_U} < 0.8 THEN 'train' ELSE 'test' END AS split
+  FROM (SELECT DISTINCT * FROM page_features)
+  WHERE NOT ({" OR ".join(f"COALESCE({c} = '?', false)" for c in _TEXT)})
+),
+vocab AS (
+  SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS position
+  FROM (SELECT DISTINCT alchemy_category AS value FROM kept
+        WHERE split = 'train' AND alchemy_category IS NOT NULL)
+),
+raw AS (
+  SELECT k.urlid, k.split, CAST(k.label AS DOUBLE) AS label,
+         [{", ".join(f"TRY_CAST({c} AS DOUBLE)" for c in NUMERIC)}] AS num,
+         (SELECT list(CASE WHEN k.alchemy_category = v.value THEN 1.0 ELSE 0.0 END
+                      ORDER BY v.position) FROM vocab v) AS ind
+  FROM kept k
+),
+wide AS (SELECT urlid, split, label, list_concat(num, COALESCE(ind, [])) AS x FROM raw),
+cells AS (SELECT urlid, split, label, unnest(x) AS v, generate_subscripts(x, 1) AS pos FROM wide),
+bounds AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM cells WHERE split = 'train' GROUP BY pos)"""
+
+PAGE_SENTINEL_FILTER_SQL = f"""
+WITH {KEPT_PAGES_SQL}
+SELECT urlid, alchemy_category, label FROM kept
+"""
+
+PAGE_CATEGORY_INDICATORS_SQL = f"""
+WITH {KEPT_PAGES_SQL}
+SELECT k.urlid, v.position, 'alchemy_category_' || v.value AS indicator_name,
+       CASE WHEN k.alchemy_category = v.value THEN 1.0 ELSE 0.0 END AS value
+FROM kept k, vocab v
+"""
+
+PAGE_PREP_JOB_SQL = f"""
+WITH {KEPT_PAGES_SQL}
+SELECT c.urlid, c.split, c.label,
+       list(CASE WHEN c.v IS NULL OR b.lo IS NULL THEN NULL
+                 WHEN b.hi = b.lo THEN 0.0 ELSE (c.v - b.lo) / (b.hi - b.lo) END
+            ORDER BY c.pos) AS features
+FROM cells c JOIN bounds b ON c.pos = b.pos
+GROUP BY c.urlid, c.split, c.label
+"""
+
+PAGE_MINMAX_STATS_SQL = f"""
+WITH {KEPT_PAGES_SQL},
+names AS (
+  SELECT unnest([{", ".join(f"'{c}'" for c in NUMERIC)}]) AS feature,
+         generate_subscripts([{", ".join(f"'{c}'" for c in NUMERIC)}], 1) AS pos
+  UNION ALL
+  SELECT 'alchemy_category_' || value, position + {len(NUMERIC) + 1} FROM vocab
+)
+SELECT CAST(n.pos - 1 AS INTEGER) AS position, n.feature, b.lo AS min, b.hi AS max
+FROM names n JOIN bounds b ON n.pos = b.pos
+"""
+
+PAGE_TAIL_HOLDOUT_SQL = f"""
+WITH {KEPT_PAGES_SQL},
+t AS (SELECT urlid, row_number() OVER (ORDER BY urlid) - 1 AS r, count(*) OVER () AS n
+      FROM kept WHERE split = 'train')
+SELECT urlid, CASE WHEN r >= floor(0.9 * n) THEN 'validation' ELSE 'fit' END AS role FROM t
+"""
+
+PAGE_BASELINE_METRICS_SQL = f"""
+WITH {KEPT_PAGES_SQL},
+p AS (SELECT avg(CAST(label AS DOUBLE)) AS p FROM kept WHERE split = 'train'),
+q AS (SELECT p, least(greatest(p, 1e-7), 1 - 1e-7) AS q FROM p)
+SELECT q.p, count(*) AS n_test,
+       avg(-(k.label * ln(q.q) + (1 - k.label) * ln(1 - q.q))) AS log_loss,
+       avg(CASE WHEN (CASE WHEN q.p > 0.5 THEN 1 ELSE 0 END) = k.label THEN 1.0 ELSE 0.0 END)
+         AS accuracy
+FROM kept k, q WHERE k.split = 'test' GROUP BY q.p
+"""
+
+PAGE_MISSING_PROFILE_SQL = "WITH p AS (SELECT DISTINCT * FROM page_features)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+        + (f"count(CASE WHEN {c} = '?' THEN 1 END)" if c in _TEXT else "0")
+        + f" AS n_sentinel, count(*) - count({c}) AS n_null FROM p"
+        for c in ["urlid", "url", "boilerplate", "alchemy_category", *NUMERIC, "label"])
+
+HOST_PROFILE_SQL = f"""
+SELECT {_HOST} AS host, count(*) AS n_pages, avg(CAST(label AS DOUBLE)) AS positive_share,
+       avg(CASE WHEN alchemy_category = '?' THEN 1.0 ELSE 0.0 END) AS sentinel_share
+FROM (SELECT DISTINCT * FROM page_features) GROUP BY 1
+"""
+
+CATEGORY_LABEL_RATES_SQL = """
+SELECT alchemy_category, count(*) AS n_pages, avg(CAST(label AS DOUBLE)) AS positive_share,
+       avg(CASE WHEN alchemy_category_score <> '?'
+                THEN TRY_CAST(alchemy_category_score AS DOUBLE) END) AS mean_score
+FROM (SELECT DISTINCT * FROM page_features) GROUP BY alchemy_category
+"""

@@ -481,3 +481,155 @@ def passenger_svm_grid_job(spark: SparkSession, root: str, out: str | None = Non
     report = {"counts": run.split_counts(), "timing": timing, "best_trial": best["trial_no"]}
     _finish(spark, run, best["weights"], "passenger_svm_grid_job", out, report)
     return _trials_frame(spark, trials, with_best=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one query returns, over the raw tables registered as
+# views under their own names; tests compare the query with it.
+
+SPLIT_UNIT_SQL = "(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _split_sql(key: str) -> str:
+    u = SPLIT_UNIT_SQL.format(key=key)
+    return (f"CASE WHEN {u} < 0.8 THEN 'train' WHEN {u} < 0.9 THEN 'validation' "
+            f"ELSE 'test' END")
+
+
+ENCODED_PASSENGERS_SQL = f"""
+enc AS (
+  SELECT passenger_id, survived, pclass, fare, {_split_sql('passenger_id')} AS split,
+         CAST(survived AS DOUBLE) AS label,
+         CASE WHEN sex = 'male' THEN 1 ELSE 0 END AS is_male,
+         CASE WHEN embarked = 'C' THEN 1 WHEN embarked = 'Q' THEN 2 ELSE 3 END AS port_code,
+         CASE WHEN embarked = 'C' THEN 1 ELSE 0 END AS emb_c,
+         CASE WHEN embarked = 'Q' THEN 1 ELSE 0 END AS emb_q,
+         CASE WHEN embarked IS NOT NULL AND embarked <> '' AND embarked NOT IN ('C', 'Q')
+              THEN 1 ELSE 0 END AS emb_other,
+         age, sibsp, parch, COALESCE(fare, 0.0) AS fare_filled
+  FROM (SELECT DISTINCT * FROM passengers)
+),
+feat AS (
+  SELECT passenger_id, split, label,
+         CAST(is_male AS DOUBLE) AS f0, CAST(emb_c AS DOUBLE) AS f1, CAST(emb_q AS DOUBLE) AS f2,
+         CAST(emb_other AS DOUBLE) AS f3, CAST(pclass AS DOUBLE) AS f4,
+         COALESCE(age, (SELECT avg(age) FROM enc WHERE split = 'train')) AS f5,
+         CAST(sibsp AS DOUBLE) AS f6, CAST(parch AS DOUBLE) AS f7, fare_filled AS f8
+  FROM enc
+),
+stats AS (
+  SELECT {", ".join(f"avg(f{i}) AS m{i}, stddev_samp(f{i}) AS s{i}" for i in range(9))}
+  FROM feat WHERE split = 'train'
+),
+std AS (
+  SELECT passenger_id, split, label,
+         {", ".join(f"CASE WHEN COALESCE(s{i}, 0) = 0 THEN 0.0 ELSE (f{i} - m{i}) / s{i} END AS x{i}"
+                    for i in range(9))}
+  FROM feat, stats
+)"""
+
+PASSENGER_FEATURES_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL}
+SELECT passenger_id, split, label, [{", ".join(f"f{i}" for i in range(9))}] AS features FROM feat
+"""
+
+PASSENGER_FIT_STATE_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL}
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{name}' AS feature, "
+    + ("(SELECT avg(age) FROM enc WHERE split = 'train')" if name == "age"
+       else "0.0" if name == "fare" else "CAST(NULL AS DOUBLE)")
+    + f" AS fill_value, m{i} AS mean, s{i} AS stddev FROM stats"
+    for i, name in enumerate(FEATURES))
+
+PASSENGER_STANDARDIZED_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL}
+SELECT passenger_id, split, label, [{", ".join(f"x{i}" for i in range(9))}] AS features FROM std
+"""
+
+PASSENGER_ENCODINGS_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL}
+SELECT passenger_id, is_male, port_code, emb_c, emb_q, emb_other, fare_filled FROM enc
+"""
+
+PASSENGER_GROUP_RATES_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL}
+SELECT is_male, pclass, port_code, count(*) AS n_passengers,
+       avg(CAST(survived AS DOUBLE)) AS survival_share, avg(fare_filled) AS mean_fare
+FROM enc GROUP BY is_male, pclass, port_code
+"""
+
+PASSENGER_PREVIEW_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM passengers) ORDER BY passenger_id LIMIT 10
+"""
+
+PASSENGER_COLUMN_PROFILE_SQL = "WITH p AS (SELECT DISTINCT * FROM passengers)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+        + (f"count({c}) AS n_present, avg(CAST({c} AS DOUBLE)) AS mean FROM p" if t == "num"
+           else f"count(CASE WHEN {c} <> '' THEN 1 END) AS n_present, "
+                f"CAST(NULL AS DOUBLE) AS mean FROM p")
+        for c, t in [("passenger_id", "num"), ("survived", "num"), ("pclass", "num"),
+                     ("name", "text"), ("sex", "text"), ("age", "num"), ("sibsp", "num"),
+                     ("parch", "num"), ("ticket", "text"), ("fare", "num"), ("cabin", "text"),
+                     ("embarked", "text")])
+
+PASSENGER_CURRENT_VERSION_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM passengers_new)
+QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY submitted_at DESC) = 1
+"""
+
+
+def unrolled_svm_sql(iterations: int = 3, step: float = 50.0, reg: float = 1.0) -> str:
+    """CTEs w0..wT applying the SVM update T times (no early stopping)."""
+    parts = [f"tr AS (SELECT 2 * label - 1 AS y, {', '.join(f'x{i}' for i in range(9))} "
+             f"FROM std WHERE split = 'train')",
+             "w0 AS (SELECT " + ", ".join(f"0.0::DOUBLE AS w{i}" for i in range(9)) + ")"]
+    for t in range(1, iterations + 1):
+        eta = step / math.sqrt(t)
+        dot = " + ".join(f"w.w{i} * tr.x{i}" for i in range(9))
+        parts.append(f"g{t} AS MATERIALIZED (SELECT " + ", ".join(
+            f"avg(CASE WHEN tr.y * ({dot}) < 1 THEN -tr.y * tr.x{i} ELSE 0.0 END) AS g{i}"
+            for i in range(9)) + f" FROM tr, w{t - 1} AS w)")
+        parts.append(f"w{t} AS MATERIALIZED (SELECT " + ", ".join(
+            f"w.w{i} * (1 - {eta!r} * {reg!r}) - {eta!r} * g.g{i} AS w{i}" for i in range(9))
+            + f" FROM w{t - 1} AS w, g{t} AS g)")
+    return ",\n".join(parts)
+
+
+SVM_TRAIN_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL},
+{unrolled_svm_sql()},
+norm AS (SELECT sqrt({" + ".join(f"w{i} * w{i}" for i in range(9))}) AS n FROM w3)
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{name}' AS feature, w{i} AS weight, "
+    f"CASE WHEN n = 0 THEN 0.0 ELSE w{i} / n END AS unit_weight, 3 AS iterations_run "
+    f"FROM w3, norm" for i, name in enumerate(FEATURES))
+
+SVM_AUC_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL},
+{unrolled_svm_sql()},
+scored AS (
+  SELECT s.split, s.label, {" + ".join(f"w.w{i} * s.x{i}" for i in range(9))} AS margin
+  FROM std AS s, w3 AS w WHERE s.split IN ('validation', 'test')
+),
+pairs AS (
+  SELECT p.split, sum(CASE WHEN p.margin > n.margin THEN 1.0
+                           WHEN p.margin = n.margin THEN 0.5 ELSE 0.0 END) AS u
+  FROM scored p JOIN scored n ON p.split = n.split AND p.label = 1 AND n.label = 0
+  GROUP BY p.split
+),
+counts AS (
+  SELECT split, count(*) AS n_rows, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n_pos,
+         sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS n_neg,
+         sum(CASE WHEN label = 1 AND margin > 0 THEN 1 ELSE 0 END) AS tp,
+         sum(CASE WHEN label = 0 AND NOT margin > 0 THEN 1 ELSE 0 END) AS tn
+  FROM scored GROUP BY split
+)
+SELECT c.split, c.n_rows, c.n_pos,
+       CASE WHEN c.n_pos > 0 AND c.n_neg > 0
+            THEN (c.tp / c.n_pos + c.tn / c.n_neg) / 2 END AS auc_hard,
+       CASE WHEN c.n_pos > 0 AND c.n_neg > 0
+            THEN COALESCE(p.u, 0) / (c.n_pos * c.n_neg) END AS auc_margin
+FROM counts c LEFT JOIN pairs p ON c.split = p.split
+"""

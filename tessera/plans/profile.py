@@ -97,3 +97,78 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
         for c, df in sources])
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
     return counts.select("column_name", "value", rank.cast("int").alias("index"), "n_rows")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns"
+    for t in INPUT_TABLES)
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(DISTINCT {k}) FROM {t}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t})
+                               GROUP BY {k} HAVING count(*) >= 2)) AS multi_version_keys"""
+    for t, k in [("passengers", "passenger_id"), ("passengers_new", "passenger_id"),
+                 ("digits", "image_id"), ("digits_new", "image_id"),
+                 ("page_features", "urlid")])
+
+
+def _u(key: str) -> str:
+    return f"(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _three(key: str) -> str:
+    return (f"CASE WHEN {_u(key)} < 0.8 THEN 'train' WHEN {_u(key)} < 0.9 THEN 'validation' "
+            f"ELSE 'test' END")
+
+
+TASK_ROWS_SQL = f"""
+task_rows AS (
+  SELECT 'passenger' AS task, {_three('passenger_id')} AS split, survived AS label
+  FROM (SELECT DISTINCT * FROM passengers)
+  UNION ALL
+  SELECT 'digit', {_three('image_id')}, label FROM (SELECT DISTINCT * FROM digits)
+  WHERE {" AND ".join(f"pixel{j} BETWEEN 0 AND 255" for j in range(784))}
+  UNION ALL
+  SELECT 'page', CASE WHEN {_u('urlid')} < 0.8 THEN 'train' ELSE 'test' END, label
+  FROM (SELECT DISTINCT * FROM page_features)
+  WHERE NOT ({" OR ".join(f"COALESCE({c} = '?', false)" for c in
+                          ["url", "boilerplate", "alchemy_category", "alchemy_category_score",
+                           "is_news", "news_front_page"])})
+)"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH {TASK_ROWS_SQL}
+SELECT task, split, count(*) AS n_rows FROM task_rows GROUP BY task, split
+UNION ALL
+SELECT task, 'total', count(*) FROM task_rows GROUP BY task
+"""
+
+LABEL_BALANCE_SQL = f"""
+WITH {TASK_ROWS_SQL},
+c AS (SELECT task, split, label, count(*) AS n_rows FROM task_rows GROUP BY ALL)
+SELECT task, split, label, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY task, split) AS share
+FROM c
+"""
+
+CATEGORY_INDEX_SQL = """
+WITH v AS (
+  SELECT 'embarked' AS column_name, embarked AS value, count(*) AS n_rows
+  FROM (SELECT DISTINCT * FROM passengers) WHERE embarked <> '' GROUP BY embarked
+  UNION ALL
+  SELECT 'sex', sex, count(*) FROM (SELECT DISTINCT * FROM passengers)
+  WHERE sex <> '' GROUP BY sex
+  UNION ALL
+  SELECT 'alchemy_category', alchemy_category, count(*)
+  FROM (SELECT DISTINCT * FROM page_features) WHERE alchemy_category <> ''
+  GROUP BY alchemy_category
+)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value COLLATE "C") - 1
+            AS INTEGER) AS index, n_rows
+FROM v
+"""
