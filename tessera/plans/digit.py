@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,18 +27,28 @@ NUM_CLASSES = 10
 PIXELS = pixel_columns()
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """Key, label or arrival time, and the 784 pixels packed into one array column.
+
+    Packing first keeps later operators narrow: de-duplication, validation
+    and vector assembly each handle one array instead of 784 columns.
+    """
+    keep = [c for c in ("image_id", "label", "submitted_at") if c in df.columns]
+    return df.select(*keep, pixel_array().alias("pixels"))
+
+
 def images(spark: SparkSession, root: str, table: str = "digits") -> DataFrame:
-    """One row per image_id (rows sharing an id are copies)."""
-    return distinct_by_key(read_table(spark, root, table), "image_id")
+    """One row per image_id (rows sharing an id are copies), pixels as one array."""
+    return distinct_by_key(compact(read_table(spark, root, table)), "image_id")
 
 
 def valid_images(df: DataFrame) -> DataFrame:
-    return df.filter(~has_invalid_pixel(pixel_array()))
+    return df.filter(~has_invalid_pixel(F.col("pixels")))
 
 
 def pixel_issues(df: DataFrame, table_name: str) -> DataFrame:
     """One row per null or out-of-range pixel; only the bad entries are exploded."""
-    return (df.select("image_id", F.explode(invalid_pixels(pixel_array())).alias("e"))
+    return (df.select("image_id", F.explode(invalid_pixels(F.col("pixels"))).alias("e"))
             .select(F.lit(table_name).alias("table_name"), "image_id",
                     F.col("e.pixel").cast("int").alias("pixel"), F.col("e.value").alias("value")))
 
@@ -47,12 +58,16 @@ def labelled(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def tree_rows(df: DataFrame, with_label: bool = True) -> DataFrame:
-    """Key, optional split and label, and the pixel vector the tree reads."""
+    """Key, optional split and label, and the pixel vector the tree reads.
+
+    The vector is stored sparse when that is smaller (most pixels are 0).
+    """
     keep = ["image_id"] + [c for c in ("split", "submitted_at") if c in df.columns]
-    cols = [*keep, *PIXELS]
+    cols = [*keep, array_to_vector(F.transform("pixels", lambda v: v.cast("double")))
+            .alias("dense")]
     if with_label:
         cols.append(tree.nominal_label(F.col("label"), NUM_CLASSES))
-    assembled = tree.assemble(df.select(*cols), PIXELS)
+    assembled = tree.assemble(df.select(*cols), ["dense"])
     return assembled.select(*keep, *(["label"] if with_label else []), "vec")
 
 
@@ -98,9 +113,9 @@ def score(model, rows: DataFrame, descriptions: dict[int, str]) -> DataFrame:
 
 def digit_examples(spark: SparkSession, root: str) -> DataFrame:
     """Valid labelled images with their split and a 784-value feature array."""
-    return labelled(spark, root).select("image_id", "split",
-                                        F.col("label").cast("double").alias("label"),
-                                        pixel_array(cast="double").alias("features"))
+    return labelled(spark, root).select(
+        "image_id", "split", F.col("label").cast("double").alias("label"),
+        F.transform("pixels", lambda v: v.cast("double")).alias("features"))
 
 
 def digit_pixel_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +127,7 @@ def digit_pixel_issues(spark: SparkSession, root: str) -> DataFrame:
 def reshape_images(spark: SparkSession, root: str) -> DataFrame:
     """Each new image as a 28x28 row-major matrix; null pixels stay null."""
     return images(spark, root, "digits_new").select(
-        "image_id", "submitted_at", reshape(pixel_array()).alias("image"))
+        "image_id", "submitted_at", reshape(F.col("pixels")).alias("image"))
 
 
 def decode_digit_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +142,8 @@ def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5,
     """Approximate per-pixel quantile cuts on train rows (candidate tree thresholds)."""
     qs = [k / bins for k in range(1, bins)]
     train = labelled(spark, root).filter(F.col("split") == "train")
-    long = train.select(F.posexplode(pixel_array(cast="double")).alias("pixel", "v"))
+    long = train.select(F.posexplode(F.transform("pixels", lambda v: v.cast("double")))
+                        .alias("pixel", "v"))
     cuts = long.groupBy("pixel").agg(F.percentile_approx("v", qs, accuracy).alias("cuts"))
     q_arr = F.array(*[F.lit(q) for q in qs])
     return cuts.select(F.col("pixel").cast("int").alias("pixel"),
@@ -204,7 +220,7 @@ def digit_gallery_job(spark: SparkSession, root: str, idx: int = 0, num: int = 1
     preds = tree.predictions(f.model, tree_rows(page, with_label=False)) \
         .select("image_id", "prediction")
     rank = F.row_number().over(Window.orderBy("image_id")) - 1
-    return (page.select("image_id", reshape(pixel_array()).alias("image"))
+    return (page.select("image_id", reshape(F.col("pixels")).alias("image"))
             .join(preds, "image_id")
             .select((F.lit(idx) + rank).cast("int").alias("position"), "image_id", "image",
                     "prediction"))
@@ -225,16 +241,17 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, impurity string, max_depth int, max
                 "accuracy double, seconds double")
 
 
-def run_trials(run: DigitRun, trials: list[tuple], parallelism: int = 4) -> list[dict]:
-    """Fit every trial (several at a time) and measure validation accuracy."""
+def run_trials(run: DigitRun, trials: list[tuple], parallelism: int | None = None) -> list[dict]:
+    """Fit every trial (several at a time), then score all of them on validation
+    rows in a single pass."""
     fits = tree.fit_many(run.train_rows(), [t[1:] for t in trials], parallelism)
-    validation = run.split("validation")
+    with stopwatch() as sw:
+        accs = tree.accuracies([f.model for f in fits], run.split("validation"))
+    share = sw() / max(1, len(fits))
     out = []
-    for no, ((sweep, imp, depth, bins), f) in enumerate(zip(trials, fits)):
-        with stopwatch() as sw:
-            acc = tree.accuracy(f.model, validation)
+    for no, ((sweep, imp, depth, bins), f, acc) in enumerate(zip(trials, fits, accs)):
         out.append({"trial_no": no, "sweep": sweep, "impurity": imp, "max_depth": depth,
-                    "max_bins": bins, "accuracy": acc, "seconds": f.seconds + sw(),
+                    "max_bins": bins, "accuracy": acc, "seconds": f.seconds + share,
                     "model": f.model})
     return out
 

@@ -104,7 +104,7 @@ def digit_model(spark: SparkSession, root: str, checkpoint: str):
 
 def _digit_batch(model, names: dict[int, str], out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = digit.compact(batch).persist()
         valid = digit.tree_rows(digit.valid_images(batch), with_label=False)
         write_batch(digit.score(model, valid, names)
                     .select("image_id", "submitted_at", "prediction", "description"),
