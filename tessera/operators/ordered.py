@@ -53,10 +53,16 @@ def sums_before(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     a ``groupBy``. Groups should be few (they multiply the offset table).
     """
     n_rows = df.count()
+    if n_rows <= rows_per_bucket:
+        # One bucket: a window per group finishes the job, no offsets needed.
+        w = (Window.partitionBy(*group_cols) if group_cols else Window) \
+            .orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *[F.coalesce(F.sum(c).over(w), F.lit(0))
+                                        .alias(f"{c}_before") for c in sum_cols])
     b = _bucketed(df, order_col, n_rows, rows_per_bucket)
     keys = [*group_cols, "_bucket"]
     totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    w_off = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))) \
+    w_off = (Window.partitionBy(*group_cols) if group_cols else Window) \
         .orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0))
                                      .alias(f"_o_{c}") for c in sum_cols])
@@ -65,8 +71,7 @@ def sums_before(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     joined = b.join(offsets, keys, "inner")
     w_in = Window.partitionBy(*keys).orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))).alias(f"{c}_before")
           for c in sum_cols])
-    return out

@@ -21,7 +21,7 @@ from tessera.functions.splits import three_way_split
 from tessera.operators import tree
 from tessera.plans.common import (class_descriptions, join_path, output_dir, persist,
                                   save_report, stopwatch, write_output)
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import drop_repeats, read_table
 
 NUM_CLASSES = 10
 PIXELS = pixel_columns()
@@ -37,9 +37,14 @@ def compact(df: DataFrame) -> DataFrame:
     return df.select(*keep, pixel_array().alias("pixels"))
 
 
-def images(spark: SparkSession, root: str, table: str = "digits") -> DataFrame:
-    """One row per image_id (rows sharing an id are copies), pixels as one array."""
-    return distinct_by_key(compact(read_table(spark, root, table)), "image_id")
+def images(spark: SparkSession, root: str, table: str = "digits",
+           columns: list[str] | None = None) -> DataFrame:
+    """One row per image_id (rows sharing an id are copies), pixels as one array.
+
+    With ``columns`` (including image_id) only those are de-duplicated.
+    """
+    df = compact(read_table(spark, root, table))
+    return drop_repeats(df.select(*columns) if columns else df)
 
 
 def valid_images(df: DataFrame) -> DataFrame:
@@ -54,7 +59,10 @@ def pixel_issues(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return valid_images(images(spark, root)).withColumn("split", three_way_split("image_id", seed))
+    """Valid labelled images with their split; invalid rows are dropped before
+    repeats are collapsed, so they never reach the shuffle."""
+    valid = valid_images(compact(read_table(spark, root, "digits")))
+    return drop_repeats(valid).withColumn("split", three_way_split("image_id", seed))
 
 
 def tree_rows(df: DataFrame, with_label: bool = True) -> DataFrame:
@@ -98,8 +106,8 @@ class DigitRun:
         return tree.fit(self.train_rows(), impurity, max_depth, max_bins)
 
     def new_images(self) -> DataFrame:
-        return tree_rows(valid_images(images(self.spark, self.root, "digits_new")),
-                         with_label=False)
+        new = valid_images(compact(read_table(self.spark, self.root, "digits_new")))
+        return tree_rows(drop_repeats(new), with_label=False)
 
 
 def score(model, rows: DataFrame, descriptions: dict[int, str]) -> DataFrame:
@@ -133,8 +141,8 @@ def reshape_images(spark: SparkSession, root: str) -> DataFrame:
 def decode_digit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labelled images with the description of their class."""
     names = description_map(class_descriptions(spark, root, "digit"))
-    return images(spark, root).select("image_id", "label",
-                                      F.element_at(names, F.col("label")).alias("description"))
+    return images(spark, root, columns=["image_id", "label"]).select(
+        "image_id", "label", F.element_at(names, F.col("label")).alias("description"))
 
 
 def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5,

@@ -21,7 +21,7 @@ from tessera.functions.splits import two_way_split
 from tessera.operators import metrics, mlp
 from tessera.operators.ordered import sums_before
 from tessera.plans.common import join_path, log, output_dir, persist, save_report, write_output
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import drop_repeats, read_table
 
 SENTINEL = "?"
 CATEGORY = "alchemy_category"
@@ -36,9 +36,14 @@ NUMERIC = ["alchemy_category_score", "avglinksize", "commonlinkratio_1", "common
 MAX_VOCABULARY = 10_000
 
 
-def pages(spark: SparkSession, root: str) -> DataFrame:
-    """One row per urlid (rows sharing an id are copies)."""
-    return distinct_by_key(read_table(spark, root, "page_features"), "urlid")
+def pages(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per urlid (rows sharing an id are copies).
+
+    With ``columns`` (which must include urlid) only those columns are read and
+    de-duplicated, so wide text such as the boilerplate is never shuffled.
+    """
+    raw = read_table(spark, root, "page_features")
+    return drop_repeats(raw.select(*columns) if columns else raw)
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -56,7 +61,15 @@ def drop_sentinel_rows(df: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def kept_pages(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return drop_sentinel_rows(pages(spark, root)).withColumn("split", two_way_split("urlid", seed))
+    """Pages without sentinels, one per urlid, with their split.
+
+    The sentinel test runs on the scan before repeats are collapsed (copies
+    share their sentinels), so dropped rows and the text columns only the
+    test reads never reach the shuffle.
+    """
+    raw = read_table(spark, root, "page_features")
+    kept = drop_sentinel_rows(raw).drop("boilerplate")
+    return drop_repeats(kept).withColumn("split", two_way_split("urlid", seed))
 
 
 def learn_vocabulary(train: DataFrame, column: str = CATEGORY) -> list[str]:
@@ -155,7 +168,7 @@ def no_null_feature():
 
 def page_sentinel_filter(spark: SparkSession, root: str) -> DataFrame:
     """Pages without the '?' sentinel in any text column, with category and label."""
-    return drop_sentinel_rows(pages(spark, root)).select("urlid", CATEGORY, "label")
+    return kept_pages(spark, root).select("urlid", CATEGORY, "label")
 
 
 def page_category_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +295,8 @@ def host_profile(spark: SparkSession, root: str) -> DataFrame:
     distinct page count; the grouped aggregate combines map-side, so a host
     holding a large share of rows does not overload one task.
     """
-    return (pages(spark, root).withColumn("host", url_host("url"))
+    return (pages(spark, root, ["urlid", "url", CATEGORY, "label"])
+            .withColumn("host", url_host("url"))
             .groupBy("host")
             .agg(F.count(F.lit(1)).alias("n_pages"),
                  F.avg(F.col("label").cast("double")).alias("positive_share"),
@@ -293,7 +307,8 @@ def category_label_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pages, positive share and mean category score per category ('?' included)."""
     score = F.when(F.col("alchemy_category_score") != SENTINEL,
                    F.col("alchemy_category_score").try_cast("double"))
-    return (pages(spark, root).groupBy(CATEGORY)
+    return (pages(spark, root, ["urlid", CATEGORY, "alchemy_category_score", "label"])
+            .groupBy(CATEGORY)
             .agg(F.count(F.lit(1)).alias("n_pages"),
                  F.avg(F.col("label").cast("double")).alias("positive_share"),
                  F.avg(score).alias("mean_score")))
@@ -301,7 +316,8 @@ def category_label_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_hosts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Exact page counts and HyperLogLog host counts per label and overall (label null)."""
-    df = pages(spark, root).select("label", url_host("url").alias("host"))
+    df = pages(spark, root, ["urlid", "url", "label"]).select(
+        "label", url_host("url").alias("host"))
     return (df.rollup("label")
             .agg(F.count(F.lit(1)).alias("n_pages"),
                  F.approx_count_distinct("host", rsd).alias("n_hosts_approx"))

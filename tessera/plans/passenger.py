@@ -23,7 +23,7 @@ from tessera.functions.splits import three_way_split
 from tessera.operators import metrics, svm
 from tessera.plans.common import (class_descriptions, join_path, log, output_dir, persist,
                                   save_report, stopwatch, write_output)
-from tessera.sources.tables import distinct_by_key, read_table
+from tessera.sources.tables import drop_repeats, read_table
 
 FEATURES = ["is_male", "emb_c", "emb_q", "emb_other", "pclass", "age", "sibsp", "parch", "fare"]
 X = [f"x{i}" for i in range(len(FEATURES))]
@@ -43,14 +43,22 @@ def encode(df: DataFrame) -> DataFrame:
     })
 
 
-def passengers(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled passengers, one row per passenger_id (rows sharing an id are copies)."""
-    return distinct_by_key(read_table(spark, root, "passengers"), "passenger_id")
+MODEL_COLUMNS = ["passenger_id", "survived", "pclass", "sex", "age", "sibsp", "parch", "fare",
+                 "embarked"]
+
+
+def passengers(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Labelled passengers, one row per passenger_id (rows sharing an id are copies).
+
+    With ``columns`` (including passenger_id) only those are read and de-duplicated.
+    """
+    raw = read_table(spark, root, "passengers")
+    return drop_repeats(raw.select(*columns) if columns else raw)
 
 
 def labelled_examples(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Encoded labelled passengers with their split and a double label."""
-    return (encode(passengers(spark, root))
+    return (encode(passengers(spark, root, MODEL_COLUMNS))
             .withColumn("split", three_way_split("passenger_id", seed))
             .withColumn("label", F.col("survived").cast("double")))
 
@@ -235,13 +243,13 @@ def passenger_standardized(spark: SparkSession, root: str) -> DataFrame:
 
 def passenger_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Per passenger: sex flag, port code, port indicators and zero-filled fare."""
-    return encode(passengers(spark, root)).select(
+    return encode(passengers(spark, root, MODEL_COLUMNS)).select(
         "passenger_id", "is_male", "port_code", "emb_c", "emb_q", "emb_other", "fare_filled")
 
 
 def passenger_group_rates(spark: SparkSession, root: str) -> DataFrame:
     """Survival share and mean fare per (sex flag, class, port code)."""
-    return (encode(passengers(spark, root))
+    return (encode(passengers(spark, root, MODEL_COLUMNS))
             .groupBy("is_male", "pclass", "port_code")
             .agg(F.count(F.lit(1)).alias("n_passengers"),
                  F.avg(F.col("survived").cast("double")).alias("survival_share"),
@@ -274,7 +282,7 @@ def passenger_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def passenger_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of age and fare per class, over non-null values."""
-    long = passengers(spark, root).select(
+    long = passengers(spark, root, ["passenger_id", "pclass", "age", "fare"]).select(
         "pclass", F.explode(F.array(
             F.struct(F.lit("age").alias("column_name"), F.col("age").alias("v")),
             F.struct(F.lit("fare").alias("column_name"), F.col("fare").alias("v")))).alias("e")) \

@@ -48,8 +48,16 @@ def repeat_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Exact repeated rows and repeated keys in each raw record table."""
-    return _union([repeat_profile(read_table(spark, root, t), t) for t in RECORD_TABLES])
+    """Exact repeated rows and repeated keys in each raw record table.
+
+    Image rows are compared with their pixels packed into one array, which is
+    the same equality with a three-column grouping key instead of 786.
+    """
+    frames = []
+    for t in RECORD_TABLES:
+        df = read_table(spark, root, t)
+        frames.append(repeat_profile(digit.compact(df) if t.startswith("digits") else df, t))
+    return _union(frames)
 
 
 def task_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +95,8 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
     The values are counted first, so the numbering window sees one row per
     distinct value, never the rows themselves.
     """
-    pas = passenger.passengers(spark, root)
-    pag = page.pages(spark, root)
+    pas = passenger.passengers(spark, root, ["passenger_id", "embarked", "sex"])
+    pag = page.pages(spark, root, ["urlid", "alchemy_category"])
     sources = [("embarked", pas), ("sex", pas), ("alchemy_category", pag)]
     counts = _union([
         df.filter(present_text(c)).groupBy(F.col(c).alias("value"))

@@ -1,10 +1,11 @@
 """Reading the raw tables and collapsing exact repeats.
 
 Every table is read with ``spark.read.parquet`` so filters and column pruning
-reach the scan. Repeated rows are collapsed with ``dropDuplicates`` on the key
-when rows sharing a key are known to be copies, which hashes one column
-instead of every column; a partial (map-side) aggregate collapses a hot key
-before the shuffle.
+reach the scan. Exact repeats are collapsed with ``distinct()``: a hash
+aggregate whose map-side partial step removes copies inside each task before
+the shuffle, so a row repeated a million times crosses the network once per
+task. Apply row filters before collapsing repeats, so the shuffle carries
+only the rows and columns that survive.
 """
 
 from __future__ import annotations
@@ -28,11 +29,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are copies."""
-    return df.dropDuplicates([key])
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """One row per distinct full row (nulls compare equal).
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct full row (nulls compare equal)."""
-    return df.dropDuplicates()
+    For tables whose rows sharing a key are copies this is also one row per key.
+    """
+    return df.distinct()

@@ -200,6 +200,6 @@ def file_report(classified: DataFrame) -> DataFrame:
     """Per file: folder, upload time and line counts by kind."""
     def n(kind: str) -> Column:
         return F.count(F.when(F.col("kind") == kind, 1)).alias(f"{kind}_lines")
-    return classified.groupBy("file_name").agg(
-        F.first("folder").alias("folder"), F.max("uploaded_at").alias("uploaded_at"),
+    return classified.groupBy("file_name", "folder").agg(
+        F.max("uploaded_at").alias("uploaded_at"),
         F.count(F.lit(1)).alias("lines"), n("header"), n("blank"), n("good"), n("bad"))
