@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Partial sums (tasks x slots) small enough to reduce on the driver.
+DIRECT_PARTIALS = 200_000
+
 
 @dataclass
 class SvmPath:
@@ -99,8 +102,8 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
 
     ``rows`` holds ``y`` in {-1, 1} and the feature columns, and should be
     cached. Each iteration is one pass: every task sums the subgradients of
-    all active paths over its Arrow batches, and a grouped sum combines the
-    per-task partials, so only K*d numbers reach the driver. The plan is the
+    all active paths over its Arrow batches; the per-task partials are added
+    on the driver when they are few, else by a grouped sum first. The plan is the
     same every iteration (the weights travel in the task closure), so no new
     code is generated per step. A path that converges drops out.
     """
@@ -113,13 +116,22 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     weights = [np.zeros(d) for _ in paths]
     active = list(range(len(paths)))
     data = rows.select(y_col, *x_cols)
+    # Few tasks: bring their partial sums straight back (one stage per step).
+    # Many tasks: combine them with a grouped sum first, so the driver
+    # receives K*d numbers however many tasks there are.
+    direct = data.rdd.getNumPartitions() * (len(paths) * d + 1) <= DIRECT_PARTIALS
     for t in range(1, iterations + 1):
         if not active:
             break
         fn = _gradient_sums(np.stack([weights[k] for k in active]), x_cols, y_col)
-        sums = {r["slot"]: r["total"] for r in
-                data.mapInPandas(fn, "slot int, total double")
-                .groupBy("slot").agg(F.sum("total").alias("total")).collect()}
+        partials = data.mapInPandas(fn, "slot int, total double")
+        if direct:
+            sums: dict[int, float] = {}
+            for r in partials.collect():
+                sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
+        else:
+            sums = {r["slot"]: r["total"] for r in
+                    partials.groupBy("slot").agg(F.sum("total").alias("total")).collect()}
         n = sums.get(-1, 0.0)
         still = []
         for j, k in enumerate(active):
