@@ -31,3 +31,24 @@ def three_way_split(key: Column | str, seed: int = 42, train: float = 0.8,
 def two_way_split(key: Column | str, seed: int = 42, train: float = 0.8) -> Column:
     """'train' with probability ``train``, else 'test'."""
     return F.when(hash_unit(key, seed) < train, F.lit("train")).otherwise(F.lit("test"))
+
+
+def weighted_split(key: Column | str, weights: dict[str, float], seed: int = 42) -> Column:
+    """Split names by cumulative weight, e.g. {'train': 8, 'validation': 1, 'test': 1}.
+
+    Sizes are proportional to the weights in expectation; membership depends
+    only on the key and seed.
+    """
+    total = float(sum(weights.values()))
+    if total <= 0:
+        raise ValueError("split weights must sum to a positive number")
+    u = hash_unit(key, seed)
+    names = list(weights)
+    expr = None
+    acc = 0.0
+    for name in names[:-1]:
+        acc += weights[name] / total
+        expr = (F.when(u < acc, F.lit(name)) if expr is None
+                else expr.when(u < acc, F.lit(name)))
+    last = F.lit(names[-1])
+    return expr.otherwise(last) if expr is not None else last

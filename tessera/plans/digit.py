@@ -203,6 +203,18 @@ def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted"))
 
 
+def digit_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Test-split counts of (true class, predicted class) for the default tree, all 100 cells."""
+    preds = tree_predict(spark, root).filter(F.col("split") == "test")
+    counts = preds.groupBy(F.col("label").cast("int").alias("label"), "prediction").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    cells = spark.range(NUM_CLASSES * NUM_CLASSES).select(
+        (F.col("id") / NUM_CLASSES).cast("int").alias("label"),
+        (F.col("id") % NUM_CLASSES).cast("int").alias("prediction"))
+    return cells.join(counts, ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"))
+
+
 def tree_trial(spark: SparkSession, root: str, impurity: str = "entropy", max_depth: int = 5,
                max_bins: int = 5) -> DataFrame:
     """One trial: fit on train rows, accuracy on validation rows."""

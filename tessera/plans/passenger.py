@@ -263,21 +263,8 @@ def passenger_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def passenger_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, present values and mean of present numeric values, per passenger column."""
-    df = passengers(spark, root)
-    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        present = c.isNotNull() if f.name in numeric or not isinstance(
-            f.dataType, T.StringType) else present_text(c)
-        aggs.append(F.count(F.when(present, F.lit(1))).alias(f"{f.name}__p"))
-        aggs.append((F.avg(c.cast("double")) if f.name in numeric
-                     else F.lit(None).cast("double")).alias(f"{f.name}__m"))
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col("_n").alias("n_rows"),
-                        F.col(f"{f.name}__p").alias("n_present"),
-                        F.col(f"{f.name}__m").alias("mean")) for f in df.schema.fields]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    from tessera.plans.profile import column_profile
+    return column_profile(passengers(spark, root))
 
 
 def passenger_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -359,6 +346,30 @@ def approx_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(approx, "split").select("split", "n_rows", "auc_margin_approx")
 
 
+def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") -> DataFrame:
+    """ROC curve of the default SVM's margins: one point per distinct margin.
+
+    At threshold m a row is predicted positive when its margin is at least m;
+    tpr and fpr are the shares of positives and negatives so predicted. Counts
+    below each threshold come from ordered prefix sums, not a global sort.
+    """
+    from tessera.operators.ordered import sums_before
+    run = PassengerRun.prepare(spark, root)
+    w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
+    per = (run.scored(w, [split]).groupBy("margin")
+           .agg(F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
+                F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg")))
+    totals = per.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    p, n = totals["p"] or 0, totals["n"] or 0
+    ranked = sums_before(per, [], "margin", ["pos", "neg"])
+    return ranked.select(
+        F.col("margin").alias("threshold"),
+        ((F.lit(p) - F.col("pos_before")) / F.lit(p) if p else F.lit(None).cast("double"))
+        .alias("tpr"),
+        ((F.lit(n) - F.col("neg_before")) / F.lit(n) if n else F.lit(None).cast("double"))
+        .alias("fpr"))
+
+
 def svm_trial(spark: SparkSession, root: str, iterations: int = 3, step: float = 50.0,
               reg: float = 1.0) -> DataFrame:
     """One trial: train with the given parameters and evaluate on validation rows."""
@@ -641,3 +652,20 @@ SELECT c.split, c.n_rows, c.n_pos,
             THEN COALESCE(p.u, 0) / (c.n_pos * c.n_neg) END AS auc_margin
 FROM counts c LEFT JOIN pairs p ON c.split = p.split
 """
+
+
+SVM_ROC_POINTS_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL},
+{unrolled_svm_sql()},
+scored AS (
+  SELECT s.label, {" + ".join(f"w.w{i} * s.x{i}" for i in range(9))} AS margin
+  FROM std AS s, w3 AS w WHERE s.split = 'validation'
+),
+per AS (SELECT margin, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+               sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg FROM scored GROUP BY margin),
+tot AS (SELECT sum(pos) AS p, sum(neg) AS n FROM per)
+SELECT margin AS threshold,
+       (SELECT sum(pos) FROM per q WHERE q.margin >= per.margin) / (SELECT p FROM tot) AS tpr,
+       (SELECT sum(neg) FROM per q WHERE q.margin >= per.margin) / (SELECT n FROM tot) AS fpr
+FROM per
+"""

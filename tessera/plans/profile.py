@@ -20,6 +20,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """Rows, present values and mean of present numeric values, per column of any table.
+
+    Present means not null and, for text, not empty (white space counts).
+    All columns are profiled in one aggregate pass.
+    """
+    from pyspark.sql import types as T
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        present = present_text(c) if isinstance(f.dataType, T.StringType) else c.isNotNull()
+        aggs.append(F.count(F.when(present, F.lit(1))).alias(f"_p{i}"))
+        aggs.append((F.avg(c.cast("double")) if f.name in numeric
+                     else F.lit(None).cast("double")).alias(f"_m{i}"))
+    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col("_n").alias("n_rows"),
+                        F.col(f"_p{i}").alias("n_present"), F.col(f"_m{i}").alias("mean"))
+               for i, f in enumerate(df.schema.fields)]
+    return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows (repeats included) and top-level columns of every input table."""
     return _union([read_table(spark, root, t).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -75,3 +75,11 @@ def test_invalid_pixels_lists_only_bad_entries(spark):
                     arrays.has_invalid_pixel(F.col("v")).alias("any")).first()
     assert [(s["pixel"], s["value"]) for s in row["bad"]] == [(1, None), (2, 256), (3, -1)]
     assert row["any"] is True
+
+
+def test_weighted_split_matches_three_way(spark):
+    df = spark.range(3000).withColumnRenamed("id", "key")
+    a = df.select(splits.three_way_split("key").alias("s"))
+    b = df.select(splits.weighted_split("key", {"train": 8, "validation": 1, "test": 1})
+                  .alias("s"))
+    assert [r[0] for r in a.collect()] == [r[0] for r in b.collect()]

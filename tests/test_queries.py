@@ -24,6 +24,7 @@ REFERENCE = [
     (passenger.passenger_current_version, passenger.PASSENGER_CURRENT_VERSION_SQL),
     (passenger.svm_train, passenger.SVM_TRAIN_SQL),
     (passenger.svm_auc, passenger.SVM_AUC_SQL),
+    (passenger.svm_roc_points, passenger.SVM_ROC_POINTS_SQL),
     (digit.digit_examples, digit.DIGIT_EXAMPLES_SQL),
     (digit.digit_pixel_issues, digit.DIGIT_PIXEL_ISSUES_SQL),
     (digit.reshape_images, digit.RESHAPE_IMAGES_SQL),
@@ -215,3 +216,11 @@ def test_upload_report_adds_up(spark, sf):
             + uploads.ingest_page_files(spark, sf).count()
             + uploads.ingest_digit_files(spark, sf).count())
     assert good == sum(r["good_lines"] for r in rows)
+
+
+def test_confusion_matrix_laws(spark, sf):
+    cells = digit.digit_confusion_matrix(spark, sf).collect()
+    preds = digit.tree_predict(spark, sf).filter(F.col("split") == "test")
+    assert len(cells) == 100 and sum(c["n_rows"] for c in cells) == preds.count()
+    correct = preds.filter(F.col("correct")).count()
+    assert sum(c["n_rows"] for c in cells if c["label"] == c["prediction"]) == correct
