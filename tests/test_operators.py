@@ -191,3 +191,14 @@ def test_mlp_loss_falls(spark, shards):
     assert [h["epoch"] for h in state.history] == list(range(1, 7))
     assert state.history[-1]["loss"] < state.history[0]["loss"]
     assert all(0 <= h["val_accuracy"] <= 1 and h["val_loss"] > 0 for h in state.history)
+
+
+def test_spark_side_averaging_equals_driver_averaging(spark, monkeypatch):
+    _, _, df = mlp_rows(spark, n=800)
+    cfg = mlp.MlpConfig(hidden=(6, 5), epochs=2, shards=4)
+    on_driver = mlp.train(df, 3, cfg)
+    monkeypatch.setattr(mlp, "DIRECT_VALUES", 0)
+    in_spark = mlp.train(df, 3, cfg)
+    assert np.allclose(on_driver.params, in_spark.params, rtol=1e-9, atol=1e-12)
+    assert on_driver.history == pytest.approx(in_spark.history) or all(
+        a["loss"] == pytest.approx(b["loss"]) for a, b in zip(on_driver.history, in_spark.history))
