@@ -200,5 +200,5 @@ def test_spark_side_averaging_equals_driver_averaging(spark, monkeypatch):
     monkeypatch.setattr(mlp, "DIRECT_VALUES", 0)
     in_spark = mlp.train(df, 3, cfg)
     assert np.allclose(on_driver.params, in_spark.params, rtol=1e-9, atol=1e-12)
-    assert on_driver.history == pytest.approx(in_spark.history) or all(
-        a["loss"] == pytest.approx(b["loss"]) for a, b in zip(on_driver.history, in_spark.history))
+    for a, b in zip(on_driver.history, in_spark.history, strict=True):
+        assert a["loss"] == pytest.approx(b["loss"]) and a["val_loss"] == pytest.approx(b["val_loss"])
