@@ -37,8 +37,11 @@ def persist(df: DataFrame) -> DataFrame:
 
 
 def write_output(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a result table as parquet and return it read back (lineage cut)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a result table as parquet and return it read back (lineage cut).
+
+    The path must not exist yet: results never replace existing data.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -46,7 +49,7 @@ def save_report(spark: SparkSession, report: dict, path: str) -> None:
     """Write a run report as one JSON document next to the job's outputs."""
     text = json.dumps(report, default=str, sort_keys=True)
     spark.createDataFrame([(text,)], "report string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
     log.info("report %s: %s", path, text)
 
 

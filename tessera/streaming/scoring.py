@@ -17,8 +17,8 @@ from tessera.operators import svm, tree
 from tessera.plans import digit, passenger
 from tessera.plans.common import class_descriptions
 from tessera.sources.tables import read_table
-from tessera.streaming.sinks import (load_state, read_batches, run_available, save_state,
-                                     write_batch)
+from tessera.streaming.sinks import (exists, load_state, read_batches, run_available,
+                                     save_state, write_batch)
 
 PASSENGER_NEW_SCHEMA = ("passenger_id bigint, submitted_at timestamp_ntz, pclass int, "
                         "name string, sex string, age double, sibsp int, parch int, "
@@ -93,10 +93,11 @@ def digit_model(spark: SparkSession, root: str, checkpoint: str):
     """The default tree, fitted once and saved; the class names ride along."""
     path = os.path.join(checkpoint, "tree")
     names_path = os.path.join(checkpoint, "classes")
+    if not exists(spark, os.path.join(path, "metadata")):
+        run = digit.DigitRun.prepare(spark, root)
+        run.fit(*tree.DEFAULT_TREE).model.write().save(path)
     names = load_state(spark, names_path)
     if names is None:
-        run = digit.DigitRun.prepare(spark, root)
-        run.fit(*tree.DEFAULT_TREE).model.write().overwrite().save(path)
         names = {str(k): v for k, v in class_descriptions(spark, root, "digit").items()}
         save_state(spark, names_path, names)
     return DecisionTreeClassificationModel.load(path), {int(k): v for k, v in names.items()}

@@ -9,9 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_batch(df: DataFrame, base: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as ``<base>/<table>/batch_id=<id>``; a replay overwrites."""
-    df.write.mode("overwrite").parquet(os.path.join(base, table, f"batch_id={batch_id}"))
+    """Write one micro-batch's rows as ``<base>/<table>/batch_id=<id>``, once.
+
+    A replayed batch whose folder was already committed (it holds the
+    ``_SUCCESS`` marker) is skipped; a folder left by an interrupted attempt
+    holds only uncommitted temporary files, so the replay appends beside them.
+    Nothing is ever deleted.
+    """
+    path = os.path.join(base, table, f"batch_id={batch_id}")
+    if _exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        return
+    df.write.mode("append").parquet(path)
 
 
 def read_batches(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
@@ -26,20 +41,22 @@ def read_batches(spark: SparkSession, base: str, table: str, schema: str) -> Dat
 
 
 def save_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Save job state once; an existing state is never replaced."""
     spark.createDataFrame([(json.dumps(state),)], "v string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> dict | None:
-    try:
-        row = spark.read.text(path).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        return None
+    row = spark.read.text(path).first()
     return json.loads(row[0]) if row else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input, surfacing any failure."""
     query.awaitTermination()
