@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows one bucket may hold before the table is cut into more buckets.
 ROWS_PER_BUCKET = 2_000_000
@@ -34,10 +35,30 @@ def bucket_by_cuts(df: DataFrame, col: str, cuts: list[float], out: str) -> Data
             .transform(tmp).drop("_order_d"))
 
 
+def _text_bucket(col: Column, cuts: list[str]) -> Column:
+    """Index of the range bucket of a text value: a balanced tree of comparisons,
+    so each row takes log2(len(cuts)) steps."""
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(float(lo))
+        mid = (lo + hi) // 2
+        return F.when(col < F.lit(cuts[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
+    return node(0, len(cuts))
+
+
 def _bucketed(df: DataFrame, order_col: str, n_rows: int, rows_per_bucket: int) -> DataFrame:
     buckets = max(1, math.ceil(n_rows / rows_per_bucket))
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0.0))
+    if isinstance(df.schema[order_col].dataType, T.StringType):
+        # Text has no approximate quantiles: cut at quantiles of a bounded sample.
+        fraction = min(1.0, 50.0 * buckets / n_rows)
+        sample = sorted(r[0] for r in df.select(order_col).sample(fraction=fraction, seed=17)
+                        .filter(F.col(order_col).isNotNull()).collect())
+        cuts = sorted({sample[len(sample) * k // buckets] for k in range(1, buckets)}
+                      if sample else set())
+        return df.withColumn("_bucket", _text_bucket(F.col(order_col), cuts) if cuts
+                             else F.lit(0.0))
     probs = [k / buckets for k in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs,
                                       max(10_000, 20 * buckets)).alias("c")).first()["c"]

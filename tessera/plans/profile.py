@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.encoding import present_text
+from tessera.operators.ordered import sums_before
 from tessera.plans import digit, page, passenger
 from tessera.sources.tables import read_table
 
@@ -113,8 +114,8 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
 def category_index(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty values of the categorical columns numbered in code-point order.
 
-    The values are counted first, so the numbering window sees one row per
-    distinct value, never the rows themselves.
+    The values are counted first, so the numbering sees one row per distinct
+    value, and ranks come from ordered prefix sums over value ranges.
     """
     pas = passenger.passengers(spark, root, ["passenger_id", "embarked", "sex"])
     pag = page.pages(spark, root, ["urlid", "alchemy_category"])
@@ -124,8 +125,9 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(c).alias("column_name"), "value", "n_rows")
         for c, df in sources])
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
-    return counts.select("column_name", "value", rank.cast("int").alias("index"), "n_rows")
+    ranked = sums_before(counts.withColumn("_one", F.lit(1)), ["column_name"], "value", ["_one"])
+    return ranked.select("column_name", "value", F.col("_one_before").cast("int").alias("index"),
+                         "n_rows")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

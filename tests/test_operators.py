@@ -202,3 +202,11 @@ def test_spark_side_averaging_equals_driver_averaging(spark, monkeypatch):
     assert np.allclose(on_driver.params, in_spark.params, rtol=1e-9, atol=1e-12)
     for a, b in zip(on_driver.history, in_spark.history, strict=True):
         assert a["loss"] == pytest.approx(b["loss"]) and a["val_loss"] == pytest.approx(b["val_loss"])
+
+
+def test_sums_before_text_order_across_buckets(spark):
+    words = sorted({f"w{(i * 7919) % 1000:04d}" for i in range(600)})
+    df = spark.createDataFrame([("g", w, 1) for w in words], "g string, w string, one int")
+    out = {r["w"]: r["one_before"] for r in
+           ordered.sums_before(df, ["g"], "w", ["one"], rows_per_bucket=50).collect()}
+    assert out == {w: i for i, w in enumerate(words)}
