@@ -96,3 +96,28 @@ def sums_before(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
         *df.columns,
         *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))).alias(f"{c}_before")
           for c in sum_cols])
+
+
+def kth_smallest(df: DataFrame, col: str, k: int,
+                 rows_per_bucket: int = ROWS_PER_BUCKET):
+    """The value of rank ``k`` (0-based) among the distinct values of ``col``.
+
+    Only the range bucket that holds rank k is ranked row by row; the other
+    buckets contribute their counts. Returns None when k is out of range.
+    """
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    n_rows = values.count()
+    if k < 0 or k >= n_rows:
+        return None
+    b = _bucketed(values, col, n_rows, rows_per_bucket)
+    counts = sorted((r["_bucket"], r["n"]) for r in
+                    b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
+    before = 0
+    for bucket, n in counts:
+        if k < before + n:
+            rank = F.row_number().over(Window.orderBy(col)) - 1
+            row = (b.filter(F.col("_bucket") == bucket).select(col, rank.alias("_r"))
+                   .filter(F.col("_r") == k - before).first())
+            return row[col]
+        before += n
+    return None

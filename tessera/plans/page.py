@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tessera.functions.encoding import learned_indicators, url_host
 from tessera.functions.splits import two_way_split
 from tessera.operators import metrics, mlp
-from tessera.operators.ordered import sums_before
+from tessera.operators.ordered import kth_smallest
 from tessera.plans.common import join_path, log, output_dir, persist, save_report, write_output
 from tessera.sources.tables import drop_repeats, read_table
 
@@ -148,16 +148,26 @@ class PageRun:
         return tail_holdout(self.rows.filter(F.col("split") == "train"), "urlid", fraction)
 
 
+def holdout_cut(train: DataFrame, key: str, fraction: float = 0.1):
+    """The smallest key of the holdout: the key of 0-based rank floor((1 - fraction) * n)
+    in key order, or None when the holdout is empty."""
+    n = train.select(key).distinct().count()
+    return kth_smallest(train, key, math.floor((1 - fraction) * n))
+
+
+def holdout_role(key: str, cut):
+    """'validation' for keys at or above the cut, else 'fit'."""
+    if cut is None:
+        return F.lit("fit")
+    return F.when(F.col(key) >= F.lit(cut), F.lit("validation")).otherwise(F.lit("fit"))
+
+
 def tail_holdout(train: DataFrame, key: str, fraction: float = 0.1) -> DataFrame:
     """Role 'validation' for rows whose 0-based rank in key order is at least
-    floor((1 - fraction) * n), else 'fit'. Ranks come from ordered prefix
-    sums over key ranges, not from a single-task global sort."""
-    keys = train.select(key).distinct().withColumn("_one", F.lit(1))
-    n = keys.count()
-    cut = math.floor((1 - fraction) * n)
-    ranked = sums_before(keys, [], key, ["_one"])
-    return ranked.select(key, F.when(F.col("_one_before") >= cut, F.lit("validation"))
-                         .otherwise(F.lit("fit")).alias("role"))
+    floor((1 - fraction) * n), else 'fit'. The cut key is found from range
+    bucket counts, so no global sort runs and no join is needed."""
+    cut = holdout_cut(train, key, fraction)
+    return train.select(key, holdout_role(key, cut).alias("role")).distinct()
 
 
 def no_null_feature():
@@ -207,8 +217,9 @@ def page_tail_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def train_network(run: PageRun, cfg: mlp.MlpConfig | None = None) -> mlp.AdamState:
     cfg = cfg or mlp.MlpConfig()
-    train = run.rows.filter(F.col("split") == "train").filter(no_null_feature())
-    rows = train.join(run.holdout(), "urlid")
+    train = run.rows.filter(F.col("split") == "train")
+    cut = holdout_cut(train, "urlid")
+    rows = train.filter(no_null_feature()).withColumn("role", holdout_role("urlid", cut))
     return mlp.train(rows, len(run.prep.names), cfg)
 
 

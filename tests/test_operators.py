@@ -210,3 +210,12 @@ def test_sums_before_text_order_across_buckets(spark):
     out = {r["w"]: r["one_before"] for r in
            ordered.sums_before(df, ["g"], "w", ["one"], rows_per_bucket=50).collect()}
     assert out == {w: i for i, w in enumerate(words)}
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 9])
+def test_kth_smallest(spark, rows_per_bucket):
+    keys = [k * 3 for k in range(100)]
+    df = spark.createDataFrame([(k,) for k in keys + keys[:10]], "k long")
+    for k in (0, 1, 57, 99):
+        assert ordered.kth_smallest(df, "k", k, rows_per_bucket) == keys[k]
+    assert ordered.kth_smallest(df, "k", 100, rows_per_bucket) is None
