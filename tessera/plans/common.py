@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import logging
 import os
@@ -31,9 +32,36 @@ def class_descriptions(spark: SparkSession, root: str, task: str) -> dict[int, s
     return {int(r["class_id"]): r["description"] for r in rows}
 
 
+_scopes: list[list[DataFrame]] = []
+
+
 def persist(df: DataFrame) -> DataFrame:
-    """Cache a table that several jobs read; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Cache a table that several jobs read; lost blocks are recomputed from lineage.
+
+    Inside a query decorated with ``releases_caches`` the cache is released
+    when the query returns.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _scopes:
+        _scopes[-1].append(df)
+    return df
+
+
+def releases_caches(fn):
+    """Release every table the query cached once it has returned its result.
+
+    The returned DataFrame stays valid: read later, it is recomputed from the
+    source instead of from the released cache.
+    """
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        _scopes.append([])
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            for df in _scopes.pop():
+                df.unpersist(blocking=False)
+    return wrapper
 
 
 def write_output(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera.functions.encoding import description_map
 from tessera.functions.splits import three_way_split
 from tessera.operators import tree
 from tessera.plans.common import (class_descriptions, join_path, output_dir, persist,
-                                  save_report, stopwatch, write_output)
+                                  releases_caches, save_report, stopwatch, write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 NUM_CLASSES = 10
@@ -119,6 +119,7 @@ def score(model, rows: DataFrame, descriptions: dict[int, str]) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
+@releases_caches
 def digit_examples(spark: SparkSession, root: str) -> DataFrame:
     """Valid labelled images with their split and a 784-value feature array."""
     return labelled(spark, root).select(
@@ -126,18 +127,21 @@ def digit_examples(spark: SparkSession, root: str) -> DataFrame:
         F.transform("pixels", lambda v: v.cast("double")).alias("features"))
 
 
+@releases_caches
 def digit_pixel_issues(spark: SparkSession, root: str) -> DataFrame:
     """Every null or out-of-range pixel of digits and digits_new, for quarantine."""
     return (pixel_issues(images(spark, root, "digits"), "digits")
             .unionByName(pixel_issues(images(spark, root, "digits_new"), "digits_new")))
 
 
+@releases_caches
 def reshape_images(spark: SparkSession, root: str) -> DataFrame:
     """Each new image as a 28x28 row-major matrix; null pixels stay null."""
     return images(spark, root, "digits_new").select(
         "image_id", "submitted_at", reshape(F.col("pixels")).alias("image"))
 
 
+@releases_caches
 def decode_digit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labelled images with the description of their class."""
     names = description_map(class_descriptions(spark, root, "digit"))
@@ -145,6 +149,7 @@ def decode_digit_labels(spark: SparkSession, root: str) -> DataFrame:
         "image_id", "label", F.element_at(names, F.col("label")).alias("description"))
 
 
+@releases_caches
 def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5,
                     accuracy: int = 10_000) -> DataFrame:
     """Approximate per-pixel quantile cuts on train rows (candidate tree thresholds)."""
@@ -160,6 +165,7 @@ def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5,
                                            F.col("e.cut").alias("cut"))
 
 
+@releases_caches
 def tree_train(spark: SparkSession, root: str, impurity: str = "entropy", max_depth: int = 5,
                max_bins: int = 5) -> DataFrame:
     """Fit one tree on train rows and report its shape and train accuracy."""
@@ -176,6 +182,7 @@ def tree_train(spark: SparkSession, root: str, impurity: str = "entropy", max_de
         "num_leaves int, train_rows bigint, train_accuracy double")
 
 
+@releases_caches
 def tree_predict(spark: SparkSession, root: str) -> DataFrame:
     """Default-tree predictions for validation and test rows, marked correct or not."""
     run = DigitRun.prepare(spark, root)
@@ -186,6 +193,7 @@ def tree_predict(spark: SparkSession, root: str) -> DataFrame:
                     "prediction", (F.col("prediction") == F.col("label")).alias("correct")))
 
 
+@releases_caches
 def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of the default tree per true class, with predicted-class counts."""
     preds = tree_predict(spark, root).filter(F.col("split") == "test")
@@ -203,6 +211,7 @@ def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted"))
 
 
+@releases_caches
 def digit_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Test-split counts of (true class, predicted class) for the default tree, all 100 cells."""
     preds = tree_predict(spark, root).filter(F.col("split") == "test")
@@ -215,6 +224,7 @@ def digit_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
         "label", "prediction", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"))
 
 
+@releases_caches
 def tree_trial(spark: SparkSession, root: str, impurity: str = "entropy", max_depth: int = 5,
                max_bins: int = 5) -> DataFrame:
     """One trial: fit on train rows, accuracy on validation rows."""
@@ -230,6 +240,7 @@ def tree_trial(spark: SparkSession, root: str, impurity: str = "entropy", max_de
         "accuracy double, seconds double")
 
 
+@releases_caches
 def digit_gallery_job(spark: SparkSession, root: str, idx: int = 0, num: int = 10) -> DataFrame:
     """One page of valid new images, in id order, as matrices with predicted digits."""
     run = DigitRun.prepare(spark, root)
@@ -295,6 +306,7 @@ def _finish(spark: SparkSession, run: DigitRun, model, job: str, out: str | None
     return scored
 
 
+@releases_caches
 def digit_tree_job(spark: SparkSession, root: str, impurity: str = "entropy",
                    max_depth: int = 5, max_bins: int = 5, out: str | None = None) -> DataFrame:
     """Validate, split, train the default tree, validate, test and classify new images."""
@@ -313,6 +325,7 @@ def _trials_frame(spark: SparkSession, trials: list[dict], with_best: bool) -> D
     return spark.createDataFrame(rows, TRIAL_SCHEMA + (", best boolean" if with_best else ""))
 
 
+@releases_caches
 def digit_tree_explore_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Three one-parameter tree sweeps on validation; the final model stays the default."""
     run = DigitRun.prepare(spark, root)
@@ -322,6 +335,7 @@ def digit_tree_explore_job(spark: SparkSession, root: str, out: str | None = Non
     return _trials_frame(spark, trials, with_best=False)
 
 
+@releases_caches
 def digit_tree_grid_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """A 32-trial grid on validation; the best trial is tested and classifies new images."""
     run = DigitRun.prepare(spark, root)

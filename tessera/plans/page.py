@@ -20,7 +20,8 @@ from tessera.functions.encoding import learned_indicators, url_host
 from tessera.functions.splits import two_way_split
 from tessera.operators import metrics, mlp
 from tessera.operators.ordered import kth_smallest
-from tessera.plans.common import join_path, log, output_dir, persist, save_report, write_output
+from tessera.plans.common import (join_path, log, output_dir, persist, releases_caches,
+                                  save_report, write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 SENTINEL = "?"
@@ -176,11 +177,13 @@ def no_null_feature():
 
 # ---------------------------------------------------------------- queries
 
+@releases_caches
 def page_sentinel_filter(spark: SparkSession, root: str) -> DataFrame:
     """Pages without the '?' sentinel in any text column, with category and label."""
     return kept_pages(spark, root).select("urlid", CATEGORY, "label")
 
 
+@releases_caches
 def page_category_indicators(spark: SparkSession, root: str) -> DataFrame:
     """One row per (kept page, vocabulary value) with the 0/1 indicator."""
     kept = kept_pages(spark, root)
@@ -193,6 +196,7 @@ def page_category_indicators(spark: SparkSession, root: str) -> DataFrame:
         "urlid", "e.position", "e.indicator_name", "e.value")
 
 
+@releases_caches
 def page_prep_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Filter sentinels, encode the category, split 80/20 and min-max scale."""
     run = PageRun.prepare(spark, root)
@@ -202,6 +206,7 @@ def page_prep_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return run.rows
 
 
+@releases_caches
 def page_minmax_stats(spark: SparkSession, root: str) -> DataFrame:
     """Min and max of every unscaled feature over train rows."""
     kept = kept_pages(spark, root)
@@ -210,6 +215,7 @@ def page_minmax_stats(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature string, min double, max double")
 
 
+@releases_caches
 def page_tail_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The last tenth of train rows in key order, marked as the validation holdout."""
     return PageRun.prepare(spark, root).holdout()
@@ -223,6 +229,7 @@ def train_network(run: PageRun, cfg: mlp.MlpConfig | None = None) -> mlp.AdamSta
     return mlp.train(rows, len(run.prep.names), cfg)
 
 
+@releases_caches
 def page_training_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss and accuracy on fit and validation rows after every epoch."""
     state = train_network(PageRun.prepare(spark, root))
@@ -243,6 +250,7 @@ def _predict(run: PageRun, state: mlp.AdamState, cfg: mlp.MlpConfig) -> DataFram
             .withColumn("prediction", F.when(F.col("p") > 0.5, F.lit(1)).otherwise(F.lit(0))))
 
 
+@releases_caches
 def page_mlp_predict(spark: SparkSession, root: str) -> DataFrame:
     """Network probability and 0/1 prediction for test rows."""
     run = PageRun.prepare(spark, root)
@@ -250,6 +258,7 @@ def page_mlp_predict(spark: SparkSession, root: str) -> DataFrame:
     return _predict(run, train_network(run, cfg), cfg)
 
 
+@releases_caches
 def page_mlp_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Prepare, split, train with a validation holdout, and test."""
     run = PageRun.prepare(spark, root)
@@ -270,6 +279,7 @@ def page_mlp_job(spark: SparkSession, root: str, out: str | None = None) -> Data
         "n_train bigint, n_test bigint, test_loss double, test_accuracy double")
 
 
+@releases_caches
 def page_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """A constant predictor at the train positive rate: reference loss and accuracy."""
     kept = kept_pages(spark, root).select("split", F.col("label").cast("double").alias("y"))
@@ -283,6 +293,7 @@ def page_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.avg(((pl > 0.5).cast("double") == F.col("y")).cast("double")).alias("accuracy"))
 
 
+@releases_caches
 def page_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """'?' sentinels and true nulls per page column."""
     df = pages(spark, root)
@@ -299,6 +310,7 @@ def page_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+@releases_caches
 def host_profile(spark: SparkSession, root: str) -> DataFrame:
     """Pages, positive share and sentinel share per web host.
 
@@ -314,6 +326,7 @@ def host_profile(spark: SparkSession, root: str) -> DataFrame:
                  F.avg((F.col(CATEGORY) == SENTINEL).cast("double")).alias("sentinel_share")))
 
 
+@releases_caches
 def category_label_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pages, positive share and mean category score per category ('?' included)."""
     score = F.when(F.col("alchemy_category_score") != SENTINEL,
@@ -325,6 +338,7 @@ def category_label_rates(spark: SparkSession, root: str) -> DataFrame:
                  F.avg(score).alias("mean_score")))
 
 
+@releases_caches
 def approx_distinct_hosts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Exact page counts and HyperLogLog host counts per label and overall (label null)."""
     df = pages(spark, root, ["urlid", "url", "label"]).select(

@@ -22,7 +22,7 @@ from tessera.functions.encoding import (binary_flag, category_code, description_
 from tessera.functions.splits import three_way_split
 from tessera.operators import metrics, svm
 from tessera.plans.common import (class_descriptions, join_path, log, output_dir, persist,
-                                  save_report, stopwatch, write_output)
+                                  releases_caches, save_report, stopwatch, write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 FEATURES = ["is_male", "emb_c", "emb_q", "emb_other", "pclass", "age", "sibsp", "parch", "fare"]
@@ -218,6 +218,7 @@ def evaluate(run: PassengerRun, weights, split: str) -> dict:
 
 # ---------------------------------------------------------------- queries
 
+@releases_caches
 def passenger_features(spark: SparkSession, root: str) -> DataFrame:
     """Split-tagged labelled rows with the nine encoded, imputed, unscaled features."""
     examples = labelled_examples(spark, root)
@@ -226,6 +227,7 @@ def passenger_features(spark: SparkSession, root: str) -> DataFrame:
                            F.array(*state.feature_columns()).alias("features"))
 
 
+@releases_caches
 def passenger_fit_state(spark: SparkSession, root: str) -> DataFrame:
     """Fill values, means and sample deviations fitted on train rows."""
     state = PassengerState.fit(labelled_examples(spark, root).filter(F.col("split") == "train"))
@@ -233,6 +235,7 @@ def passenger_fit_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(state.to_rows(), schema)
 
 
+@releases_caches
 def passenger_standardized(spark: SparkSession, root: str) -> DataFrame:
     """Features standardised with train statistics, for every split."""
     examples = labelled_examples(spark, root)
@@ -241,12 +244,14 @@ def passenger_standardized(spark: SparkSession, root: str) -> DataFrame:
                            F.array(*state.standardized_columns()).alias("features"))
 
 
+@releases_caches
 def passenger_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Per passenger: sex flag, port code, port indicators and zero-filled fare."""
     return encode(passengers(spark, root, MODEL_COLUMNS)).select(
         "passenger_id", "is_male", "port_code", "emb_c", "emb_q", "emb_other", "fare_filled")
 
 
+@releases_caches
 def passenger_group_rates(spark: SparkSession, root: str) -> DataFrame:
     """Survival share and mean fare per (sex flag, class, port code)."""
     return (encode(passengers(spark, root, MODEL_COLUMNS))
@@ -256,17 +261,20 @@ def passenger_group_rates(spark: SparkSession, root: str) -> DataFrame:
                  F.avg("fare_filled").alias("mean_fare")))
 
 
+@releases_caches
 def passenger_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n passengers with the smallest ids (a top-n, not a full sort)."""
     return passengers(spark, root).orderBy("passenger_id").limit(n)
 
 
+@releases_caches
 def passenger_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, present values and mean of present numeric values, per passenger column."""
     from tessera.plans.profile import column_profile
     return column_profile(passengers(spark, root))
 
 
+@releases_caches
 def passenger_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of age and fare per class, over non-null values."""
     long = passengers(spark, root, ["passenger_id", "pclass", "age", "fare"]).select(
@@ -281,11 +289,13 @@ def passenger_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
                     F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
 
 
+@releases_caches
 def passenger_current_version(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of each resubmitted passenger: the upsert view of new rows."""
     return current_versions(read_table(spark, root, "passengers_new"))
 
 
+@releases_caches
 def svm_train(spark: SparkSession, root: str, iterations: int = 3, step: float = 50.0,
               reg: float = 1.0) -> DataFrame:
     """Weights of the SVM trained on standardised train rows."""
@@ -299,6 +309,7 @@ def svm_train(spark: SparkSession, root: str, iterations: int = 3, step: float =
               "iterations_run int")
 
 
+@releases_caches
 def svm_iteration_trace(spark: SparkSession, root: str, step: float = 100.0, reg: float = 1.0,
                         iterations: int = 25) -> DataFrame:
     """|w| and train (TPR + TNR)/2 after each iteration, without early stopping."""
@@ -322,6 +333,7 @@ def svm_iteration_trace(spark: SparkSession, root: str, step: float = 100.0, reg
                                       "diverging boolean")
 
 
+@releases_caches
 def svm_predict(spark: SparkSession, root: str) -> DataFrame:
     """Margin and 0/1 prediction of the default SVM for every passenger row."""
     run = PassengerRun.prepare(spark, root)
@@ -329,6 +341,7 @@ def svm_predict(spark: SparkSession, root: str) -> DataFrame:
     return run.scored(w)
 
 
+@releases_caches
 def svm_auc(spark: SparkSession, root: str) -> DataFrame:
     """Hard and margin AUC of the default SVM on validation and test rows."""
     run = PassengerRun.prepare(spark, root)
@@ -336,6 +349,7 @@ def svm_auc(spark: SparkSession, root: str) -> DataFrame:
     return _auc_table(run.scored(w, ["validation", "test"]))
 
 
+@releases_caches
 def approx_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     """Margin AUC from a quantile histogram, without sorting the scores."""
     run = PassengerRun.prepare(spark, root)
@@ -346,6 +360,7 @@ def approx_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(approx, "split").select("split", "n_rows", "auc_margin_approx")
 
 
+@releases_caches
 def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") -> DataFrame:
     """ROC curve of the default SVM's margins: one point per distinct margin.
 
@@ -370,6 +385,7 @@ def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") ->
         .alias("fpr"))
 
 
+@releases_caches
 def svm_trial(spark: SparkSession, root: str, iterations: int = 3, step: float = 50.0,
               reg: float = 1.0) -> DataFrame:
     """One trial: train with the given parameters and evaluate on validation rows."""
@@ -456,6 +472,7 @@ def _finish(spark: SparkSession, run: PassengerRun, weights, job: str, out: str
     return scored
 
 
+@releases_caches
 def passenger_svm_job(spark: SparkSession, root: str, iterations: int = 3, step: float = 50.0,
                       reg: float = 1.0, out: str | None = None) -> DataFrame:
     """Prepare, split, train the default SVM, validate, test and score new passengers."""
@@ -480,6 +497,7 @@ def _trials_frame(spark: SparkSession, trials: list[dict], with_best: bool) -> D
     return spark.createDataFrame(rows, schema)
 
 
+@releases_caches
 def passenger_svm_explore_job(spark: SparkSession, root: str,
                               out: str | None = None) -> DataFrame:
     """Three one-parameter sweeps on validation; the final model stays the default."""
@@ -490,6 +508,7 @@ def passenger_svm_explore_job(spark: SparkSession, root: str,
     return _trials_frame(spark, trials, with_best=False)
 
 
+@releases_caches
 def passenger_svm_grid_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """A 60-trial grid on validation; the best trial is tested and scores new passengers."""
     run = PassengerRun.prepare(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import present_text
 from tessera.operators.ordered import sums_before
 from tessera.plans import digit, page, passenger
+from tessera.plans.common import persist, releases_caches
 from tessera.sources.tables import read_table
 
 INPUT_TABLES = ["passengers", "passengers_new", "digits", "digits_new", "page_features",
@@ -42,6 +43,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+@releases_caches
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows (repeats included) and top-level columns of every input table."""
     return _union([read_table(spark, root, t).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -69,6 +71,7 @@ def repeat_profile(df: DataFrame, table_name: str) -> DataFrame:
              "multi_version_keys")
 
 
+@releases_caches
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows and repeated keys in each raw record table.
 
@@ -93,16 +96,18 @@ def task_rows(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(d).unionByName(g)
 
 
+@releases_caches
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split for each task, plus a 'total' equal to the sum of its splits."""
     per_split = task_rows(spark, root).groupBy("task", "split").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    per_split = per_split.persist()
+    per_split = persist(per_split)
     total = per_split.groupBy("task").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
         .select("task", F.lit("total").alias("split"), "n_rows")
     return per_split.unionByName(total)
 
 
+@releases_caches
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share per label within each task and split."""
     counts = task_rows(spark, root).groupBy("task", "split", "label").agg(
@@ -111,6 +116,7 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("task", "split", "label", "n_rows", share.alias("share"))
 
 
+@releases_caches
 def category_index(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty values of the categorical columns numbered in code-point order.
 

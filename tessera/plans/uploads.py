@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.common import join_path, output_dir, persist, save_report, write_output
+from tessera.plans.common import (join_path, output_dir, persist, releases_caches, save_report,
+                                  write_output)
 from tessera.sources import uploads as U
 from tessera.sources.tables import read_table
 
@@ -14,26 +15,31 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
     return U.classify(read_table(spark, root, "upload_lines"))
 
 
+@releases_caches
 def ingest_passenger_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed passenger rows from good lines of uploaded train and score CSV files."""
     return U.good_passengers(classified(spark, root))
 
 
+@releases_caches
 def ingest_page_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed page rows from good lines of uploaded TSV files; '?' stays text."""
     return U.good_pages(classified(spark, root))
 
 
+@releases_caches
 def ingest_digit_files(spark: SparkSession, root: str) -> DataFrame:
     """Label (null for score files) and 784 pixels from good lines of digit CSV files."""
     return U.good_digits(classified(spark, root))
 
 
+@releases_caches
 def upload_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line that fails parsing or validation, as stored."""
     return U.bad_lines(classified(spark, root))
 
 
+@releases_caches
 def upload_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Header, blank, good and bad line counts per uploaded file."""
     return U.file_report(classified(spark, root)).select(
@@ -41,6 +47,7 @@ def upload_file_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("blank_lines"), "good_lines", "bad_lines")
 
 
+@releases_caches
 def upload_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Files, lines, good and bad lines per upload day and folder."""
     report = U.file_report(classified(spark, root))
