@@ -295,19 +295,27 @@ def page_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 @releases_caches
 def page_missing_profile(spark: SparkSession, root: str) -> DataFrame:
-    """'?' sentinels and true nulls per page column."""
-    df = pages(spark, root)
-    text = set(text_columns(df))
+    """'?' sentinels and true nulls per page column.
+
+    Each column is reduced to two flags before repeats are collapsed (copies
+    share their flags), so the shuffle carries a few booleans per page rather
+    than its text.
+    """
+    raw = read_table(spark, root, "page_features")
+    text = set(text_columns(raw))
+    flags = [F.col("urlid")]
+    for i, c in enumerate(raw.columns):
+        flags.append((F.col(c) == SENTINEL if c in text else F.lit(False)).alias(f"s{i}"))
+        flags.append(F.col(c).isNull().alias(f"z{i}"))
+    df = drop_repeats(raw.select(*flags))
     aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in df.columns:
-        aggs.append((F.count(F.when(F.col(c) == SENTINEL, 1)) if c in text
-                     else F.lit(0).cast("bigint")).alias(f"{c}__s"))
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__z"))
-    one = df.agg(*aggs)
+    for i in range(len(raw.columns)):
+        aggs += [F.count(F.when(F.col(f"s{i}"), 1)).alias(f"_s{i}"),
+                 F.count(F.when(F.col(f"z{i}"), 1)).alias(f"_z{i}")]
     entries = [F.struct(F.lit(c).alias("column_name"), F.col("_n").alias("n_rows"),
-                        F.col(f"{c}__s").alias("n_sentinel"), F.col(f"{c}__z").alias("n_null"))
-               for c in df.columns]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+                        F.col(f"_s{i}").alias("n_sentinel"), F.col(f"_z{i}").alias("n_null"))
+               for i, c in enumerate(raw.columns)]
+    return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 @releases_caches

@@ -76,12 +76,18 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows and repeated keys in each raw record table.
 
     Image rows are compared with their pixels packed into one array, which is
-    the same equality with a three-column grouping key instead of 786.
+    the same equality with a three-column grouping key instead of 786. Page
+    text bodies (up to tens of kilobytes) are compared by their SHA-256
+    digest, so the shuffle carries 64 characters instead of the body.
     """
     frames = []
     for t in RECORD_TABLES:
         df = read_table(spark, root, t)
-        frames.append(repeat_profile(digit.compact(df) if t.startswith("digits") else df, t))
+        if t.startswith("digits"):
+            df = digit.compact(df)
+        elif t == "page_features":
+            df = df.withColumn("boilerplate", F.sha2(F.col("boilerplate"), 256))
+        frames.append(repeat_profile(df, t))
     return _union(frames)
 
 
