@@ -688,3 +688,13 @@ SELECT margin AS threshold,
        (SELECT sum(neg) FROM per q WHERE q.margin >= per.margin) / (SELECT n FROM tot) AS fpr
 FROM per
 """
+
+SVM_PREDICT_SQL = f"""
+WITH {ENCODED_PASSENGERS_SQL},
+{unrolled_svm_sql()}
+SELECT s.passenger_id, s.split, s.label,
+       {" + ".join(f"w.w{i} * s.x{i}" for i in range(9))} AS margin,
+       CASE WHEN {" + ".join(f"w.w{i} * s.x{i}" for i in range(9))} > 0 THEN 1 ELSE 0 END
+         AS prediction
+FROM std AS s, w3 AS w
+"""

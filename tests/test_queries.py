@@ -224,3 +224,13 @@ def test_confusion_matrix_laws(spark, sf):
     assert len(cells) == 100 and sum(c["n_rows"] for c in cells) == preds.count()
     correct = preds.filter(F.col("correct")).count()
     assert sum(c["n_rows"] for c in cells if c["label"] == c["prediction"]) == correct
+
+
+def test_svm_predict_matches_sql_within_tolerance(spark, sf, duck):
+    got = {r["passenger_id"]: r for r in passenger.svm_predict(spark, sf).collect()}
+    want = duck.sql(passenger.SVM_PREDICT_SQL).fetchall()
+    assert len(got) == len(want)
+    for pid, split, label, margin, prediction in want:
+        r = got[pid]
+        assert (r["split"], r["label"], r["prediction"]) == (split, label, prediction)
+        assert r["margin"] == pytest.approx(margin, rel=1e-9, abs=1e-9)
