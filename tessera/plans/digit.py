@@ -348,7 +348,7 @@ def digit_tree_grid_job(spark: SparkSession, root: str, out: str | None = None)
     return _trials_frame(spark, trials, with_best=True)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 def _split_u(key: str) -> str:
     return f"(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"

@@ -281,7 +281,7 @@ def page_mlp_job(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 @releases_caches
 def page_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """A constant predictor at the train positive rate: reference loss and accuracy."""
+    """A constant predictor at the train positive rate: baseline loss and accuracy."""
     kept = kept_pages(spark, root).select("split", F.col("label").cast("double").alias("y"))
     p_val = kept.filter(F.col("split") == "train").agg(F.avg("y").alias("p")).first()["p"]
     pl = F.lit(p_val).cast("double")
@@ -357,7 +357,7 @@ def approx_distinct_hosts(spark: SparkSession, root: str, rsd: float = 0.01) ->
             .select(F.col("label").cast("int").alias("label"), "n_pages", "n_hosts_approx"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _U = "(('0x' || substr(md5('42:' || CAST(urlid AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
 _TEXT = ["url", "boilerplate", "alchemy_category", "alchemy_category_score", "is_news",

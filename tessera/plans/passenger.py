@@ -521,7 +521,7 @@ def passenger_svm_grid_job(spark: SparkSession, root: str, out: str | None = Non
     return _trials_frame(spark, trials, with_best=True)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each constant states what one query returns, over the raw tables registered as
 # views under their own names; tests compare the query with it.
 

@@ -142,7 +142,7 @@ def category_index(spark: SparkSession, root: str) -> DataFrame:
                          "n_rows")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "

@@ -71,6 +71,7 @@ def test_best_trial_tie_goes_to_earliest():
 def test_current_versions_pick_latest_submission(spark):
     import datetime
     d = datetime.datetime
+    # Made-up resubmissions for the test.
     rows = [(1, d(2026, 5, 2), 30.0), (1, d(2026, 5, 1), 99.0), (2, d(2026, 5, 3), 1.0),
             (2, d(2026, 5, 3), 1.0)]
     df = spark.createDataFrame(rows, "passenger_id long, submitted_at timestamp_ntz, age double")

@@ -1,4 +1,4 @@
-"""Queries over the test tables: against DuckDB reference SQL, or by their laws."""
+"""Queries over the test tables: against DuckDB SQL stating the expected result, or by their laws."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tessera.plans import digit, page, passenger, profile, uploads
 TABLES = ["passengers", "passengers_new", "digits", "digits_new", "page_features",
           "upload_lines", "class_names"]
 
-REFERENCE = [
+EXPECTED_SQL = [
     (passenger.passenger_features, passenger.PASSENGER_FEATURES_SQL),
     (passenger.passenger_fit_state, passenger.PASSENGER_FIT_STATE_SQL),
     (passenger.passenger_standardized, passenger.PASSENGER_STANDARDIZED_SQL),
@@ -68,8 +68,8 @@ def key(row):
     return repr([round(v, 4) if isinstance(v, float) else v for v in row])
 
 
-@pytest.mark.parametrize("query, sql", REFERENCE, ids=[q.__name__ for q, _ in REFERENCE])
-def test_query_matches_reference_sql(spark, sf, duck, query, sql):
+@pytest.mark.parametrize("query, sql", EXPECTED_SQL, ids=[q.__name__ for q, _ in EXPECTED_SQL])
+def test_query_matches_duckdb_sql(spark, sf, duck, query, sql):
     got = sorted((tuple(r) for r in query(spark, sf).collect()), key=key)
     want = sorted((tuple(r) for r in duck.sql(sql).fetchall()), key=key)
     assert len(got) == len(want)

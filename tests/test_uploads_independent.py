@@ -1,4 +1,4 @@
-"""Upload ingestion against an independent line-by-line parser in plain Python."""
+"""Upload ingestion against an an independent line-by-line parser in plain Python."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def digit_ok(text: str, train: bool) -> bool:
     return all(0 <= v <= 255 for v in pixels) and (not train or 0 <= vals[0] <= 9)
 
 
-def reference_kinds(rows):
+def independent_kinds(rows):
     headers = {}
     for f, n, line in rows:
         if n == 1:
@@ -88,17 +88,17 @@ def reference_kinds(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_line_kinds_match_reference_parser(spark, data_dir, scale):
+def test_line_kinds_match_independent_parser(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     raw = [(r["file_name"], r["line_no"], r["line"]) for r in
            spark.read.parquet(os.path.join(root, "upload_lines.parquet")).collect()]
-    want = reference_kinds(raw)
+    want = independent_kinds(raw)
     got = {(r["file_name"], r["line_no"]): r["kind"] for r in
            uploads.classified(spark, root).select("file_name", "line_no", "kind").collect()}
     assert got == want
 
 
-def test_typed_passengers_match_reference_parser(spark, sf):
+def test_typed_passengers_match_independent_parser(spark, sf):
     raw = {(r["file_name"], r["line_no"]): r["line"] for r in
            spark.read.parquet(os.path.join(sf, "upload_lines.parquet")).collect()}
     for r in uploads.ingest_passenger_files(spark, sf).collect():
