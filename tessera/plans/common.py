@@ -6,6 +6,7 @@ import functools
 import json
 import logging
 import os
+import threading
 import time
 from contextlib import contextmanager
 
@@ -32,7 +33,13 @@ def class_descriptions(spark: SparkSession, root: str, task: str) -> dict[int, s
     return {int(r["class_id"]): r["description"] for r in rows}
 
 
-_scopes: list[list[DataFrame]] = []
+_local = threading.local()
+
+
+def _scopes() -> list[list[DataFrame]]:
+    if not hasattr(_local, "scopes"):
+        _local.scopes = []
+    return _local.scopes
 
 
 def persist(df: DataFrame) -> DataFrame:
@@ -42,8 +49,9 @@ def persist(df: DataFrame) -> DataFrame:
     when the query returns.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _scopes:
-        _scopes[-1].append(df)
+    scopes = _scopes()
+    if scopes:
+        scopes[-1].append(df)
     return df
 
 
@@ -55,11 +63,12 @@ def releases_caches(fn):
     """
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
-        _scopes.append([])
+        scopes = _scopes()
+        scopes.append([])
         try:
             return fn(*args, **kwargs)
         finally:
-            for df in _scopes.pop():
+            for df in scopes.pop():
                 df.unpersist(blocking=False)
     return wrapper
 

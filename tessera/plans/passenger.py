@@ -95,6 +95,8 @@ class PassengerState:
             if FEATURES[i] != "age":
                 aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}")]
         row = train.agg(*aggs).first()
+        if not row["n"]:
+            raise ValueError("no train rows to fit the passenger features on")
         if row["age_mean"] is None:
             raise ValueError("age has no values in the train rows; cannot fill missing ages")
         n, age_n = row["n"], row["age_n"]
