@@ -263,6 +263,26 @@ def passenger_group_rates(spark: SparkSession, root: str) -> DataFrame:
                  F.avg("fare_filled").alias("mean_fare")))
 
 
+TITLE_PATTERN = r",\s*([^.,]+)\."
+
+
+@releases_caches
+def passenger_title_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers, survival share and mean present age per title in the name.
+
+    Names read "Surname, Title. Given"; the title is the text after the first
+    comma up to the next full stop, trimmed. Names without one give no title
+    (a null row). Titles are few, and the grouped aggregate combines map-side.
+    """
+    df = passengers(spark, root, ["passenger_id", "name", "survived", "age"])
+    title = F.trim(F.regexp_extract("name", TITLE_PATTERN, 1))
+    return (df.withColumn("title", F.when(title != "", title))
+            .groupBy("title")
+            .agg(F.count(F.lit(1)).alias("n_passengers"),
+                 F.avg(F.col("survived").cast("double")).alias("survival_share"),
+                 F.avg("age").alias("mean_age")))
+
+
 @releases_caches
 def passenger_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n passengers with the smallest ids (a top-n, not a full sort)."""
@@ -700,3 +720,11 @@ SELECT s.passenger_id, s.split, s.label,
          AS prediction
 FROM std AS s, w3 AS w
 """
+
+PASSENGER_TITLE_RATES_SQL = """
+SELECT NULLIF(trim(regexp_extract(name, ',\\s*([^.,]+)\\.', 1)), '') AS title,
+       count(*) AS n_passengers, avg(CAST(survived AS DOUBLE)) AS survival_share,
+       avg(age) AS mean_age
+FROM (SELECT DISTINCT passenger_id, name, survived, age FROM passengers)
+GROUP BY 1
+"""

@@ -19,6 +19,7 @@ EXPECTED_SQL = [
     (passenger.passenger_fit_state, passenger.PASSENGER_FIT_STATE_SQL),
     (passenger.passenger_standardized, passenger.PASSENGER_STANDARDIZED_SQL),
     (passenger.passenger_encodings, passenger.PASSENGER_ENCODINGS_SQL),
+    (passenger.passenger_title_rates, passenger.PASSENGER_TITLE_RATES_SQL),
     (passenger.passenger_preview, passenger.PASSENGER_PREVIEW_SQL),
     (passenger.passenger_column_profile, passenger.PASSENGER_COLUMN_PROFILE_SQL),
     (passenger.passenger_current_version, passenger.PASSENGER_CURRENT_VERSION_SQL),
