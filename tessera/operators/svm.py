@@ -8,9 +8,9 @@ Hinge loss, L2 penalty, no intercept, zero initial weights and labels in
     w   = w*(1 - eta*reg) - eta*g
     stop after t > 1 when |w - w_prev| < tol * max(|w|, 1)
 
-Each iteration is one pass over the cached training rows: tasks sum the
-subgradient over Arrow batches in NumPy and a grouped sum combines them, so
-only the d-dimensional gradient comes back to the driver. Runs with the same step
+Each iteration is one pass over the cached training rows (an Arrow pass in
+NumPy for small tables, a JVM aggregate for large ones), and only the
+d-dimensional gradient per path comes back to the driver. Runs with the same step
 and reg share a path (a run of 3 iterations is a prefix of a run of 25), so a
 grid of (iterations, step, reg) trials is a few paths, and one aggregate
 advances every path at once: 25 passes serve a 60-trial grid.
@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 
 # Partial sums (tasks x slots) small enough to reduce on the driver.
 DIRECT_PARTIALS = 200_000
+# From this many training rows on, each pass runs as a JVM aggregate: planning
+# and code generation per step then cost little next to the pass itself, and
+# rows never leave the JVM. Below it, the Arrow pass with a constant plan wins.
+JVM_ROWS = 5_000_000
 
 
 @dataclass
@@ -95,17 +99,37 @@ def _gradient_sums(weights: np.ndarray, x_cols: list[str], y_col: str):
     return run
 
 
+def _jvm_gradient_sums(data: DataFrame, weights: np.ndarray, x_cols: list[str],
+                       y_col: str) -> dict[int, float]:
+    """The same (slot, total) sums as one DataFrame aggregate with literal weights."""
+    y = F.col(y_col)
+    d = len(x_cols)
+    coef = [F.when(y * margin_expr(w, x_cols) < F.lit(1.0), -y).otherwise(F.lit(0.0))
+            .alias(f"_c{k}") for k, w in enumerate(weights)]
+    aggs = [F.count(F.lit(1)).cast("double").alias("_n")]
+    aggs += [F.sum(F.col(f"_c{k}") * F.col(c)).alias(f"_g{k}_{i}")
+             for k in range(len(weights)) for i, c in enumerate(x_cols)]
+    row = data.select(*x_cols, *coef).agg(*aggs).first()
+    sums = {-1: row["_n"]}
+    for k in range(len(weights)):
+        for i in range(d):
+            sums[k * d + i] = row[f"_g{k}_{i}"] or 0.0
+    return sums
+
+
 def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float, float]],
                 iterations: int, tol: float = 0.001, early_stop: bool = True,
-                y_col: str = "y") -> list[SvmPath]:
+                y_col: str = "y", engine: str = "auto") -> list[SvmPath]:
     """Run one path per (step, reg) for up to ``iterations`` steps.
 
     ``rows`` holds ``y`` in {-1, 1} and the feature columns, and should be
-    cached. Each iteration is one pass: every task sums the subgradients of
-    all active paths over its Arrow batches; the per-task partials are added
-    on the driver when they are few, else by a grouped sum first. The plan is the
-    same every iteration (the weights travel in the task closure), so no new
-    code is generated per step. A path that converges drops out.
+    cached. Each iteration is one pass over it. With ``engine='arrow'`` every
+    task sums the subgradients of all active paths over its Arrow batches in
+    NumPy; the plan is the same every step, so nothing is planned or compiled
+    per step, and the per-task partials are added on the driver when they are
+    few, else by a grouped sum first. With ``engine='jvm'`` the pass is one
+    DataFrame aggregate with the weights as literals. ``'auto'`` picks the JVM
+    aggregate for large tables. A path that converges drops out.
     """
     d = len(x_cols)
     paths = [SvmPath(float(s), float(r)) for s, r in settings]
@@ -116,6 +140,8 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     weights = [np.zeros(d) for _ in paths]
     active = list(range(len(paths)))
     data = rows.select(y_col, *x_cols)
+    if engine == "auto":
+        engine = "jvm" if data.count() >= JVM_ROWS else "arrow"
     # Few tasks: bring their partial sums straight back (one stage per step).
     # Many tasks: combine them with a grouped sum first, so the driver
     # receives K*d numbers however many tasks there are.
@@ -123,15 +149,19 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     for t in range(1, iterations + 1):
         if not active:
             break
-        fn = _gradient_sums(np.stack([weights[k] for k in active]), x_cols, y_col)
-        partials = data.mapInPandas(fn, "slot int, total double")
-        if direct:
-            sums: dict[int, float] = {}
-            for r in partials.collect():
-                sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
+        current = np.stack([weights[k] for k in active])
+        if engine == "jvm":
+            sums = _jvm_gradient_sums(data, current, x_cols, y_col)
         else:
-            sums = {r["slot"]: r["total"] for r in
-                    partials.groupBy("slot").agg(F.sum("total").alias("total")).collect()}
+            partials = data.mapInPandas(_gradient_sums(current, x_cols, y_col),
+                                        "slot int, total double")
+            if direct:
+                sums = {}
+                for r in partials.collect():
+                    sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
+            else:
+                sums = {r["slot"]: r["total"] for r in partials.groupBy("slot")
+                        .agg(F.sum("total").alias("total")).collect()}
         n = sums.get(-1, 0.0)
         still = []
         for j, k in enumerate(active):

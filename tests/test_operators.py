@@ -219,3 +219,14 @@ def test_kth_smallest(spark, rows_per_bucket):
     for k in (0, 1, 57, 99):
         assert ordered.kth_smallest(df, "k", k, rows_per_bucket) == keys[k]
     assert ordered.kth_smallest(df, "k", 100, rows_per_bucket) is None
+
+
+def test_jvm_and_arrow_passes_agree(spark):
+    x, _, df = svm_rows(spark, seed=5)
+    cols = [f"x{i}" for i in range(x.shape[1])]
+    a = svm.train_paths(df, cols, [(50.0, 1.0), (1.0, 0.1)], 6, engine="arrow")
+    b = svm.train_paths(df, cols, [(50.0, 1.0), (1.0, 0.1)], 6, engine="jvm")
+    for pa, pb in zip(a, b):
+        assert len(pa.history) == len(pb.history)
+        for wa, wb in zip(pa.history, pb.history):
+            assert np.allclose(wa, wb, rtol=1e-9, atol=1e-12)
