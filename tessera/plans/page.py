@@ -394,7 +394,7 @@ SELECT urlid, alchemy_category, label FROM kept
 PAGE_CATEGORY_INDICATORS_SQL = f"""
 WITH {KEPT_PAGES_SQL}
 SELECT k.urlid, v.position, 'alchemy_category_' || v.value AS indicator_name,
-       CASE WHEN k.alchemy_category = v.value THEN 1.0 ELSE 0.0 END AS value
+       CAST(CASE WHEN k.alchemy_category = v.value THEN 1.0 ELSE 0.0 END AS DOUBLE) AS value
 FROM kept k, vocab v
 """
 
@@ -441,7 +441,7 @@ FROM kept k, q WHERE k.split = 'test' GROUP BY q.p
 PAGE_MISSING_PROFILE_SQL = "WITH p AS (SELECT DISTINCT * FROM page_features)\n" + \
     "\nUNION ALL\n".join(
         f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
-        + (f"count(CASE WHEN {c} = '?' THEN 1 END)" if c in _TEXT else "0")
+        + (f"count(CASE WHEN {c} = '?' THEN 1 END)" if c in _TEXT else "CAST(0 AS BIGINT)")
         + f" AS n_sentinel, count(*) - count({c}) AS n_null FROM p"
         for c in ["urlid", "url", "boilerplate", "alchemy_category", *NUMERIC, "label"])
 

@@ -686,7 +686,7 @@ counts AS (
          sum(CASE WHEN label = 0 AND NOT margin > 0 THEN 1 ELSE 0 END) AS tn
   FROM scored GROUP BY split
 )
-SELECT c.split, c.n_rows, c.n_pos,
+SELECT c.split, c.n_rows, CAST(c.n_pos AS BIGINT) AS n_pos,
        CASE WHEN c.n_pos > 0 AND c.n_neg > 0
             THEN (c.tp / c.n_pos + c.tn / c.n_neg) / 2 END AS auc_hard,
        CASE WHEN c.n_pos > 0 AND c.n_neg > 0
