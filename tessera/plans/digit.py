@@ -273,12 +273,17 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, impurity string, max_depth int, max
 
 
 def run_trials(run: DigitRun, trials: list[tuple], parallelism: int | None = None) -> list[dict]:
-    """Fit every trial (several at a time), then score all of them on validation
-    rows in a single pass."""
-    fits = tree.fit_many(run.train_rows(), [t[1:] for t in trials], parallelism)
+    """Fit every distinct trial setting (several at a time), then score all of
+    them on validation rows in a single pass."""
+    # The learner is deterministic, so trials with equal settings share one fit.
+    distinct = list(dict.fromkeys(t[1:] for t in trials))
+    fitted = dict(zip(distinct, tree.fit_many(run.train_rows(), distinct, parallelism)))
     with stopwatch() as sw:
-        accs = tree.accuracies([f.model for f in fits], run.split("validation"))
-    share = sw() / max(1, len(fits))
+        scores = dict(zip(distinct, tree.accuracies([fitted[p].model for p in distinct],
+                                                    run.split("validation"))))
+    share = sw() / max(1, len(distinct))
+    fits = [fitted[t[1:]] for t in trials]
+    accs = [scores[t[1:]] for t in trials]
     out = []
     for no, ((sweep, imp, depth, bins), f, acc) in enumerate(zip(trials, fits, accs)):
         out.append({"trial_no": no, "sweep": sweep, "impurity": imp, "max_depth": depth,
