@@ -198,12 +198,21 @@ def page_category_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 @releases_caches
 def page_prep_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Filter sentinels, encode the category, split 80/20 and min-max scale."""
+    """Filter sentinels, encode the category, split 80/20 and min-max scale.
+
+    Writes the prepared rows and a report of the split counts (total = train +
+    test) and the feature width, which follows from the learned vocabulary.
+    """
     run = PageRun.prepare(spark, root)
     counts = run.counts()
+    report = {"counts": counts, "width": len(run.prep.names),
+              "vocabulary": run.prep.vocabulary, "features": run.prep.names}
+    base = output_dir(spark, "page_prep_job", out)
+    prepared = write_output(spark, run.rows, join_path(base, "prepared"))
+    save_report(spark, report, join_path(base, "report"))
     log.info("page rows: %s; feature width %d from a vocabulary of %d",
              counts, len(run.prep.names), len(run.prep.vocabulary))
-    return run.rows
+    return prepared
 
 
 @releases_caches
