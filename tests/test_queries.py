@@ -47,14 +47,18 @@ EXPECTED_SQL = [
 ]
 
 
-@pytest.fixture(scope="module")
-def duck(sf):
+def views(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(sf, t)}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf):
+    return views(sf)
+
+
 def same(a, b, tol=1e-6) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
@@ -69,10 +73,14 @@ def key(row):
     return repr([round(v, 4) if isinstance(v, float) else v for v in row])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", EXPECTED_SQL, ids=[q.__name__ for q, _ in EXPECTED_SQL])
-def test_query_matches_duckdb_sql(spark, sf, duck, query, sql):
-    got = sorted((tuple(r) for r in query(spark, sf).collect()), key=key)
-    want = sorted((tuple(r) for r in duck.sql(sql).fetchall()), key=key)
+def test_query_matches_duckdb_sql(spark, data_dir, folder, query, sql):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    got = sorted((tuple(r) for r in query(spark, root).collect()), key=key)
+    want = sorted((tuple(r) for r in views(root).sql(sql).fetchall()), key=key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert same(list(g), list(w)), (g, w)
