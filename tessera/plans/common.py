@@ -73,6 +73,19 @@ def releases_caches(fn):
     return wrapper
 
 
+# Results up to this many rows may be computed eagerly and returned as local rows.
+MAX_SMALL_ROWS = 100_000
+
+
+def small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a small summary now (while the query's caches are alive) and
+    return its rows as a local DataFrame; larger results are an error."""
+    rows = df.limit(MAX_SMALL_ROWS + 1).collect()
+    if len(rows) > MAX_SMALL_ROWS:
+        raise ValueError(f"summary has more than {MAX_SMALL_ROWS} rows")
+    return spark.createDataFrame(rows, df.schema)
+
+
 def write_output(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a result table as parquet and return it read back (lineage cut).
 

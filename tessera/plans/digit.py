@@ -20,7 +20,8 @@ from tessera.functions.encoding import description_map
 from tessera.functions.splits import three_way_split
 from tessera.operators import tree
 from tessera.plans.common import (class_descriptions, join_path, output_dir, persist,
-                                  releases_caches, save_report, stopwatch, write_output)
+                                  releases_caches, save_report, small_result, stopwatch,
+                                  write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 NUM_CLASSES = 10
@@ -196,7 +197,7 @@ def tree_predict(spark: SparkSession, root: str) -> DataFrame:
 @releases_caches
 def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of the default tree per true class, with predicted-class counts."""
-    preds = tree_predict(spark, root).filter(F.col("split") == "test")
+    preds = persist(tree_predict(spark, root).filter(F.col("split") == "test"))
     by_label = preds.groupBy(F.col("label").cast("int").alias("label")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("correct").cast("int")).cast("bigint").alias("correct"))
@@ -206,9 +207,10 @@ def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     out = classes.join(by_label, "label", "left").join(by_pred, "label", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     correct = F.coalesce(F.col("correct"), F.lit(0)).cast("bigint")
-    return out.select("label", rows.alias("rows"), correct.alias("correct"),
-                      F.when(rows > 0, correct / rows).alias("accuracy"),
-                      F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted"))
+    return small_result(spark, out.select(
+        "label", rows.alias("rows"), correct.alias("correct"),
+        F.when(rows > 0, correct / rows).alias("accuracy"),
+        F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted")))
 
 
 @releases_caches
@@ -220,8 +222,8 @@ def digit_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     cells = spark.range(NUM_CLASSES * NUM_CLASSES).select(
         (F.col("id") / NUM_CLASSES).cast("int").alias("label"),
         (F.col("id") % NUM_CLASSES).cast("int").alias("prediction"))
-    return cells.join(counts, ["label", "prediction"], "left").select(
-        "label", "prediction", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"))
+    return small_result(spark, cells.join(counts, ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows")))
 
 
 @releases_caches

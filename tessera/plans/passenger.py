@@ -22,7 +22,8 @@ from tessera.functions.encoding import (binary_flag, category_code, description_
 from tessera.functions.splits import three_way_split
 from tessera.operators import metrics, svm
 from tessera.plans.common import (class_descriptions, join_path, log, output_dir, persist,
-                                  releases_caches, save_report, stopwatch, write_output)
+                                  releases_caches, save_report, small_result, stopwatch,
+                                  write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 FEATURES = ["is_male", "emb_c", "emb_q", "emb_other", "pclass", "age", "sibsp", "parch", "fare"]
@@ -203,12 +204,17 @@ def current_versions(new: DataFrame) -> DataFrame:
 
 
 def _auc_table(scored: DataFrame, group: str = "split") -> DataFrame:
+    """Rows, positives, hard AUC (one aggregate) and exact margin AUC per group."""
+    y, pred = F.col("label"), F.col("prediction")
     counts = scored.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("n_pos"))
-    hard = metrics.hard_auc(scored, [group])
+        *metrics.hard_auc_columns(y, pred))
+    both = (F.col("_pos") > 0) & (F.col("_neg") > 0)
+    hard = counts.select(group, "n_rows", F.col("_pos").cast("bigint").alias("n_pos"),
+                         F.when(both, (F.col("_tp") / F.col("_pos")
+                                       + F.col("_tn") / F.col("_neg")) / 2).alias("auc_hard"))
     margin = metrics.margin_auc(scored, [group])
-    return counts.join(hard, group).join(margin, group)
+    return hard.join(margin, group)
 
 
 def evaluate(run: PassengerRun, weights, split: str) -> dict:
@@ -368,7 +374,7 @@ def svm_auc(spark: SparkSession, root: str) -> DataFrame:
     """Hard and margin AUC of the default SVM on validation and test rows."""
     run = PassengerRun.prepare(spark, root)
     w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
-    return _auc_table(run.scored(w, ["validation", "test"]))
+    return small_result(spark, _auc_table(run.scored(w, ["validation", "test"])))
 
 
 @releases_caches
@@ -379,7 +385,8 @@ def approx_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     scored = run.scored(w, ["validation", "test"])
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
     approx = metrics.approx_margin_auc(scored, ["split"])
-    return counts.join(approx, "split").select("split", "n_rows", "auc_margin_approx")
+    return small_result(spark, counts.join(approx, "split")
+                        .select("split", "n_rows", "auc_margin_approx"))
 
 
 @releases_caches

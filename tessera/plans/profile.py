@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import present_text
 from tessera.operators.ordered import sums_before
 from tessera.plans import digit, page, passenger
-from tessera.plans.common import persist, releases_caches
+from tessera.plans.common import persist, releases_caches, small_result
 from tessera.sources.tables import read_table
 
 INPUT_TABLES = ["passengers", "passengers_new", "digits", "digits_new", "page_features",
@@ -110,7 +110,7 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
     per_split = persist(per_split)
     total = per_split.groupBy("task").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
         .select("task", F.lit("total").alias("split"), "n_rows")
-    return per_split.unionByName(total)
+    return small_result(spark, per_split.unionByName(total))
 
 
 @releases_caches
