@@ -15,10 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.encoding import (binary_flag, category_code, description_map, fill_zero,
-                                        fixed_indicators, present_text)
+                                        fixed_indicators)
 from tessera.functions.splits import three_way_split
 from tessera.operators import metrics, svm
 from tessera.plans.common import (class_descriptions, join_path, log, output_dir, persist,
