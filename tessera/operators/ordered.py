@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import persist
+
 # Rows one bucket may hold before the table is cut into more buckets.
 ROWS_PER_BUCKET = 2_000_000
 # Offset tables up to this many rows are broadcast to the join.
@@ -80,7 +82,8 @@ def sums_before(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
             .orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         return df.select(*df.columns, *[F.coalesce(F.sum(c).over(w), F.lit(0))
                                         .alias(f"{c}_before") for c in sum_cols])
-    b = _bucketed(df, order_col, n_rows, rows_per_bucket)
+    # Several passes read the bucketed rows: cache them (released with the query).
+    b = persist(_bucketed(df, order_col, n_rows, rows_per_bucket))
     keys = [*group_cols, "_bucket"]
     totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_off = (Window.partitionBy(*group_cols) if group_cols else Window) \
@@ -105,7 +108,7 @@ def kth_smallest(df: DataFrame, col: str, k: int,
     Only the range bucket that holds rank k is ranked row by row; the other
     buckets contribute their counts. Returns None when k is out of range.
     """
-    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    values = persist(df.select(col).filter(F.col(col).isNotNull()).distinct())
     n_rows = values.count()
     if k < 0 or k >= n_rows:
         return None

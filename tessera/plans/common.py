@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import functools
 import json
 import logging
 import os
-import threading
 import time
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import run_dir
+from tessera.session import persist, releases_caches, run_dir
 from tessera.sources.tables import read_table
 
+__all__ = ["MAX_LOOKUP_ROWS", "MAX_SMALL_ROWS", "class_descriptions", "join_path", "log",
+           "output_dir", "persist", "releases_caches", "run_dir", "save_report", "small_result",
+           "stopwatch", "write_output"]
+
 log = logging.getLogger("tessera")
 
 # The class table is a fixed lookup; refuse to inline one larger than this.
@@ -33,46 +34,6 @@ def class_descriptions(spark: SparkSession, root: str, task: str) -> dict[int, s
     return {int(r["class_id"]): r["description"] for r in rows}
 
 
-_local = threading.local()
-
-
-def _scopes() -> list[list[DataFrame]]:
-    if not hasattr(_local, "scopes"):
-        _local.scopes = []
-    return _local.scopes
-
-
-def persist(df: DataFrame) -> DataFrame:
-    """Cache a table that several jobs read; lost blocks are recomputed from lineage.
-
-    Inside a query decorated with ``releases_caches`` the cache is released
-    when the query returns.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    scopes = _scopes()
-    if scopes:
-        scopes[-1].append(df)
-    return df
-
-
-def releases_caches(fn):
-    """Release every table the query cached once it has returned its result.
-
-    The returned DataFrame stays valid: read later, it is recomputed from the
-    source instead of from the released cache.
-    """
-    @functools.wraps(fn)
-    def wrapper(*args, **kwargs):
-        scopes = _scopes()
-        scopes.append([])
-        try:
-            return fn(*args, **kwargs)
-        finally:
-            for df in scopes.pop():
-                df.unpersist(blocking=False)
-    return wrapper
-
-
 # Results up to this many rows may be computed eagerly and returned as local rows.
 MAX_SMALL_ROWS = 100_000
 
