@@ -252,6 +252,7 @@ def digit_gallery_job(spark: SparkSession, root: str, idx: int = 0, num: int = 1
     page = persist(page)
     preds = tree.predictions(f.model, tree_rows(page, with_label=False)) \
         .select("image_id", "prediction")
+    # The page holds at most ``num`` rows, so numbering it in one window is cheap.
     rank = F.row_number().over(Window.orderBy("image_id")) - 1
     return (page.select("image_id", reshape(F.col("pixels")).alias("image"))
             .join(preds, "image_id")
