@@ -134,11 +134,16 @@ class PageRun:
 
     @classmethod
     def prepare(cls, spark: SparkSession, root: str, seed: int = 42) -> PageRun:
-        kept = kept_pages(spark, root, seed)
+        # Filter and collapse repeats once; the vocabulary, the min-max pass and
+        # the prepared rows all read the cached pages.
+        kept = persist(kept_pages(spark, root, seed))
         prep = PagePrep.fit(kept.filter(F.col("split") == "train"))
-        rows = kept.select("urlid", "split", F.col("label").cast("double").alias("label"),
-                           F.array(*prep.scaled_columns()).alias("features"))
-        return cls(spark, root, prep, persist(rows))
+        rows = persist(kept.select("urlid", "split",
+                                   F.col("label").cast("double").alias("label"),
+                                   F.array(*prep.scaled_columns()).alias("features")))
+        rows.count()
+        kept.unpersist(blocking=False)
+        return cls(spark, root, prep, rows)
 
     def counts(self) -> dict[str, int]:
         c = {r["split"]: r["count"] for r in self.rows.groupBy("split").count().collect()}

@@ -139,11 +139,16 @@ class PassengerRun:
 
     @classmethod
     def prepare(cls, spark: SparkSession, root: str, seed: int = 42) -> PassengerRun:
-        examples = labelled_examples(spark, root, seed)
+        # Collapse repeats once: the fit and the standardised table both read
+        # the cached examples, then only the standardised table stays cached.
+        examples = persist(labelled_examples(spark, root, seed))
         state = PassengerState.fit(examples.filter(F.col("split") == "train"))
-        std = examples.select("passenger_id", "split", "label",
-                              *[c.alias(x) for c, x in zip(state.standardized_columns(), X)])
-        return cls(spark, root, examples, state, persist(std))
+        std = persist(examples.select("passenger_id", "split", "label",
+                                      *[c.alias(x) for c, x in
+                                        zip(state.standardized_columns(), X)]))
+        std.count()
+        examples.unpersist(blocking=False)
+        return cls(spark, root, examples, state, std)
 
     def train_rows(self) -> DataFrame:
         """Standardised train rows as y in {-1, 1} and x0..x8, cached for the iterations."""
