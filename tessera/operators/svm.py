@@ -181,6 +181,65 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     return paths
 
 
+def _hit_counts(weights: np.ndarray, x_cols: list[str], y_col: str):
+    """Per-task counts of positives, negatives and, per weight vector, true
+    positives and true negatives of the predictions (margin > 0)."""
+    w = np.array(weights, dtype=float)
+
+    def run(batches):
+        import numpy as np_
+        import pandas as pd_
+        pos = neg = 0
+        tp = np_.zeros(len(w))
+        tn = np_.zeros(len(w))
+        for pdf in batches:
+            x = pdf[x_cols].to_numpy(dtype=float)
+            y = pdf[y_col].to_numpy(dtype=float)
+            hit = (x @ w.T) > 0
+            is_pos = y > 0
+            pos += int(is_pos.sum())
+            neg += int((~is_pos).sum())
+            tp += (hit & is_pos[:, None]).sum(axis=0)
+            tn += (~hit & ~is_pos[:, None]).sum(axis=0)
+        yield pd_.DataFrame({"slot": np_.arange(-2, 2 * len(w), dtype="int32"),
+                             "total": np_.concatenate([[pos, neg], tp, tn]).astype(float)})
+    return run
+
+
+def hard_aucs(rows: DataFrame, weights: list[np.ndarray], x_cols: list[str],
+              y_col: str = "y") -> list[float | None]:
+    """(TPR + TNR) / 2 of the 0/1 predictions of each weight vector, in one pass.
+
+    Uses the same engine rule as training: a JVM aggregate on large tables, an
+    Arrow pass with a constant plan on small ones.
+    """
+    data = rows.select(y_col, *x_cols)
+    k = len(weights)
+    if data.count() >= JVM_ROWS:
+        y = F.col(y_col)
+        aggs = [F.sum(F.when(y > 0, 1).otherwise(0)).alias("pos"),
+                F.sum(F.when(y > 0, 0).otherwise(1)).alias("neg")]
+        for i, w in enumerate(weights):
+            m = margin_expr(w, x_cols)
+            aggs.append(F.sum(F.when((y > 0) & (m > 0), 1).otherwise(0)).alias(f"tp{i}"))
+            aggs.append(F.sum(F.when((y <= 0) & ~(m > 0), 1).otherwise(0)).alias(f"tn{i}"))
+        r = data.agg(*aggs).first()
+        pos, neg = r["pos"] or 0, r["neg"] or 0
+        tp = [r[f"tp{i}"] for i in range(k)]
+        tn = [r[f"tn{i}"] for i in range(k)]
+    else:
+        sums: dict[int, float] = {}
+        for r in data.mapInPandas(_hit_counts(np.stack(weights), x_cols, y_col),
+                                  "slot int, total double").collect():
+            sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
+        pos, neg = sums.get(-2, 0.0), sums.get(-1, 0.0)
+        tp = [sums.get(i, 0.0) for i in range(k)]
+        tn = [sums.get(k + i, 0.0) for i in range(k)]
+    if not pos or not neg:
+        return [None] * k
+    return [(tp[i] / pos + tn[i] / neg) / 2 for i in range(k)]
+
+
 def train(rows: DataFrame, x_cols: list[str], iterations: int = 3, step: float = 50.0,
           reg: float = 1.0, tol: float = 0.001, y_col: str = "y") -> tuple[np.ndarray, int]:
     """Weights of one run and the number of iterations it performed."""

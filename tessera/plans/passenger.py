@@ -348,19 +348,9 @@ def svm_iteration_trace(spark: SparkSession, root: str, step: float = 100.0, reg
     run = PassengerRun.prepare(spark, root)
     rows = run.train_rows()
     path = svm.train_paths(rows, X, [(step, reg)], iterations, early_stop=False)[0]
-    label = (F.col("y") + 1) / 2
-    aggs = [F.sum(F.when(label == 1, 1).otherwise(0)).alias("pos"),
-            F.sum(F.when(label == 0, 1).otherwise(0)).alias("neg")]
-    for t, w in enumerate(path.history, start=1):
-        m = svm.margin_expr(w, X)
-        aggs.append(F.sum(F.when((label == 1) & (m > 0), 1).otherwise(0)).alias(f"tp{t}"))
-        aggs.append(F.sum(F.when((label == 0) & ~(m > 0), 1).otherwise(0)).alias(f"tn{t}"))
-    r = rows.agg(*aggs).first()
-    out = []
-    for t, w in enumerate(path.history, start=1):
-        auc = ((r[f"tp{t}"] / r["pos"] + r[f"tn{t}"] / r["neg"]) / 2
-               if r["pos"] and r["neg"] else None)
-        out.append((t, float(np.linalg.norm(w)), auc, svm.diverges(step, reg)))
+    aucs = svm.hard_aucs(rows, path.history, X)
+    out = [(t, float(np.linalg.norm(w)), auc, svm.diverges(step, reg))
+           for t, (w, auc) in enumerate(zip(path.history, aucs), start=1)]
     return spark.createDataFrame(out, "t int, norm double, train_auc_hard double, "
                                       "diverging boolean")
 

@@ -230,3 +230,18 @@ def test_jvm_and_arrow_passes_agree(spark):
         assert len(pa.history) == len(pb.history)
         for wa, wb in zip(pa.history, pb.history):
             assert np.allclose(wa, wb, rtol=1e-9, atol=1e-12)
+
+
+def test_hard_aucs_match_metric_on_both_engines(spark, monkeypatch):
+    x, label, df = svm_rows(spark, seed=9)
+    cols = [f"x{i}" for i in range(x.shape[1])]
+    ws = [np.array([1.0, -0.5, 0.2, 0.0]), np.array([-1.0, 0.3, 0.0, 2.0])]
+    want = []
+    for w in ws:
+        pred = (x @ w) > 0
+        tpr = (pred & (label == 1)).sum() / (label == 1).sum()
+        tnr = (~pred & (label == 0)).sum() / (label == 0).sum()
+        want.append((tpr + tnr) / 2)
+    assert svm.hard_aucs(df, ws, cols) == pytest.approx(want)
+    monkeypatch.setattr(svm, "JVM_ROWS", 0)
+    assert svm.hard_aucs(df, ws, cols) == pytest.approx(want)
