@@ -76,7 +76,7 @@ def tree_rows(df: DataFrame, with_label: bool = True) -> DataFrame:
             .alias("dense")]
     if with_label:
         cols.append(tree.nominal_label(F.col("label"), NUM_CLASSES))
-    assembled = tree.assemble(df.select(*cols), ["dense"])
+    assembled = tree.assemble(df.select(*cols), ["dense"], sizes={"dense": len(PIXELS)})
     return assembled.select(*keep, *(["label"] if with_label else []), "vec")
 
 

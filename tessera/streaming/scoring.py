@@ -116,18 +116,29 @@ def _digit_batch(model, names: dict[int, str], out: str):
 
 
 def score_digits_stream(spark: SparkSession, root: str, landing: str, out: str,
-                        checkpoint: str, files_per_batch: int = 1) -> None:
+                        checkpoint: str, files_per_batch: int = 1,
+                        dedupe_within: str | None = None) -> None:
     """Classify every new-image file now in ``landing`` and stop; rerun to resume.
 
     A streaming de-duplication on image_id (rows sharing an id are copies)
     lets each image through once, so repeats and late copies are not scored
-    again, across restarts too.
+    again, across restarts too. Its state holds one key per image seen; with
+    ``dedupe_within`` (such as '7 days') the state is bounded by a watermark on
+    submitted_at instead, and a copy arriving later than that may be scored
+    again (with the same result).
     """
     model, names = digit_model(spark, root, checkpoint)
     schema = read_table(spark, root, "digits_new").schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    query = (stream.dropDuplicates(["image_id"]).writeStream
+    if dedupe_within:
+        # Watermarks need a zoned timestamp; the stored arrival time has none.
+        unique = (stream.withColumn("_event_time", F.col("submitted_at").cast("timestamp"))
+                  .withWatermark("_event_time", dedupe_within)
+                  .dropDuplicatesWithinWatermark(["image_id"]))
+    else:
+        unique = stream.dropDuplicates(["image_id"])
+    query = (unique.writeStream
              .foreachBatch(_digit_batch(model, names, out))
              .option("checkpointLocation", os.path.join(checkpoint, "stream"))
              .trigger(availableNow=True).start())

@@ -70,3 +70,14 @@ def test_restart_without_new_files_changes_nothing(spark, sf):
     assert before == after == 1
     assert scoring.current_passenger_scores(spark, out).filter(F.col("passenger_id") == 5) \
         .count() == 1
+
+
+def test_digit_stream_with_bounded_dedupe_state(spark, sf):
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    landing, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "ckpt"))
+    new = spark.read.parquet(os.path.join(sf, "digits_new.parquet"))
+    new.limit(20).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    new.limit(20).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    scoring.score_digits_stream(spark, sf, landing + "/*", out, ckpt, dedupe_within="30 days")
+    scores = scoring.digit_scores(spark, out)
+    assert scores.count() == scores.select("image_id").distinct().count() > 0
