@@ -243,3 +243,20 @@ def test_svm_predict_matches_sql_within_tolerance(spark, sf, duck):
         r = got[pid]
         assert (r["split"], r["label"], r["prediction"]) == (split, label, prediction)
         assert r["margin"] == pytest.approx(margin, rel=1e-9, abs=1e-9)
+
+
+def test_ingest_job_writes_what_the_queries_return(spark, sf, tmp_path):
+    out = str(tmp_path / "ingest")
+    report = uploads.ingest_uploads(spark, sf, out=out)
+    assert report.exceptAll(uploads.upload_file_report(spark, sf)
+                            .select(*report.columns)).count() == 0
+    written = (spark.read.parquet(os.path.join(out, "passengers_train"))
+               .unionByName(spark.read.parquet(os.path.join(out, "passengers_score"))))
+    assert written.exceptAll(uploads.ingest_passenger_files(spark, sf)).count() == 0
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == \
+        uploads.upload_bad_lines(spark, sf).count()
+    digits = (spark.read.parquet(os.path.join(out, "digits_train")).count()
+              + spark.read.parquet(os.path.join(out, "digits_score")).count())
+    assert digits == uploads.ingest_digit_files(spark, sf).count()
+    with pytest.raises(Exception):
+        uploads.ingest_uploads(spark, sf, out=out)
