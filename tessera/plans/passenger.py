@@ -151,9 +151,14 @@ class PassengerRun:
         return cls(spark, root, examples, state, std)
 
     def train_rows(self) -> DataFrame:
-        """Standardised train rows as y in {-1, 1} and x0..x8, cached for the iterations."""
-        return persist(self.standardized.filter(F.col("split") == "train")
-                       .select((2 * F.col("label") - 1).alias("y"), *X))
+        """Standardised train rows as y in {-1, 1} and x0..x8.
+
+        Read through the cached standardised table rather than cached a second
+        time: each pass skips the other splits in memory, and the cache holds
+        the rows once.
+        """
+        return (self.standardized.filter(F.col("split") == "train")
+                .select((2 * F.col("label") - 1).alias("y"), *X))
 
     def scored(self, weights, splits: list[str] | None = None) -> DataFrame:
         margin, prediction = svm.predict_expr(weights, X)
