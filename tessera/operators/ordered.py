@@ -101,15 +101,19 @@ def sums_before(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
           for c in sum_cols])
 
 
-def kth_smallest(df: DataFrame, col: str, k: int,
+def kth_smallest(df: DataFrame, col: str, k,
                  rows_per_bucket: int = ROWS_PER_BUCKET):
     """The value of rank ``k`` (0-based) among the distinct values of ``col``.
 
-    Only the range bucket that holds rank k is ranked row by row; the other
-    buckets contribute their counts. Returns None when k is out of range.
+    ``k`` may also be a function of the number of distinct values (such as
+    ``lambda n: floor(0.9 * n)``), which saves counting them twice. Only the
+    range bucket that holds rank k is ranked row by row; the other buckets
+    contribute their counts. Returns None when k is out of range.
     """
     values = persist(df.select(col).filter(F.col(col).isNotNull()).distinct())
     n_rows = values.count()
+    if callable(k):
+        k = k(n_rows)
     if k < 0 or k >= n_rows:
         return None
     b = _bucketed(values, col, n_rows, rows_per_bucket)

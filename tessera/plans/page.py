@@ -157,8 +157,7 @@ class PageRun:
 def holdout_cut(train: DataFrame, key: str, fraction: float = 0.1):
     """The smallest key of the holdout: the key of 0-based rank floor((1 - fraction) * n)
     in key order, or None when the holdout is empty."""
-    n = train.select(key).distinct().count()
-    return kth_smallest(train, key, math.floor((1 - fraction) * n))
+    return kth_smallest(train, key, lambda n: math.floor((1 - fraction) * n))
 
 
 def holdout_role(key: str, cut):
