@@ -21,7 +21,7 @@ from tessera.functions.splits import two_way_split
 from tessera.operators import metrics, mlp
 from tessera.operators.ordered import kth_smallest
 from tessera.plans.common import (join_path, log, output_dir, persist, releases_caches,
-                                  save_report, write_output)
+                                  save_report, small_result, write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 SENTINEL = "?"
@@ -347,6 +347,25 @@ def host_profile(spark: SparkSession, root: str) -> DataFrame:
                  F.avg((F.col(CATEGORY) == SENTINEL).cast("double")).alias("sentinel_share")))
 
 
+@releases_caches
+def page_host_skew_split(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and positive share per split for the host with the most pages versus
+    all other hosts, to check that the key-hash split spreads a hot host evenly.
+
+    Uses the prepared (sentinel-free) pages and their 80/20 split; the top
+    host is found with a grouped count and a top-1, ties to the smaller name;
+    pages without a host (null or empty) count as other hosts.
+    """
+    kept = kept_pages(spark, root).withColumn("host", url_host("url"))
+    top = (kept.where(F.col("host") != "").groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "host").limit(1).collect())
+    top_host = top[0]["host"] if top else None
+    group = F.when(F.col("host") == F.lit(top_host), F.lit("dominant")).otherwise(F.lit("other"))
+    return small_result(spark, kept.groupBy("split", group.alias("host_group")).agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.avg(F.col("label").cast("double")).alias("positive_share")))
+
+
 @releases_caches
 def category_label_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pages, positive share and mean category score per category ('?' included)."""
@@ -470,3 +489,13 @@ SELECT alchemy_category, count(*) AS n_pages, avg(CAST(label AS DOUBLE)) AS posi
                 THEN TRY_CAST(alchemy_category_score AS DOUBLE) END) AS mean_score
 FROM (SELECT DISTINCT * FROM page_features) GROUP BY alchemy_category
 """
+
+PAGE_HOST_SKEW_SPLIT_SQL = f"""
+WITH {KEPT_PAGES_SQL},
+h AS (SELECT *, {_HOST} AS host FROM kept),
+top AS (SELECT host FROM h WHERE host <> '' GROUP BY host ORDER BY count(*) DESC, host LIMIT 1)
+SELECT split, CASE WHEN host = (SELECT host FROM top) THEN 'dominant' ELSE 'other' END
+         AS host_group,
+       count(*) AS n_pages, avg(CAST(label AS DOUBLE)) AS positive_share
+FROM h GROUP BY 1, 2
+"""

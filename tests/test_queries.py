@@ -38,6 +38,7 @@ EXPECTED_SQL = [
     (page.page_baseline_metrics, page.PAGE_BASELINE_METRICS_SQL),
     (page.page_missing_profile, page.PAGE_MISSING_PROFILE_SQL),
     (page.host_profile, page.HOST_PROFILE_SQL),
+    (page.page_host_skew_split, page.PAGE_HOST_SKEW_SPLIT_SQL),
     (page.category_label_rates, page.CATEGORY_LABEL_RATES_SQL),
     (profile.table_shapes, profile.TABLE_SHAPES_SQL),
     (profile.duplicate_report, profile.DUPLICATE_REPORT_SQL),
