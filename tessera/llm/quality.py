@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import materialize, whole_text, without_white_space, words
+from tessera.llm.scratch import materialize, whole_text, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -24,12 +24,12 @@ CONCENTRATION_STEPS = 4
 # Groups under this size use the estimate of their language, or of all small groups.
 MIN_GROUP = 500
 # Median of the chi-squared distribution with as many degrees as there are features.
-CHI2_MEDIAN = 4.351
+CHI2_MEDIAN = 3.357
 # Squared distance beyond which a document is rejected.
 MAX_DISTANCE = 30.0
 # Smallest standard deviation of each feature: differences below it mean nothing.
 FEATURES = {"word_length": 0.10, "symbols": 0.10, "repeated_lines": 0.05,
-            "repeated_words": 0.05, "capitals": 0.05}
+            "repeated_words": 0.05}
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -38,16 +38,15 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = whole_text(text_col)
     parts = docs.select(F.col(id_col), *keep, text.alias("_text")).select(
         id_col, *keep, "_text", words(F.col("_text")).alias("_words"),
-        F.filter(F.split("_text", "\n"), lambda x: without_white_space(x) != "").alias("_lines"))
+        F.filter(F.split("_text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("_lines"))
     n = F.size("_words")
     # One hash per three-word window, in text order.
     hashes = F.transform(F.slice("_words", 1, F.greatest(n - 2, F.lit(0))),
                          lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
     counted = parts.select(
         id_col, *keep, n.cast("long").alias("n_words"),
-        F.length(without_white_space(F.col("_text"))).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("_text", F.lit("\\p{Lu}")).cast("long").alias("n_capitals"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         hashes.alias("_hashes"))
@@ -84,8 +83,7 @@ def features(stats: DataFrame) -> DataFrame:
         "word_length": F.log((F.col("word_chars") + 100.0) / (F.col("n_words") + 20.0)),
         "symbols": F.sqrt(share("n_symbols", "n_words", 50.0)),
         "repeated_lines": share("n_dup_lines", "n_lines", 5.0),
-        "repeated_words": share("n_repeat_words", "n_words", 50.0),
-        "capitals": share("n_capitals", "word_chars", 100.0)})
+        "repeated_words": share("n_repeat_words", "n_words", 50.0)})
 
 
 def _distance(rows: DataFrame) -> DataFrame:

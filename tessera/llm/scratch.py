@@ -35,8 +35,9 @@ def without_white_space(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Array of the words of a text, split at white space."""
-    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), WHITE_SPACE[1:], text)
-    return F.array_remove(F.split(spaced, " "), "")
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
 
 
 def running_sums(df: DataFrame, groups: list[str], order: list[str], sums: dict[str, Column],
