@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, mixing, quality
+from tessera.llm import chat, exact_dedup, mixing, packing, quality
 from tessera.sources.tables import read_table
 
 
@@ -42,3 +42,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                        F.length("learned").cast("long").alias("loss_chars"),
                        F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Which token sequences do the documents give, cut so that none needs padding?"""
+    return packing.pack(read_table(spark, root, "documents")).select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket")
