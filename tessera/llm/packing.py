@@ -36,6 +36,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -44,18 +47,34 @@ class WordEncoder:
         self.count = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """Encode words in long strings with a special token between them."""
-        if any(_SEPARATOR in w for w in words):
-            return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        joined = [_SEPARATOR.join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
-        parts = []
-        for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids = np.array(e.ids, np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
-            starts = np.append(0, ends[:-1] + 1)
-            parts += [ids[a:b] for a, b in zip(starts, ends)]
-        return parts
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        """Encode distinct words in long strings and cut the ids where words end.
+
+        Words of letters only are joined by spaces, as their last token says
+        that it ends a word; others have a special token between them.
+        """
+        coded: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
+        plain = [i for i, w in enumerate(words) if w.isalpha()]
+        others = [i for i, w in enumerate(words) if not w.isalpha() and _SEPARATOR not in w]
+        for chosen, glue in ((plain, " "), (others, _SEPARATOR)):
+            runs = [chosen[i:i + 1000] for i in range(0, len(chosen), 1000)]
+            texts = [glue.join([words[i] for i in run]) for run in runs]
+            for run, e in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(e.ids, np.int64)
+                if glue == " ":
+                    ends = np.flatnonzero(self.ends_word[ids]) + 1
+                    starts = np.append(0, ends[:-1])
+                else:
+                    ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
+                    starts = np.append(0, ends[:-1] + 1)
+                if len(ends) != len(run):
+                    raise ValueError("the tokenizer does not mark the ends of words")
+                for i, a, b in zip(run, starts.tolist(), ends.tolist()):
+                    coded[i] = ids[a:b]
+        for i, w in enumerate(words):
+            if _SEPARATOR in w:
+                coded[i] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.int64)
+        return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a piece of texts in order, and the number per text."""

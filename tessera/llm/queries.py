@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, mixing, packing, quality
+from tessera.llm import chat, exact_dedup, mixing, near_duplicates, packing, quality
 from tessera.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(read_table(spark, root, "documents")).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents share most of their five-word shingles?"""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
