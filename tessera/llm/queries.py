@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, mixing, near_duplicates, packing, quality
+from tessera.llm import chat, exact_dedup, html_text, mixing, near_duplicates, packing, quality
 from tessera.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents share most of their five-word shingles?"""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What do the web pages say without what surrounds their main text?"""
+    pages = html_text.extract(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
