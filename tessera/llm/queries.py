@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, html_text, mixing, near_duplicates, packing, quality
+from tessera.llm import (
+    chat, exact_dedup, html_text, mixing, near_duplicates, packing, quality, sharding)
 from tessera.sources.tables import read_table
 
 
@@ -60,3 +61,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """What do the web pages say without what surrounds their main text?"""
     pages = html_text.extract(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Which of 16 shards of equal bytes does each document go to?"""
+    placed = sharding.assign_shards(read_table(spark, root, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
