@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat, exact_dedup, html_text, mixing, near_duplicates, packing, quality, sharding)
+    chat, exact_dedup, html_text, mixing, near_duplicates, packing, ppm, quality, sharding)
 from tessera.sources.tables import read_table
 
 
@@ -68,3 +68,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, root, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely is each document under a byte model learned from six in seven of them?"""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    scored = ppm.score_texts(read_table(spark, root, "documents"), learn=f"not {held_out}")
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
