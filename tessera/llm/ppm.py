@@ -5,6 +5,7 @@ from the longest context that the trie knows; if it never followed there, the
 model escapes to the next shorter context, whose bytes already ruled out are
 excluded. A text is the sequence of its lower-cased words: contexts reach back
 to the space before a word, so a word's code length is computed once per batch.
+Words that a text has already used become likelier in the rest of it.
 
 The trie keeps what follows a context with at least one part in
 ``TRIE_SHARE`` of all training bytes. That rule holds at every corpus size and
@@ -17,19 +18,23 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import TaskContext
 
 from tessera.llm.scratch import materialize
 from tessera.llm.tokens import Words, find_words, no_nulls, pieces, ranges
 
-MAX_ORDER = 5
-TRIE_SHARE = 1 << 17
+MAX_ORDER = 7
+TRIE_SHARE = 1 << 20
 # Words above one part in this of all tokens travel with the model; rarer ones are joined.
 WORD_SHARE = 1 << 19
 # Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 1_000_000
+# How far a document's own earlier words count: the weight that the trie keeps at first,
+# and the part of each distinct word's count that goes back to the trie.
+ADAPTATION = 50.0
+DISCOUNT = 0.9
 _SPACE = 32
 
 
@@ -111,7 +116,8 @@ class Trie:
         for k in range(MAX_ORDER + 1):
             mine = columns["depth"] == k
             context, symbol, count, total = (columns[c][mine] for c in ("context", "symbol", "count", "total"))
-            key = context << 8 | symbol
+            context, symbol = context.astype(np.uint64), symbol.astype(np.uint64)
+            key = context << np.uint64(8) | symbol
             order = np.argsort(key)
             key, count = key[order], count[order]
             nodes, begin, distinct = np.unique(context[order], return_index=True, return_counts=True)
@@ -124,8 +130,9 @@ class Trie:
             # context after an escape from here, without the symbols that are known here.
             self.first.append((kept + escape, escape))
             if k:
-                suffix = np.searchsorted(self.nodes[k - 1], nodes & ((1 << 8 * (k - 1)) - 1))
-                shorter = (self.nodes[k - 1][suffix] << 8)[np.repeat(np.arange(len(nodes)), distinct)] | key & 255
+                suffix = np.searchsorted(self.nodes[k - 1], nodes & np.uint64((1 << 8 * (k - 1)) - 1))
+                shorter = ((self.nodes[k - 1][suffix] << np.uint64(8))[np.repeat(np.arange(len(nodes)), distinct)]
+                           | key & np.uint64(255))
                 known = self.counts[k - 1][np.searchsorted(self.keys[k - 1], shorter)]
                 whole, away = self.first[k - 1]
                 self.later.append((whole[suffix] - (np.add.reduceat(known, begin) if len(nodes) else 0) - distinct,
@@ -144,7 +151,7 @@ class Trie:
             i = open_[known[open_] >= k]
             if not len(self.nodes[k]) or not len(i):
                 continue
-            context = contexts[k][i].astype(np.int64)
+            context = contexts[k][i]
             node = np.minimum(np.searchsorted(self.nodes[k], context), len(self.nodes[k]) - 1)
             there = self.nodes[k][node] == context
             i, context, node = i[there], context[there], node[there]
@@ -152,7 +159,7 @@ class Trie:
             escaped = before[i] >= 0
             if escaped.any():
                 whole[escaped], away[escaped] = (x[before[i[escaped]]] for x in self.later[k + 1])
-            key = context << 8 | symbol[i].astype(np.int64)
+            key = context << np.uint64(8) | symbol[i]
             place = np.minimum(np.searchsorted(self.keys[k], key), len(self.keys[k]) - 1)
             found = self.keys[k][place] == key
             weight = np.where(found, self.counts[k][place], away)
@@ -166,6 +173,32 @@ class Trie:
         return np.bincount(owner, scores, len(word))
 
 
+def _adapted(words: Words, kind: np.ndarray, score: np.ndarray, n_texts: int, end: float) -> np.ndarray:
+    """log10 probability of each text when words seen earlier in it become likelier.
+
+    After i words, d of them distinct and n of them this one, its probability is
+    (n - D + (A + D d) p) / (i + A), without n - D if it is new; p comes from
+    the trie, A is ``ADAPTATION`` and D ``DISCOUNT``.
+    ``kind`` numbers the distinct words that ``score`` belongs to.
+    """
+    length = np.bincount(words.row, minlength=n_texts)
+    before = np.arange(len(kind)) - (np.cumsum(length) - length)[words.row]
+    order = np.lexsort((kind, words.row))
+    same = np.zeros(len(kind), bool)
+    same[1:] = (kind[order][1:] == kind[order][:-1]) & (words.row[order][1:] == words.row[order][:-1])
+    at = np.arange(len(kind))
+    seen = np.empty(len(kind), np.int64)
+    seen[order] = at - np.maximum.accumulate(np.where(same, 0, at))
+    new = np.append(0, np.cumsum(seen == 0))
+    first = np.cumsum(length) - length
+    distinct = new[:-1] - new[first[words.row]]
+    fresh = score[kind] + np.log10(ADAPTATION + DISCOUNT * distinct)
+    weight = np.where(seen > 0, np.log10(np.maximum(seen, 1) - DISCOUNT + 10.0 ** fresh), fresh)
+    last = ADAPTATION + DISCOUNT * (new[first + length] - new[first])
+    return (np.bincount(words.row, weight - np.log10(before + ADAPTATION), n_texts)
+            + end + np.log10(last) - np.log10(length + ADAPTATION))
+
+
 def _score(shared):
     def run(batches):
         trie, common, common_counts = shared.value
@@ -187,7 +220,7 @@ def _score(shared):
                     pa.array(np.bincount(words.row, minlength=n) + 1),
                     pa.array(np.bincount(words.row, count[back] > 0, n).astype(np.int64)),
                     pa.array(np.bincount(words.row, np.log10(count + 1.0)[back], n)),
-                    pa.array(np.bincount(words.row, score[back], n) + end),
+                    pa.array(_adapted(words, back, score, n, end)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_text)).astype(np.int32)),
                                              pa.array(hashes[back[rare]].view(np.int64)))],
                     ["number", "id", "n_tokens", "n_common", "common_sum", "score", "rare"])

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat, exact_dedup, html_text, mixing, near_duplicates, packing, ppm, quality, sharding)
+    chat, exact_dedup, html_text, mixing, near_duplicates, packing, ppm, quality, sharding,
+    toxicity)
 from tessera.sources.tables import read_table
 
 
@@ -76,3 +77,12 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scored = ppm.score_texts(read_table(spark, root, "documents"), learn=f"not {held_out}")
     return scored.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are toxic, judged by labelled examples from four in five of them?"""
+    held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+    scored = toxicity.toxicity_scores(read_table(spark, root, "documents"),
+                                      read_table(spark, root, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "neighbours", "similarities")
