@@ -19,28 +19,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.scratch import materialize
-from tessera.llm.tokens import find_words, mix, no_nulls, pieces
+from tessera.llm.tokens import find_words, mix, no_nulls, pieces, ranges
 
 # Labelled texts that are learned from, at most, per label.
 MAX_EXAMPLES = 4_000
 # Terms of the vectors, and how many examples must hold one.
 MAX_TERMS = 4_096
-MIN_EXAMPLES = 5
+MIN_EXAMPLES = 3
+# A term tells the labels apart if its shares differ by this factor and so many standard errors.
+MIN_RATIO, MIN_GAP = 4.0, 3.5
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 PREFIXES = (4, 5, 6)
 
 
-def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, term, count) of a piece of texts; terms are hashed words and word beginnings."""
+# A table over the leading bits of term hashes rules out most unknown terms at once.
+_FILTER_BITS = 20
+
+
+def _leading(terms: np.ndarray) -> np.ndarray:
+    return terms >> np.uint64(64 - _FILTER_BITS)
+
+
+def text_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, term, count) of a piece of texts; terms are hashed words and word beginnings.
+
+    With ``known``, a sorted array of terms, others are left out.
+    """
     words = find_words(texts, marks_apart=True)
     length = words.end - words.start
-    rows, terms = [words.row], [words.hash]
-    for n in PREFIXES:
-        longer = length > n
-        rows.append(words.row[longer])
-        terms.append(mix(words.prefix_hash(n)[longer] + np.uint64(n)))
+    maybe = None
+    if known is not None:
+        maybe = np.zeros(1 << _FILTER_BITS, bool)
+        maybe[_leading(known)] = True
+    rows, terms = [], []
+    for n in (0, *PREFIXES):
+        term = mix(words.prefix_hash(n) + np.uint64(n)) if n else words.hash
+        use = length > n
+        if maybe is not None:
+            use &= maybe[_leading(term)]
+        rows.append(words.row[use])
+        terms.append(term[use])
     row, term = np.concatenate(rows), np.concatenate(terms)
+    if known is not None:
+        use = np.isin(term, known)
+        row, term = row[use], term[use]
     order = np.lexsort((term, row))
     row, term = row[order], term[order]
     new = np.ones(len(row), bool)
@@ -67,13 +90,9 @@ def _term_counts(batches):
 
 def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray):
     """Unit TF-IDF vectors of a piece of texts as (row, term number, weight)."""
-    row, term, count = text_terms(texts)
-    if not len(terms):
-        return row[:0], row[:0], np.empty(0)
-    number = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-    known = terms[number] == term
-    row, number = row[known], number[known]
-    weight = (1 + np.log(count[known])) * idf[number]
+    row, term, count = text_terms(texts, terms)
+    number = np.searchsorted(terms, term)
+    weight = (1 + np.log(count)) * idf[number]
     norm = np.sqrt(np.bincount(row, weight ** 2, len(texts)))
     return row, number, weight / norm[row]
 
@@ -110,10 +129,9 @@ class BlockIndex:
             if bounds[b] <= 0 or len(best) == k and bounds[b] < cosine[-1] - 1e-12:
                 break
             starts, rows, weights = self.postings[b]
-            dots = np.zeros(BLOCK)
-            for t, w in zip(number.tolist(), weight.tolist()):
-                a, z = starts[t], starts[t + 1]
-                dots[rows[a:z]] += w * weights[a:z]
+            first, length = starts[number], starts[number + 1] - starts[number]
+            at = ranges(first, length)
+            dots = np.bincount(rows[at], np.repeat(weight, length) * weights[at], BLOCK)
             hit = np.flatnonzero(dots > 0)
             best = np.append(best, b * BLOCK + hit)
             cosine = np.append(cosine, dots[hit])
@@ -170,10 +188,13 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     n = [max(sizes.get(v, 0), 1) for v in (0, 1)]
     # How far a term's share differs between the labels, in standard errors.
     share = (F.col("clean") + F.col("toxic")) / float(sum(n))
-    gap = F.abs(F.col("toxic") / n[1] - F.col("clean") / n[0]) / F.sqrt(share * (1.0001 - share) * (1 / n[0] + 1 / n[1]))
+    toxic, clean = F.col("toxic") / n[1], F.col("clean") / n[0]
+    telling = F.greatest(toxic, clean) >= MIN_RATIO * F.least(toxic, clean)
+    gap = F.abs(toxic - clean) / F.sqrt(share * (1.0001 - share) * (1 / n[0] + 1 / n[1]))
     chosen = (examples.select("text", "label").mapInArrow(_term_counts, "term long, clean long, toxic long")
               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .filter(F.col("clean") + F.col("toxic") >= MIN_EXAMPLES).withColumn("gap", gap).filter("gap > 4")
+              .filter(F.col("clean") + F.col("toxic") >= MIN_EXAMPLES).withColumn("gap", gap)
+              .filter(telling & (F.col("gap") >= MIN_GAP))
               .orderBy(F.desc("gap"), "term").limit(MAX_TERMS).toArrow())
     terms = np.asarray(chosen["term"]).view(np.uint64)
     order = np.argsort(terms)
