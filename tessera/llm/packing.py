@@ -9,9 +9,11 @@ one bucket need no padding, and no sequence crosses documents.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.specials = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -55,7 +58,7 @@ class WordEncoder:
         """
         coded: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
         plain = [i for i, w in enumerate(words) if w.isalpha()]
-        others = [i for i, w in enumerate(words) if not w.isalpha() and _SEPARATOR not in w]
+        others = [i for i, w in enumerate(words) if not w.isalpha()]
         for chosen, glue in ((plain, " "), (others, _SEPARATOR)):
             runs = [chosen[i:i + 1000] for i in range(0, len(chosen), 1000)]
             texts = [glue.join([words[i] for i in run]) for run in runs]
@@ -71,13 +74,29 @@ class WordEncoder:
                     raise ValueError("the tokenizer does not mark the ends of words")
                 for i, a, b in zip(run, starts.tolist(), ends.tolist()):
                     coded[i] = ids[a:b]
-        for i, w in enumerate(words):
-            if _SEPARATOR in w:
-                coded[i] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.int64)
         return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of a piece of texts in order, and the number per text."""
+        """All token ids of a piece of texts in order, and the number per text.
+
+        Texts that spell out a special token, in any case, are encoded as a whole.
+        """
+        special = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, self.specials, ignore_case=True)))
+        if not len(special):
+            return self._encode_words(texts)
+        parts, counts, first = [], [], 0
+        for i in [*special.tolist(), len(texts)]:
+            ids, count = self._encode_words(texts.slice(first, i - first))
+            parts.append(ids)
+            counts.append(count)
+            if i < len(texts):
+                whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+                parts.append(np.array(whole, np.uint32))
+                counts.append(np.array([len(whole)]))
+            first = i + 1
+        return np.concatenate(parts), np.concatenate(counts)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(texts, marks_apart=True)
         distinct, first, back = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:

@@ -102,14 +102,15 @@ def find_words(texts: pa.Array, lower: bool = True, marks_apart: bool = False) -
     if lower:
         data = _LOWER[data]
     space = _SPACE[data]
-    after = np.empty(size, bool)  # a word cannot go on from the byte before
+    after = np.ones(size, bool)
     after[1:] = space[:-1]
+    ends = space & ~after
     firsts = offsets[:-1] - base
-    after[firsts[firsts < size]] = True
+    after[firsts[firsts < size]] = True  # no word goes on from the text before
     begins = ~space & after
     if marks_apart:
         begins[1:] |= _MARK[data[1:]] & _ALNUM[data[:-1]]
-    edges = np.flatnonzero(begins | (space & ~after))
+    edges = np.flatnonzero(begins | ends)
     starts = begins[edges]
     start = edges[starts]
     end = np.append(edges[1:], size)[starts]
