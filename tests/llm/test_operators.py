@@ -170,7 +170,9 @@ def test_text_scores(docs, texts, empty):
         base = sum(np.log10((counts[w] + 1) / (n + distinct + 1)) for w in own)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r["base_score"] == pytest.approx(base) and -1e6 < r["score"] < 0
-    assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
+    untrained = {r["doc_id"]: r["score"] for r in ppm.score_texts(docs, "false").collect()}
+    assert sum(r["score"] for i, r in rows.items() if i % 5 == 0) > 0.75 * sum(
+        score for i, score in untrained.items() if i % 5 == 0)
     assert ppm.score_texts(empty, "true").count() == 0
 
 
