@@ -46,9 +46,8 @@ class MlpConfig:
     epsilon: float = 1e-7
     init_range: float = 0.05
     seed: int = 42
-    rows_per_shard: int = 100_000
-    max_shards: int = 512
-    shards: int | None = None
+    # Parts that train side by side and are averaged after each epoch.
+    shards: int = 4
 
 
 def layer_sizes(n_in: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:
@@ -189,26 +188,17 @@ PASS_SCHEMA = ("n_fit long, steps long, params array<double>, m array<double>, "
                "val_loss double, val_hit double, val_n long")
 
 
-def shard(rows: DataFrame, key: str, cfg: MlpConfig) -> tuple[DataFrame, int]:
-    """Hash-partition the rows into shards.
+def shard(rows: DataFrame, key: str, cfg: MlpConfig) -> DataFrame:
+    """Hash-partition the rows into ``cfg.shards`` parts, at every table size.
 
-    The count grows with the data up to ``max_shards``; beyond that shards
-    grow instead (a task streams its shard batch by batch, so a large shard
-    costs time, not memory), which keeps model averaging meaningful and the
-    per-epoch reduction small.
+    A task streams its part batch by batch, so a large part costs time, not
+    memory; give a large table more shards.
     """
-    n = rows.count()
-    shards = cfg.shards or min(cfg.max_shards, max(1, math.ceil(n / cfg.rows_per_shard)))
-    return rows.repartition(shards, key), shards
-
-
-# Shard results up to this many numbers are averaged on the driver; more are
-# averaged by a grouped sum in Spark first.
-DIRECT_VALUES = 2_000_000
+    return rows.repartition(cfg.shards, key)
 
 
 def _pass(sharded: DataFrame, key: str, state: AdamState, sizes, cfg: MlpConfig, epoch: int,
-          train: bool, shards: int):
+          train: bool):
     """One pass: per-shard training and metrics, then the size-weighted average.
 
     Returns (metric rows, averaged params, m, v, mean steps) where the averages
@@ -217,36 +207,15 @@ def _pass(sharded: DataFrame, key: str, state: AdamState, sizes, cfg: MlpConfig,
     order = F.xxhash64(F.lit(cfg.seed), F.lit(epoch), F.col(key))
     data = sharded.sortWithinPartitions(order).select("features", "label", "role")
     out = data.mapInPandas(_epoch_task(state, sizes, cfg, train), PASS_SCHEMA)
-    if shards * 3 * state.params.size <= DIRECT_VALUES:
-        rows = out.collect()
-        active = [r for r in rows if r["n_fit"] > 0]
-        total = sum(r["n_fit"] for r in active)
-        if not train or not total:
-            return rows, None
-        wts = [r["n_fit"] / total for r in active]
-        avg = [sum(w * np.array(r[c]) for w, r in zip(wts, active)) for c in ("params", "m", "v")]
-        steps = sum(w * r["steps"] for w, r in zip(wts, active))
-        return rows, (*avg, steps)
-    out = out.persist()
-    metric_cols = ["n_fit", "steps", "fit_loss", "fit_hit", "fit_n", "val_loss", "val_hit",
-                   "val_n"]
-    rows = out.select(*metric_cols).collect()
-    total = sum(r["n_fit"] for r in rows)
+    # One row per shard, each as large as the network: a fixed, small amount.
+    rows = out.collect()
+    active = [r for r in rows if r["n_fit"] > 0]
+    total = sum(r["n_fit"] for r in active)
     if not train or not total:
-        out.unpersist()
         return rows, None
-    w = F.col("n_fit") / F.lit(float(total))
-    longs = out.filter(F.col("n_fit") > 0).select(
-        w.alias("w"), F.posexplode(F.arrays_zip("params", "m", "v")).alias("i", "e"))
-    agg = longs.groupBy("i").agg(*[F.sum(F.col("w") * F.col(f"e.{c}")).alias(c)
-                                  for c in ("params", "m", "v")]).collect()
-    out.unpersist()
-    size = state.params.size
-    avg = [np.zeros(size) for _ in range(3)]
-    for r in agg:
-        for j, c in enumerate(("params", "m", "v")):
-            avg[j][r["i"]] = r[c]
-    steps = sum(r["n_fit"] / total * r["steps"] for r in rows if r["n_fit"] > 0)
+    weights = [r["n_fit"] / total for r in active]
+    avg = [sum(w * np.array(r[c]) for w, r in zip(weights, active)) for c in ("params", "m", "v")]
+    steps = sum(w * r["steps"] for w, r in zip(weights, active))
     return rows, (*avg, steps)
 
 
@@ -265,12 +234,11 @@ def train(rows: DataFrame, n_in: int, cfg: MlpConfig, key: str = "urlid") -> Ada
     sizes = layer_sizes(n_in, cfg.hidden)
     params = init_params(n_in, cfg)
     state = AdamState(params, np.zeros_like(params), np.zeros_like(params))
-    sharded, shards = shard(rows, key, cfg)
-    sharded = sharded.persist()
+    sharded = shard(rows, key, cfg).persist()
     try:
         for epoch in range(1, cfg.epochs + 2):
             train_now = epoch <= cfg.epochs
-            out, averaged = _pass(sharded, key, state, sizes, cfg, epoch, train_now, shards)
+            out, averaged = _pass(sharded, key, state, sizes, cfg, epoch, train_now)
             if epoch > 1:
                 state.history.append({"epoch": epoch - 1, **_metrics(out)})
             if not train_now:

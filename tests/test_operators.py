@@ -193,15 +193,11 @@ def test_mlp_loss_falls(spark, shards):
     assert all(0 <= h["val_accuracy"] <= 1 and h["val_loss"] > 0 for h in state.history)
 
 
-def test_spark_side_averaging_equals_driver_averaging(spark, monkeypatch):
+def test_default_network_trains_in_several_tasks(spark):
     _, _, df = mlp_rows(spark, n=800)
-    cfg = mlp.MlpConfig(hidden=(6, 5), epochs=2, shards=4)
-    on_driver = mlp.train(df, 3, cfg)
-    monkeypatch.setattr(mlp, "DIRECT_VALUES", 0)
-    in_spark = mlp.train(df, 3, cfg)
-    assert np.allclose(on_driver.params, in_spark.params, rtol=1e-9, atol=1e-12)
-    for a, b in zip(on_driver.history, in_spark.history, strict=True):
-        assert a["loss"] == pytest.approx(b["loss"]) and a["val_loss"] == pytest.approx(b["val_loss"])
+    sharded = mlp.shard(df, "urlid", mlp.MlpConfig())
+    sizes = [r["count"] for r in sharded.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and sum(sizes) == 800
 
 
 def test_sums_before_text_order_across_buckets(spark):
