@@ -7,6 +7,7 @@ checkpoint, so a restart scores with exactly the same model.
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -17,7 +18,7 @@ from tessera.operators import svm, tree
 from tessera.plans import digit, passenger
 from tessera.plans.common import class_descriptions
 from tessera.sources.tables import read_table
-from tessera.streaming.sinks import (exists, load_state, read_batches, run_available,
+from tessera.streaming.sinks import (load_state, read_batches, run_available,
                                      save_state, write_batch)
 
 PASSENGER_NEW_SCHEMA = ("passenger_id bigint, submitted_at timestamp_ntz, pclass int, "
@@ -90,17 +91,22 @@ def current_passenger_scores(spark: SparkSession, out: str) -> DataFrame:
 
 
 def digit_model(spark: SparkSession, root: str, checkpoint: str):
-    """The default tree, fitted once and saved; the class names ride along."""
-    path = os.path.join(checkpoint, "tree")
-    names_path = os.path.join(checkpoint, "classes")
-    if not exists(spark, os.path.join(path, "metadata")):
+    """The default tree, fitted once and saved; the class names ride along.
+
+    The saved state names the model's folder and is written last, so a model
+    whose saving was interrupted is never loaded but fitted again.
+    """
+    state_path = os.path.join(checkpoint, "classes")
+    state = load_state(spark, state_path)
+    if state is None:
+        folder = f"tree-{uuid.uuid4().hex}"
         run = digit.DigitRun.prepare(spark, root)
-        run.fit(*tree.DEFAULT_TREE).model.write().save(path)
-    names = load_state(spark, names_path)
-    if names is None:
+        run.fit(*tree.DEFAULT_TREE).model.write().save(os.path.join(checkpoint, folder))
         names = {str(k): v for k, v in class_descriptions(spark, root, "digit").items()}
-        save_state(spark, names_path, names)
-    return DecisionTreeClassificationModel.load(path), {int(k): v for k, v in names.items()}
+        state = {"model": folder, "names": names}
+        save_state(spark, state_path, state)
+    model = DecisionTreeClassificationModel.load(os.path.join(checkpoint, state["model"]))
+    return model, {int(k): v for k, v in state["names"].items()}
 
 
 def _digit_batch(model, names: dict[int, str], out: str):

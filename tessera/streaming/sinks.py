@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,35 +16,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and hold the marker of a finished write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def write_batch(df: DataFrame, base: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as ``<base>/<table>/batch_id=<id>``, once.
+    """Write one micro-batch's rows below ``<base>/<table>/batch_id=<id>``, once.
 
-    A replayed batch whose folder was already committed (it holds the
-    ``_SUCCESS`` marker) is skipped; a folder left by an interrupted attempt
-    holds only uncommitted temporary files, so the replay appends beside them.
-    Nothing is ever deleted.
+    Every attempt writes a folder of its own. A replayed batch is skipped if an
+    attempt was committed (it holds the ``_SUCCESS`` marker); readers pass over
+    attempts without one, whatever files those left. Nothing is ever deleted.
     """
-    path = os.path.join(base, table, f"batch_id={batch_id}")
-    if _exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
-        return
-    df.write.mode("append").parquet(path)
+    batch = os.path.join(base, table, f"batch_id={batch_id}")
+    if not _committed(df.sparkSession, os.path.join(batch, "attempt=*")):
+        df.write.parquet(os.path.join(batch, f"attempt={uuid.uuid4().hex}"))
 
 
 def read_batches(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
-    """Every batch written to one output table (empty when nothing arrived yet)."""
-    path = os.path.join(base, table)
-    try:
-        return spark.read.schema(schema + ", batch_id long").parquet(path).drop("batch_id")
-    except Exception as err:  # no batch folder exists yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """Every committed batch of one output table (empty when nothing arrived yet)."""
+    folders = _committed(spark, os.path.join(base, table, "batch_id=*", "attempt=*"))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def save_state(spark: SparkSession, path: str, state: dict) -> None:
-    """Save job state once; an existing state is never replaced."""
+    """Save job state; a job does so only while ``load_state`` finds none."""
     spark.createDataFrame([(json.dumps(state),)], "v string").coalesce(1) \
-        .write.mode("errorifexists").text(path)
+        .write.mode("append").text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> dict | None:
@@ -53,10 +54,6 @@ def load_state(spark: SparkSession, path: str) -> dict | None:
     return json.loads(row[0]) if row else None
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input, surfacing any failure."""
     query.awaitTermination()

@@ -34,6 +34,27 @@ def test_write_batch_skips_a_committed_replay(spark):
     assert sinks.read_batches(spark, base, "t", "x int").count() == 2
 
 
+def test_replay_after_an_interrupted_commit(spark):
+    """Part files that were moved before the marker was written count once."""
+    base = tempfile.mkdtemp(prefix="tessera-sink-")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    sinks.write_batch(df, base, "t", 0)
+    (attempt,) = os.listdir(os.path.join(base, "t", "batch_id=0"))
+    marker = os.path.join(base, "t", "batch_id=0", attempt, "_SUCCESS")
+    os.remove(marker)
+    assert sinks.read_batches(spark, base, "t", "x int").count() == 0
+    sinks.write_batch(df, base, "t", 0)
+    assert sinks.read_batches(spark, base, "t", "x int").count() == 2
+
+
+def test_model_whose_saving_was_interrupted_is_fitted_again(spark, sf):
+    checkpoint = tempfile.mkdtemp(prefix="tessera-model-")
+    os.makedirs(os.path.join(checkpoint, "tree-unfinished", "metadata"))
+    model, names = scoring.digit_model(spark, sf, checkpoint)
+    again, same = scoring.digit_model(spark, sf, checkpoint)
+    assert names == same and len(names) == 10 and model.toDebugString.split("\n")[1:] == again.toDebugString.split("\n")[1:]
+
+
 def test_passenger_stream_upserts_latest_version(spark, sf):
     base = tempfile.mkdtemp(prefix="tessera-stream-")
     landing, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "ckpt"))
