@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +17,39 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
     return U.classify(read_table(spark, root, "upload_lines"))
 
 
+def _ingest(spark: SparkSession, root: str, job: str, folders: tuple[str, ...], typed,
+            out: str | None) -> DataFrame:
+    """Write one typed table per folder and the quarantine of their bad lines.
+
+    Returns the typed rows of all ``folders``, read back from what was written.
+    """
+    raw = read_table(spark, root, "upload_lines")
+    lines = persist(U.classify(raw.filter(U.folder_of(F.col("file_name")).isin(*folders))))
+    base = output_dir(spark, job, out)
+    tables = [write_output(spark, typed(lines.filter(F.col("folder") == folder)),
+                           join_path(base, folder)) for folder in folders]
+    write_output(spark, U.bad_lines(lines), join_path(base, "quarantine"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 @releases_caches
-def ingest_passenger_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed passenger rows from good lines of uploaded train and score CSV files."""
-    return U.good_passengers(classified(spark, root))
+def ingest_passenger_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write typed passenger rows of uploaded train and score CSV files; quarantine bad lines."""
+    return _ingest(spark, root, "ingest_passenger_files", ("passengers_train", "passengers_score"),
+                   U.good_passengers, out)
 
 
 @releases_caches
-def ingest_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed page rows from good lines of uploaded TSV files; '?' stays text."""
-    return U.good_pages(classified(spark, root))
+def ingest_page_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write typed page rows of uploaded TSV files, '?' kept as text; quarantine bad lines."""
+    return _ingest(spark, root, "ingest_page_files", ("pages_train",), U.good_pages, out)
 
 
 @releases_caches
-def ingest_digit_files(spark: SparkSession, root: str) -> DataFrame:
-    """Label (null for score files) and 784 pixels from good lines of digit CSV files."""
-    return U.good_digits(classified(spark, root))
+def ingest_digit_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write label (null for score files) and pixels of digit CSV files; quarantine bad lines."""
+    return _ingest(spark, root, "ingest_digit_files", ("digits_train", "digits_score"),
+                   U.good_digits, out)
 
 
 @releases_caches

@@ -48,6 +48,9 @@ PAGE_COLUMNS = [
     ("numwords_in_url", "int"), ("parametrizedlinkratio", "double"),
     ("spelling_errors_ratio", "double"), ("label", "int")]
 
+# Page columns that must be written as integers; the other numbers may be decimals.
+PAGE_INTEGERS = {"urlid", "label"}
+
 DIGIT_PIXELS = 784
 
 FOLDERS = ("passengers_train", "passengers_score", "pages_train", "digits_train", "digits_score")
@@ -67,24 +70,34 @@ def cleaned_line(line: Column, line_no: Column) -> Column:
         " ELSE line END, 2)")).otherwise(no_cr)
 
 
-def _schema(names: list[str]) -> str:
-    return ", ".join(f"`f{i}` string" for i in range(len(names))) + ", `_bad` string"
+def _once(value: Column) -> Column:
+    """``value`` computed once per row.
+
+    The optimiser copies the expression of a plain column into every later use
+    of it; the output of a generator is computed once and then only read.
+    """
+    return F.explode(F.array(value))
 
 
 def _csv(clean: Column, n_fields: int, sep: str) -> Column:
+    schema = ", ".join(f"`f{i}` string" for i in range(n_fields)) + ", `_bad` string"
     opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": "_bad", "nullValue": "", "emptyValue": ""}
-    return F.from_csv(clean, _schema(["x"] * n_fields), opts)
+    return F.from_csv(clean, schema, opts)
+
+
+def _integers(clean: Column) -> Column:
+    """The comma-separated fields of a line as integers, null where one is not."""
+    return F.transform(F.split(clean, ",", -1), lambda p: F.when(p.rlike(INTEGER), p.try_cast("int")))
 
 
 def _matches(field: Column, pattern: str) -> Column:
     return field.isNotNull() & field.rlike(pattern)
 
 
-def passenger_fields(clean: Column, train: bool) -> tuple[Column, Column]:
-    """(struct of typed passenger columns, good flag) for one CSV line."""
+def passenger_fields(parsed: Column, train: bool) -> tuple[Column, Column]:
+    """(struct of typed passenger columns, good flag) for the fields of one CSV line."""
     names = PASSENGER_TRAIN_FIELDS if train else PASSENGER_SCORE_FIELDS
-    parsed = _csv(clean, len(names), ",")
     good = parsed["_bad"].isNull()
     typed = {}
     for i, name in enumerate(names):
@@ -101,32 +114,32 @@ def passenger_fields(clean: Column, train: bool) -> tuple[Column, Column]:
     return F.struct(*[typed[c].alias(c) for c in order]), F.coalesce(good, F.lit(False))
 
 
-def page_fields(clean: Column) -> tuple[Column, Column]:
-    """(struct of typed page columns, good flag) for one TSV line."""
-    parsed = _csv(clean, len(PAGE_COLUMNS), "\t")
+def page_fields(parsed: Column) -> tuple[Column, Column]:
+    """(struct of typed page columns, good flag) for the fields of one TSV line.
+
+    Only the id and the label must be written as integers. A count may also be
+    written as a decimal number such as 12.0; a fraction is cut off.
+    """
     good = parsed["_bad"].isNull()
     typed = []
     for i, (name, kind) in enumerate(PAGE_COLUMNS):
         raw = parsed[f"f{i}"]
-        if kind in ("int", "bigint"):
-            good = good & _matches(raw, INTEGER) & raw.try_cast(kind).isNotNull()
-            typed.append(raw.try_cast(kind).alias(name))
-        elif kind == "double":
-            good = good & _matches(raw, DECIMAL)
-            typed.append(raw.try_cast(kind).alias(name))
-        else:
+        if kind == "string":
             typed.append(raw.alias(name))
+            continue
+        value = raw.try_cast(kind)
+        if kind != "double" and name not in PAGE_INTEGERS:
+            value = F.coalesce(value, raw.try_cast("double").try_cast(kind))
+        good = good & _matches(raw, INTEGER if name in PAGE_INTEGERS else DECIMAL) & value.isNotNull()
+        typed.append(value.alias(name))
     return F.struct(*typed), F.coalesce(good, F.lit(False))
 
 
-def digit_fields(clean: Column, train: bool) -> tuple[Column, Column]:
-    """(struct of label and pixels, good flag) for one digit CSV line."""
-    parts = F.split(clean, ",", -1)
-    width = DIGIT_PIXELS + (1 if train else 0)
-    ints = F.transform(parts, lambda p: F.when(p.rlike(INTEGER), p.try_cast("int")))
-    pixels = F.slice(ints, 2, DIGIT_PIXELS) if train else ints
-    label = ints[0] if train else F.lit(None).cast("int")
-    good = ((F.size(parts) == width)
+def digit_fields(values: Column, train: bool) -> tuple[Column, Column]:
+    """(struct of label and pixels, good flag) for the integers of one digit CSV line."""
+    pixels = F.slice(values, 2, DIGIT_PIXELS) if train else values
+    label = F.get(values, F.lit(0)) if train else F.lit(None).cast("int")
+    good = ((F.size(values) == DIGIT_PIXELS + (1 if train else 0))
             & F.forall(pixels, lambda v: v.isNotNull() & (v >= 0) & (v <= 255)))
     if train:
         good = good & label.isNotNull() & (label >= 0) & (label <= 9)
@@ -140,7 +153,8 @@ def classify(uploads: DataFrame) -> DataFrame:
     kind is 'header', 'blank', 'good' or 'bad'. Each file's header (its line
     1) is joined to its lines; the header table has one row per file and is
     broadcast when its total size is small, otherwise it is a shuffle join
-    that adaptive execution splits when one file holds most lines.
+    that adaptive execution splits when one file holds most lines. A line is
+    split into fields once, by the format of its folder only.
     """
     base = uploads.select("file_name", "line_no", "line", "uploaded_at",
                           folder_of(F.col("file_name")).alias("folder"),
@@ -150,13 +164,20 @@ def classify(uploads: DataFrame) -> DataFrame:
     size = headers.agg(F.sum(F.length("header")).alias("b"), F.count(F.lit(1)).alias("n")).first()
     if (size["b"] or 0) + 64 * (size["n"] or 0) <= HEADER_BROADCAST_BYTES:
         headers = F.broadcast(headers)
-    lines = base.join(headers, "file_name", "left")
     folder, clean = F.col("folder"), F.col("clean")
-    p_train, p_train_ok = passenger_fields(clean, True)
-    p_score, p_score_ok = passenger_fields(clean, False)
-    page, page_ok = page_fields(clean)
-    d_train, d_train_ok = digit_fields(clean, True)
-    d_score, d_score_ok = digit_fields(clean, False)
+    lines = (base.join(headers, "file_name", "left")
+             .withColumn("f_train", _once(F.when(folder == "passengers_train",
+                                                 _csv(clean, len(PASSENGER_TRAIN_FIELDS), ","))))
+             .withColumn("f_score", _once(F.when(folder == "passengers_score",
+                                                 _csv(clean, len(PASSENGER_SCORE_FIELDS), ","))))
+             .withColumn("f_page", _once(F.when(folder == "pages_train",
+                                                _csv(clean, len(PAGE_COLUMNS), "\t"))))
+             .withColumn("f_digit", _once(F.when(folder.startswith("digits_"), _integers(clean)))))
+    p_train, p_train_ok = passenger_fields(F.col("f_train"), True)
+    p_score, p_score_ok = passenger_fields(F.col("f_score"), False)
+    page, page_ok = page_fields(F.col("f_page"))
+    d_train, d_train_ok = digit_fields(F.col("f_digit"), True)
+    d_score, d_score_ok = digit_fields(F.col("f_digit"), False)
     is_header = (F.col("line_no") == 1) | (clean == F.col("header"))
     good = (F.when(folder == "passengers_train", p_train_ok)
             .when(folder == "passengers_score", p_score_ok)
@@ -166,14 +187,13 @@ def classify(uploads: DataFrame) -> DataFrame:
             .otherwise(F.lit(False)))
     kind = (F.when(is_header, F.lit("header")).when(clean == "", F.lit("blank"))
             .when(good, F.lit("good")).otherwise(F.lit("bad")))
-    passenger = F.when(folder == "passengers_train", p_train) \
-        .when(folder == "passengers_score", p_score)
-    digit = F.when(folder == "digits_train", d_train).when(folder == "digits_score", d_score)
     return lines.select("file_name", "line_no", "line", "uploaded_at", "folder",
                         kind.alias("kind"),
-                        F.when(folder.startswith("passengers_"), passenger).alias("passenger"),
+                        F.when(folder == "passengers_train", p_train)
+                        .when(folder == "passengers_score", p_score).alias("passenger"),
                         F.when(folder == "pages_train", page).alias("page"),
-                        F.when(folder.startswith("digits_"), digit).alias("digit"))
+                        F.when(folder == "digits_train", d_train)
+                        .when(folder == "digits_score", d_score).alias("digit"))
 
 
 def good_passengers(classified: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def spark():
     builder = (SparkSession.builder.master("local[*]").appName("tessera-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()

@@ -1,4 +1,4 @@
-"""Upload ingestion against an an independent line-by-line parser in plain Python."""
+"""Upload ingestion against an independent line-by-line parser in plain Python."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import uploads
 from tessera.sources import uploads as U
@@ -44,9 +45,9 @@ def page_ok(text: str) -> bool:
     if len(f) != len(U.PAGE_COLUMNS):
         return False
     for (name, kind), v in zip(U.PAGE_COLUMNS, f):
-        if kind in ("int", "bigint") and not INT.match(v):
+        if name in ("urlid", "label") and not INT.match(v):
             return False
-        if kind == "double" and not DEC.match(v):
+        if kind != "string" and not DEC.match(v):
             return False
     return True
 
@@ -112,3 +113,41 @@ def test_typed_passengers_match_independent_parser(spark, sf):
         assert r["survived"] == (int(f[1]) if train else None)
         assert r["age"] == (float(f[5]) if f[5] else None)
         assert r["ticket"] == (f[8] or None) and r["embarked"] == (f[11] or None)
+
+
+def test_each_line_is_split_once_by_its_own_format(spark, sf, capsys):
+    uploads.classified(spark, sf).filter("kind = 'good'").explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical")[0]
+    assert plan.lower().count("csvtostructs") + plan.lower().count("from_csv") == 3
+
+
+def test_page_counts_may_be_written_as_decimals(spark):
+    # Lines made up for this test: a count as 12.0, and an id as 7.0, which is not allowed.
+    def line(urlid, links):
+        values = {"urlid": urlid, "numberoflinks": links}
+        return "\t".join(f'"{values.get(name, "?" if kind == "string" else "1")}"'
+                         for name, kind in U.PAGE_COLUMNS)
+    name = "incoming/pages_train/a.tsv"
+    header = "\t".join(n for n, _ in U.PAGE_COLUMNS)
+    rows = [(name, i + 1, text) for i, text in
+            enumerate([header, line("7", "12.0"), line("7.0", "12"), line("8", "many")])]
+    lines = U.classify(spark.createDataFrame(rows, "file_name string, line_no int, line string")
+                       .selectExpr("*", "timestamp_ntz'2026-05-01' AS uploaded_at"))
+    assert [(r["line_no"], r["numberoflinks"]) for r in U.good_pages(lines).collect()] == [(2, 12)]
+    assert [r["line_no"] for r in U.bad_lines(lines).orderBy("line_no").collect()] == [3, 4]
+
+
+@pytest.mark.parametrize("ingest, folders", [
+    (uploads.ingest_passenger_files, ["passengers_train", "passengers_score"]),
+    (uploads.ingest_page_files, ["pages_train"]),
+    (uploads.ingest_digit_files, ["digits_train", "digits_score"])])
+def test_ingestion_writes_tables_and_quarantine(spark, sf, tmp_path, ingest, folders):
+    out = str(tmp_path / "out")
+    result = ingest(spark, sf, out)
+    kinds = (uploads.classified(spark, sf).filter(F.col("folder").isin(folders))
+             .groupBy("folder", "kind").count().collect())
+    found = {(r["folder"], r["kind"]): r["count"] for r in kinds}
+    for folder in folders:
+        assert spark.read.parquet(f"{out}/{folder}").count() == found[folder, "good"] > 0
+    assert result.count() == sum(found[f, "good"] for f in folders)
+    assert spark.read.parquet(f"{out}/quarantine").count() == sum(found.get((f, "bad"), 0) for f in folders)
