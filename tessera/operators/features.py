@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.encoding import learned_indicators
 
-MAX_VOCABULARY = 10_000
-
 
 @dataclass
 class MeanImputer:
@@ -108,10 +106,7 @@ class OneHotVocabulary:
 
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> OneHotVocabulary:
-        rows = (df.select(column).filter(F.col(column).isNotNull()).distinct()
-                .limit(MAX_VOCABULARY + 1).collect())
-        if len(rows) > MAX_VOCABULARY:
-            raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values")
+        rows = (df.select(column).filter(F.col(column).isNotNull()).distinct().collect())
         return cls(column, sorted(str(r[0]) for r in rows))
 
     @property

@@ -8,9 +8,9 @@ Hinge loss, L2 penalty, no intercept, zero initial weights and labels in
     w   = w*(1 - eta*reg) - eta*g
     stop after t > 1 when |w - w_prev| < tol * max(|w|, 1)
 
-Each iteration is one pass over the cached training rows (an Arrow pass in
-NumPy for small tables, a JVM aggregate for large ones), and only the
-d-dimensional gradient per path comes back to the driver. Runs with the same step
+Each iteration is one pass over the cached training rows in Arrow batches, whose
+sums are combined per slot before they reach the driver: one number per feature
+and path, however many tasks there are. Runs with the same step
 and reg share a path (a run of 3 iterations is a prefix of a run of 25), so a
 grid of (iterations, step, reg) trials is a few paths, and one aggregate
 advances every path at once: 25 passes serve a 60-trial grid.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import math
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,14 +29,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Partial sums (tasks x slots) small enough to reduce on the driver.
-DIRECT_PARTIALS = 200_000
-# From this many training rows on, each pass runs as a JVM aggregate: planning
-# and code generation per step then cost little next to the pass itself, and
-# rows never leave the JVM. Below it, the Arrow pass with a constant plan wins.
-JVM_ROWS = 5_000_000
-
-
 @dataclass
 class SvmPath:
     """Weights after each iteration of one (step, reg) run."""
@@ -43,6 +36,8 @@ class SvmPath:
     step: float
     reg: float
     history: list[np.ndarray] = field(default_factory=list)
+    # Wall time from the start of training to the end of each iteration.
+    seconds: list[float] = field(default_factory=list)
     stopped_at: int | None = None
 
     def weights_at(self, iterations: int) -> tuple[np.ndarray, int]:
@@ -99,37 +94,21 @@ def _gradient_sums(weights: np.ndarray, x_cols: list[str], y_col: str):
     return run
 
 
-def _jvm_gradient_sums(data: DataFrame, weights: np.ndarray, x_cols: list[str],
-                       y_col: str) -> dict[int, float]:
-    """The same (slot, total) sums as one DataFrame aggregate with literal weights."""
-    y = F.col(y_col)
-    d = len(x_cols)
-    coef = [F.when(y * margin_expr(w, x_cols) < F.lit(1.0), -y).otherwise(F.lit(0.0))
-            .alias(f"_c{k}") for k, w in enumerate(weights)]
-    aggs = [F.count(F.lit(1)).cast("double").alias("_n")]
-    aggs += [F.sum(F.col(f"_c{k}") * F.col(c)).alias(f"_g{k}_{i}")
-             for k in range(len(weights)) for i, c in enumerate(x_cols)]
-    row = data.select(*x_cols, *coef).agg(*aggs).first()
-    sums = {-1: row["_n"]}
-    for k in range(len(weights)):
-        for i in range(d):
-            sums[k * d + i] = row[f"_g{k}_{i}"] or 0.0
-    return sums
+def _slot_sums(data: DataFrame, per_task) -> dict[int, float]:
+    """Run ``per_task`` over Arrow batches and add its (slot, total) rows up by slot."""
+    totals = data.mapInPandas(per_task, "slot int, total double").groupBy("slot").agg(
+        F.sum("total").alias("total"))
+    return {r["slot"]: r["total"] for r in totals.collect()}
 
 
 def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float, float]],
                 iterations: int, tol: float = 0.001, early_stop: bool = True,
-                y_col: str = "y", engine: str = "auto") -> list[SvmPath]:
+                y_col: str = "y") -> list[SvmPath]:
     """Run one path per (step, reg) for up to ``iterations`` steps.
 
     ``rows`` holds ``y`` in {-1, 1} and the feature columns, and should be
-    cached. Each iteration is one pass over it. With ``engine='arrow'`` every
-    task sums the subgradients of all active paths over its Arrow batches in
-    NumPy; the plan is the same every step, so nothing is planned or compiled
-    per step, and the per-task partials are added on the driver when they are
-    few, else by a grouped sum first. With ``engine='jvm'`` the pass is one
-    DataFrame aggregate with the weights as literals. ``'auto'`` picks the JVM
-    aggregate for large tables. A path that converges drops out.
+    cached. Each iteration is one pass over it with the same plan, so nothing is
+    compiled per step. A path that converges drops out.
     """
     d = len(x_cols)
     paths = [SvmPath(float(s), float(r)) for s, r in settings]
@@ -140,28 +119,12 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     weights = [np.zeros(d) for _ in paths]
     active = list(range(len(paths)))
     data = rows.select(y_col, *x_cols)
-    if engine == "auto":
-        engine = "jvm" if data.count() >= JVM_ROWS else "arrow"
-    # Few tasks: bring their partial sums straight back (one stage per step).
-    # Many tasks: combine them with a grouped sum first, so the driver
-    # receives K*d numbers however many tasks there are.
-    direct = data.rdd.getNumPartitions() * (len(paths) * d + 1) <= DIRECT_PARTIALS
+    start = time.perf_counter()
     for t in range(1, iterations + 1):
         if not active:
             break
         current = np.stack([weights[k] for k in active])
-        if engine == "jvm":
-            sums = _jvm_gradient_sums(data, current, x_cols, y_col)
-        else:
-            partials = data.mapInPandas(_gradient_sums(current, x_cols, y_col),
-                                        "slot int, total double")
-            if direct:
-                sums = {}
-                for r in partials.collect():
-                    sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
-            else:
-                sums = {r["slot"]: r["total"] for r in partials.groupBy("slot")
-                        .agg(F.sum("total").alias("total")).collect()}
+        sums = _slot_sums(data, _gradient_sums(current, x_cols, y_col))
         n = sums.get(-1, 0.0)
         still = []
         for j, k in enumerate(active):
@@ -170,6 +133,7 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
             eta = p.step / math.sqrt(t)
             w_new = weights[k] * (1.0 - eta * p.reg) - eta * g
             p.history.append(w_new)
+            p.seconds.append(time.perf_counter() - start)
             done = (early_stop and t > 1 and
                     np.linalg.norm(w_new - weights[k]) < tol * max(np.linalg.norm(w_new), 1.0))
             weights[k] = w_new
@@ -208,36 +172,13 @@ def _hit_counts(weights: np.ndarray, x_cols: list[str], y_col: str):
 
 def hard_aucs(rows: DataFrame, weights: list[np.ndarray], x_cols: list[str],
               y_col: str = "y") -> list[float | None]:
-    """(TPR + TNR) / 2 of the 0/1 predictions of each weight vector, in one pass.
-
-    Uses the same engine rule as training: a JVM aggregate on large tables, an
-    Arrow pass with a constant plan on small ones.
-    """
-    data = rows.select(y_col, *x_cols)
+    """(TPR + TNR) / 2 of the 0/1 predictions of each weight vector, in one pass."""
     k = len(weights)
-    if data.count() >= JVM_ROWS:
-        y = F.col(y_col)
-        aggs = [F.sum(F.when(y > 0, 1).otherwise(0)).alias("pos"),
-                F.sum(F.when(y > 0, 0).otherwise(1)).alias("neg")]
-        for i, w in enumerate(weights):
-            m = margin_expr(w, x_cols)
-            aggs.append(F.sum(F.when((y > 0) & (m > 0), 1).otherwise(0)).alias(f"tp{i}"))
-            aggs.append(F.sum(F.when((y <= 0) & ~(m > 0), 1).otherwise(0)).alias(f"tn{i}"))
-        r = data.agg(*aggs).first()
-        pos, neg = r["pos"] or 0, r["neg"] or 0
-        tp = [r[f"tp{i}"] for i in range(k)]
-        tn = [r[f"tn{i}"] for i in range(k)]
-    else:
-        sums: dict[int, float] = {}
-        for r in data.mapInPandas(_hit_counts(np.stack(weights), x_cols, y_col),
-                                  "slot int, total double").collect():
-            sums[r["slot"]] = sums.get(r["slot"], 0.0) + r["total"]
-        pos, neg = sums.get(-2, 0.0), sums.get(-1, 0.0)
-        tp = [sums.get(i, 0.0) for i in range(k)]
-        tn = [sums.get(k + i, 0.0) for i in range(k)]
+    sums = _slot_sums(rows.select(y_col, *x_cols), _hit_counts(np.stack(weights), x_cols, y_col))
+    pos, neg = sums.get(-2, 0.0), sums.get(-1, 0.0)
     if not pos or not neg:
         return [None] * k
-    return [(tp[i] / pos + tn[i] / neg) / 2 for i in range(k)]
+    return [(sums[i] / pos + sums[k + i] / neg) / 2 for i in range(k)]
 
 
 def train(rows: DataFrame, x_cols: list[str], iterations: int = 3, step: float = 50.0,

@@ -14,37 +14,26 @@ from pyspark.sql import functions as F
 from tessera.session import persist, releases_caches, run_dir
 from tessera.sources.tables import read_table
 
-__all__ = ["MAX_LOOKUP_ROWS", "MAX_SMALL_ROWS", "class_descriptions", "join_path", "log",
-           "output_dir", "persist", "releases_caches", "run_dir", "save_report", "small_result",
-           "stopwatch", "write_output"]
+__all__ = ["class_descriptions", "finished", "join_path", "log", "output_dir", "persist",
+           "releases_caches", "run_dir", "save_report", "stopwatch", "write_output"]
 
 log = logging.getLogger("tessera")
 
-# The class table is a fixed lookup; refuse to inline one larger than this.
-MAX_LOOKUP_ROWS = 10_000
-
-
 def class_descriptions(spark: SparkSession, root: str, task: str) -> dict[int, str]:
-    """class_id -> description for one task, read from ``class_names``."""
+    """class_id -> description for one task, read from ``class_names``.
+
+    The table describes the classes of a model, one row each, and does not grow
+    with the data.
+    """
     rows = (read_table(spark, root, "class_names")
-            .filter(F.col("task") == task).select("class_id", "description")
-            .limit(MAX_LOOKUP_ROWS + 1).collect())
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"class_names holds more than {MAX_LOOKUP_ROWS} classes for {task}")
+            .filter(F.col("task") == task).select("class_id", "description").collect())
     return {int(r["class_id"]): r["description"] for r in rows}
 
 
-# Results up to this many rows may be computed eagerly and returned as local rows.
-MAX_SMALL_ROWS = 100_000
-
-
-def small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute a small summary now (while the query's caches are alive) and
-    return its rows as a local DataFrame; larger results are an error."""
-    rows = df.limit(MAX_SMALL_ROWS + 1).collect()
-    if len(rows) > MAX_SMALL_ROWS:
-        raise ValueError(f"summary has more than {MAX_SMALL_ROWS} rows")
-    return spark.createDataFrame(rows, df.schema)
+def finished(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a result now, while the query's caches are alive: write it to the
+    shared folder and return it read back."""
+    return write_output(spark, df, run_dir(spark, "result"))
 
 
 def write_output(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera.functions.encoding import description_map
 from tessera.functions.splits import three_way_split
 from tessera.operators import tree
 from tessera.plans.common import (class_descriptions, join_path, output_dir, persist,
-                                  releases_caches, save_report, small_result, stopwatch,
+                                  releases_caches, run_dir, save_report, finished, stopwatch,
                                   write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
@@ -59,11 +59,15 @@ def pixel_issues(df: DataFrame, table_name: str) -> DataFrame:
                     F.col("e.pixel").cast("int").alias("pixel"), F.col("e.value").alias("value")))
 
 
-def labelled(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def labelled(spark: SparkSession, root: str, seed: int = 42,
+             columns: list[str] | None = None) -> DataFrame:
     """Valid labelled images with their split; invalid rows are dropped before
-    repeats are collapsed, so they never reach the shuffle."""
+    repeats are collapsed, so they never reach the shuffle.
+
+    With ``columns`` (including image_id) only those are de-duplicated.
+    """
     valid = valid_images(compact(read_table(spark, root, "digits")))
-    return drop_repeats(valid).withColumn("split", three_way_split("image_id", seed))
+    return drop_repeats(valid.select(*columns) if columns else valid).withColumn("split", three_way_split("image_id", seed))
 
 
 def tree_rows(df: DataFrame, with_label: bool = True) -> DataFrame:
@@ -130,9 +134,12 @@ def digit_examples(spark: SparkSession, root: str) -> DataFrame:
 
 @releases_caches
 def digit_pixel_issues(spark: SparkSession, root: str) -> DataFrame:
-    """Every null or out-of-range pixel of digits and digits_new, for quarantine."""
-    return (pixel_issues(images(spark, root, "digits"), "digits")
-            .unionByName(pixel_issues(images(spark, root, "digits_new"), "digits_new")))
+    """Every null or out-of-range pixel of digits and digits_new, for quarantine.
+
+    Repeats are collapsed among the few bad pixels, not among whole images.
+    """
+    found = [pixel_issues(compact(read_table(spark, root, t)), t) for t in ("digits", "digits_new")]
+    return drop_repeats(found[0].unionByName(found[1]))
 
 
 @releases_caches
@@ -151,19 +158,24 @@ def decode_digit_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 @releases_caches
-def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5,
-                    accuracy: int = 10_000) -> DataFrame:
-    """Approximate per-pixel quantile cuts on train rows (candidate tree thresholds)."""
-    qs = [k / bins for k in range(1, bins)]
+def pixel_bin_edges(spark: SparkSession, root: str, bins: int = 5) -> DataFrame:
+    """Per-pixel quantile cuts on train rows, the candidate thresholds of a tree.
+
+    Exact: a pixel has few distinct values, so rows are counted per value and
+    each cut is the smallest value that enough rows do not exceed.
+    """
     train = labelled(spark, root).filter(F.col("split") == "train")
-    long = train.select(F.posexplode(F.transform("pixels", lambda v: v.cast("double")))
-                        .alias("pixel", "v"))
-    cuts = long.groupBy("pixel").agg(F.percentile_approx("v", qs, accuracy).alias("cuts"))
-    q_arr = F.array(*[F.lit(q) for q in qs])
-    return cuts.select(F.col("pixel").cast("int").alias("pixel"),
-                       F.explode(F.arrays_zip(q_arr.alias("q"), F.col("cuts").alias("cut")))
-                       .alias("e")).select("pixel", F.col("e.q").alias("q"),
-                                           F.col("e.cut").alias("cut"))
+    counts = (train.select(F.posexplode("pixels").alias("pixel", "value"))
+              .groupBy("pixel", "value").agg(F.count(F.lit(1)).alias("n")))
+    pixel = Window.partitionBy("pixel")
+    ranked = counts.select("pixel", F.col("value").cast("double").alias("value"),
+                           F.sum("n").over(pixel.orderBy("value")).alias("rank"),
+                           F.sum("n").over(pixel).alias("total"))
+    cuts = ranked.groupBy("pixel").agg(F.array(*[
+        F.struct(F.lit(k / bins).alias("q"),
+                 F.min(F.when(F.col("rank") * bins >= F.col("total") * k, F.col("value"))).alias("cut"))
+        for k in range(1, bins)]).alias("cuts"))
+    return cuts.select("pixel", F.inline("cuts"))
 
 
 @releases_caches
@@ -183,13 +195,30 @@ def tree_train(spark: SparkSession, root: str, impurity: str = "entropy", max_de
         "num_leaves int, train_rows bigint, train_accuracy double")
 
 
+@releases_caches
+def digit_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The default tree's nodes as rows, the data behind a printed tree.
+
+    The root is node 1; node n sends images at or below its threshold to node
+    2n and the others to 2n + 1.
+    """
+    schema = "node int, parent int, pixel int, threshold double, prediction int, rows bigint"
+    run = DigitRun.prepare(spark, root)
+    if run.split("train").isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(
+        tree.rules(run.fit(*tree.DEFAULT_TREE).model, run_dir(spark, "tree")), schema)
+
+
 @releases_caches
 def tree_predict(spark: SparkSession, root: str) -> DataFrame:
     """Default-tree predictions for validation and test rows, marked correct or not."""
-    run = DigitRun.prepare(spark, root)
-    f = run.fit(*tree.DEFAULT_TREE)
-    rows = run.rows.filter(F.col("split").isin("validation", "test"))
-    return (tree.predictions(f.model, rows)
+    return finished(spark, _predictions(DigitRun.prepare(spark, root), ["validation", "test"]))
+
+
+def _predictions(run: DigitRun, splits: list[str]) -> DataFrame:
+    model = run.fit(*tree.DEFAULT_TREE).model
+    return (tree.predictions(model, run.rows.filter(F.col("split").isin(splits)))
             .select("image_id", "split", F.col("label").cast("double").alias("label"),
                     "prediction", (F.col("prediction") == F.col("label")).alias("correct")))
 
@@ -197,7 +226,7 @@ def tree_predict(spark: SparkSession, root: str) -> DataFrame:
 @releases_caches
 def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of the default tree per true class, with predicted-class counts."""
-    preds = persist(tree_predict(spark, root).filter(F.col("split") == "test"))
+    preds = persist(_predictions(DigitRun.prepare(spark, root), ["test"]))
     by_label = preds.groupBy(F.col("label").cast("int").alias("label")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("correct").cast("int")).cast("bigint").alias("correct"))
@@ -207,7 +236,7 @@ def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     out = classes.join(by_label, "label", "left").join(by_pred, "label", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     correct = F.coalesce(F.col("correct"), F.lit(0)).cast("bigint")
-    return small_result(spark, out.select(
+    return finished(spark, out.select(
         "label", rows.alias("rows"), correct.alias("correct"),
         F.when(rows > 0, correct / rows).alias("accuracy"),
         F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted")))
@@ -216,13 +245,13 @@ def digit_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
 @releases_caches
 def digit_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Test-split counts of (true class, predicted class) for the default tree, all 100 cells."""
-    preds = tree_predict(spark, root).filter(F.col("split") == "test")
+    preds = _predictions(DigitRun.prepare(spark, root), ["test"])
     counts = preds.groupBy(F.col("label").cast("int").alias("label"), "prediction").agg(
         F.count(F.lit(1)).alias("n_rows"))
     cells = spark.range(NUM_CLASSES * NUM_CLASSES).select(
         (F.col("id") / NUM_CLASSES).cast("int").alias("label"),
         (F.col("id") % NUM_CLASSES).cast("int").alias("prediction"))
-    return small_result(spark, cells.join(counts, ["label", "prediction"], "left").select(
+    return finished(spark, cells.join(counts, ["label", "prediction"], "left").select(
         "label", "prediction", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows")))
 
 
@@ -275,7 +304,7 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, impurity string, max_depth int, max
                 "accuracy double, seconds double")
 
 
-def run_trials(run: DigitRun, trials: list[tuple], parallelism: int | None = None) -> list[dict]:
+def run_trials(run: DigitRun, trials: list[tuple], parallelism: int = tree.PARALLEL_FITS) -> list[dict]:
     """Fit every distinct trial setting (several at a time), then score all of
     them on validation rows in a single pass."""
     # The learner is deterministic, so trials with equal settings share one fit.

@@ -21,7 +21,7 @@ from tessera.functions.splits import two_way_split
 from tessera.operators import metrics, mlp
 from tessera.operators.ordered import kth_smallest
 from tessera.plans.common import (join_path, log, output_dir, persist, releases_caches,
-                                  save_report, small_result, write_output)
+                                  save_report, finished, write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
 SENTINEL = "?"
@@ -33,8 +33,6 @@ NUMERIC = ["alchemy_category_score", "avglinksize", "commonlinkratio_1", "common
            "is_news", "lengthylinkdomain", "linkwordscore", "news_front_page",
            "non_markup_alphanum_characters", "numberoflinks", "numwords_in_url",
            "parametrizedlinkratio", "spelling_errors_ratio"]
-# A vocabulary larger than this is refused rather than inlined into the plan.
-MAX_VOCABULARY = 10_000
 
 
 def pages(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -61,24 +59,28 @@ def drop_sentinel_rows(df: DataFrame, columns: list[str] | None = None) -> DataF
     return df if hit is None else df.filter(~hit)
 
 
-def kept_pages(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def kept_pages(spark: SparkSession, root: str, seed: int = 42,
+               columns: list[str] | None = None) -> DataFrame:
     """Pages without sentinels, one per urlid, with their split.
 
+    With ``columns`` (which must include urlid) only those are de-duplicated.
+
     The sentinel test runs on the scan before repeats are collapsed (copies
     share their sentinels), so dropped rows and the text columns only the
     test reads never reach the shuffle.
     """
     raw = read_table(spark, root, "page_features")
-    kept = drop_sentinel_rows(raw).drop("boilerplate")
+    kept = drop_sentinel_rows(raw)
+    kept = kept.select(*columns) if columns else kept.drop("boilerplate")
     return drop_repeats(kept).withColumn("split", two_way_split("urlid", seed))
 
 
 def learn_vocabulary(train: DataFrame, column: str = CATEGORY) -> list[str]:
-    """Distinct non-null values of train rows in code-point order (size-checked)."""
-    rows = (train.select(column).filter(F.col(column).isNotNull()).distinct()
-            .limit(MAX_VOCABULARY + 1).collect())
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values")
+    """Distinct non-null values of train rows in code-point order.
+
+    Each value becomes a feature of its own, so the plan has to know them all.
+    """
+    rows = train.select(column).filter(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -136,7 +138,7 @@ class PageRun:
     def prepare(cls, spark: SparkSession, root: str, seed: int = 42) -> PageRun:
         # Filter and collapse repeats once; the vocabulary, the min-max pass and
         # the prepared rows all read the cached pages.
-        kept = persist(kept_pages(spark, root, seed))
+        kept = persist(kept_pages(spark, root, seed, ["urlid", "label", CATEGORY, *NUMERIC]))
         prep = PagePrep.fit(kept.filter(F.col("split") == "train"))
         rows = persist(kept.select("urlid", "split",
                                    F.col("label").cast("double").alias("label"),
@@ -268,7 +270,20 @@ def page_mlp_predict(spark: SparkSession, root: str) -> DataFrame:
     """Network probability and 0/1 prediction for test rows."""
     run = PageRun.prepare(spark, root)
     cfg = mlp.MlpConfig()
-    return _predict(run, train_network(run, cfg), cfg)
+    return finished(spark, _predict(run, train_network(run, cfg), cfg))
+
+
+@releases_caches
+def page_category_test_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Test loss and accuracy of the network per page category, to see which topics it gets wrong."""
+    run = PageRun.prepare(spark, root)
+    cfg = mlp.MlpConfig()
+    preds = _predict(run, train_network(run, cfg), cfg)
+    topics = kept_pages(spark, root, columns=["urlid", CATEGORY]).select("urlid", CATEGORY)
+    return finished(spark, preds.join(topics, "urlid").groupBy(CATEGORY).agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("positive_share"),
+        F.avg(metrics.log_loss_term(F.col("label"), F.col("p"))).alias("test_loss"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy")))
 
 
 @releases_caches
@@ -295,7 +310,8 @@ def page_mlp_job(spark: SparkSession, root: str, out: str | None = None) -> Data
 @releases_caches
 def page_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """A constant predictor at the train positive rate: baseline loss and accuracy."""
-    kept = kept_pages(spark, root).select("split", F.col("label").cast("double").alias("y"))
+    kept = kept_pages(spark, root, columns=["urlid", "label"]) \
+        .select("split", F.col("label").cast("double").alias("y"))
     p_val = kept.filter(F.col("split") == "train").agg(F.avg("y").alias("p")).first()["p"]
     pl = F.lit(p_val).cast("double")
     ql = metrics.clipped(pl)
@@ -356,12 +372,13 @@ def page_host_skew_split(spark: SparkSession, root: str) -> DataFrame:
     host is found with a grouped count and a top-1, ties to the smaller name;
     pages without a host (null or empty) count as other hosts.
     """
-    kept = kept_pages(spark, root).withColumn("host", url_host("url"))
+    kept = kept_pages(spark, root, columns=["urlid", "url", "label"]) \
+        .withColumn("host", url_host("url"))
     top = (kept.where(F.col("host") != "").groupBy("host").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), "host").limit(1).collect())
     top_host = top[0]["host"] if top else None
     group = F.when(F.col("host") == F.lit(top_host), F.lit("dominant")).otherwise(F.lit("other"))
-    return small_result(spark, kept.groupBy("split", group.alias("host_group")).agg(
+    return finished(spark, kept.groupBy("split", group.alias("host_group")).agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.avg(F.col("label").cast("double")).alias("positive_share")))
 

@@ -21,7 +21,7 @@ from tessera.functions.encoding import (binary_flag, category_code, description_
 from tessera.functions.splits import three_way_split
 from tessera.operators import metrics, svm
 from tessera.plans.common import (class_descriptions, join_path, log, output_dir, persist,
-                                  releases_caches, save_report, small_result, stopwatch,
+                                  releases_caches, save_report, finished, stopwatch,
                                   write_output)
 from tessera.sources.tables import drop_repeats, read_table
 
@@ -365,7 +365,7 @@ def svm_predict(spark: SparkSession, root: str) -> DataFrame:
     """Margin and 0/1 prediction of the default SVM for every passenger row."""
     run = PassengerRun.prepare(spark, root)
     w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
-    return run.scored(w)
+    return finished(spark, run.scored(w))
 
 
 @releases_caches
@@ -373,7 +373,7 @@ def svm_auc(spark: SparkSession, root: str) -> DataFrame:
     """Hard and margin AUC of the default SVM on validation and test rows."""
     run = PassengerRun.prepare(spark, root)
     w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
-    return small_result(spark, _auc_table(run.scored(w, ["validation", "test"])))
+    return finished(spark, _auc_table(run.scored(w, ["validation", "test"])))
 
 
 @releases_caches
@@ -384,7 +384,7 @@ def approx_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     scored = run.scored(w, ["validation", "test"])
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
     approx = metrics.approx_margin_auc(scored, ["split"])
-    return small_result(spark, counts.join(approx, "split")
+    return finished(spark, counts.join(approx, "split")
                         .select("split", "n_rows", "auc_margin_approx"))
 
 
@@ -393,8 +393,8 @@ def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") ->
     """ROC curve of the default SVM's margins: one point per distinct margin.
 
     At threshold m a row is predicted positive when its margin is at least m;
-    tpr and fpr are the shares of positives and negatives so predicted. Counts
-    below each threshold come from ordered prefix sums, not a global sort.
+    tpr and fpr are the shares of positives and negatives so predicted. The curve
+    starts at (0, 0) with an infinite threshold. Counts below each threshold come from ordered prefix sums, not a global sort.
     """
     from tessera.operators.ordered import sums_before
     run = PassengerRun.prepare(spark, root)
@@ -404,8 +404,9 @@ def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") ->
                 F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg")))
     totals = per.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     p, n = totals["p"] or 0, totals["n"] or 0
-    ranked = sums_before(per, [], "margin", ["pos", "neg"])
-    return ranked.select(
+    start = spark.createDataFrame([(float("inf"), p, n)], "margin double, pos_before long, neg_before long")
+    ranked = sums_before(per, [], "margin", ["pos", "neg"]).select("margin", "pos_before", "neg_before")
+    return ranked.unionByName(start).select(
         F.col("margin").alias("threshold"),
         ((F.lit(p) - F.col("pos_before")) / F.lit(p) if p else F.lit(None).cast("double"))
         .alias("tpr"),
@@ -413,6 +414,38 @@ def svm_roc_points(spark: SparkSession, root: str, split: str = "validation") ->
         .alias("fpr"))
 
 
+THRESHOLDS = tuple(k / 16 for k in range(-32, 33))
+
+
+@releases_caches
+def passenger_svm_threshold_scan(spark: SparkSession, root: str,
+                                 thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
+    """Validation rates of the default SVM at a list of margin cuts, to choose one.
+
+    Thresholds are in units of the weights' length. Rows are counted by the
+    number of cuts that their margin exceeds, in one pass.
+    """
+    run = PassengerRun.prepare(spark, root)
+    w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
+    order = sorted(set(thresholds))
+    cuts = [t * float(np.linalg.norm(w)) for t in order]
+    above = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: F.col("margin") > c))
+    counts = {(r["above"], r["label"]): r["count"] for r in run.scored(w, ["validation"])
+              .groupBy(above.alias("above"), F.col("label").cast("int").alias("label"))
+              .count().collect()}
+    pos, neg = (sum(n for (_, label), n in counts.items() if label == y) for y in (1, 0))
+    rows = []
+    for i, (t, cut) in enumerate(zip(order, cuts)):
+        tpr = sum(n for (a, y), n in counts.items() if y == 1 and a > i) / pos if pos else None
+        tnr = sum(n for (a, y), n in counts.items() if y == 0 and a <= i) / neg if neg else None
+        rows.append((t, cut, tpr, tnr, (tpr + tnr) / 2 if pos and neg else None))
+    best = min((r for r in rows if r[4] is not None),
+               key=lambda r: (-round(r[4], 6), abs(r[0]), r[0]), default=None)
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "threshold double, margin_cut double, tpr double, tnr double, auc_hard double, best boolean")
+
+
 @releases_caches
 def svm_trial(spark: SparkSession, root: str, iterations: int = 3, step: float = 50.0,
               reg: float = 1.0) -> DataFrame:
@@ -447,7 +480,9 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, iterations int, step double, reg do
 def run_trials(run: PassengerRun, trials: list[tuple]) -> tuple[list[dict], dict]:
     """Train every trial on shared paths and score them all on validation rows.
 
-    Returns one dict per trial (with its weights) in trial order.
+    Returns one dict per trial (with its weights) in trial order. A trial's
+    ``seconds`` run from the start of training to its last iteration, plus its
+    share of the scoring.
     """
     settings = sorted({(s, r) for _, _, s, r in trials})
     with stopwatch() as train_time:
@@ -455,26 +490,27 @@ def run_trials(run: PassengerRun, trials: list[tuple]) -> tuple[list[dict], dict
     by_setting = {(p.step, p.reg): p for p in paths}
     out = []
     for no, (sweep, t, s, r) in enumerate(trials):
-        w, ran = by_setting[(float(s), float(r))].weights_at(t)
+        path = by_setting[(float(s), float(r))]
+        w, ran = path.weights_at(t)
         out.append({"trial_no": no, "sweep": sweep, "iterations": t, "step": float(s),
-                    "reg": float(r), "weights": w, "iterations_run": ran})
+                    "reg": float(r), "weights": w, "iterations_run": ran,
+                    "seconds": path.seconds[ran - 1]})
+    # Trials that end with the same weights are scored once.
+    distinct = {o["weights"].tobytes(): o["weights"] for o in out}
     with stopwatch() as score_time:
+        rows = run.standardized.filter(F.col("split") == "validation")
+        hard = dict(zip(distinct, svm.hard_aucs(
+            rows.select((2 * F.col("label") - 1).alias("y"), *X), list(distinct.values()), X)))
         margins = F.expr("array(" + ", ".join(
-            f"named_struct('trial_no', {o['trial_no']}, 'margin', "
-            f"{svm.margin_sql(o['weights'], X)})" for o in out) + ")")
-        long = persist(run.standardized.filter(F.col("split") == "validation")
-                       .select("label", F.explode(margins).alias("e"))
-                       .select("label", "e.trial_no", "e.margin")
-                       .withColumn("prediction", F.when(F.col("margin") > 0, 1).otherwise(0)))
-        hard = {r["trial_no"]: r["auc_hard"]
-                for r in metrics.hard_auc(long, ["trial_no"]).collect()}
-        marg = {r["trial_no"]: r["auc_margin"]
-                for r in metrics.margin_auc(long, ["trial_no"]).collect()}
-        long.unpersist()
-    share = (train_time() + score_time()) / len(out)
+            f"named_struct('no', {no}, 'margin', {svm.margin_sql(w, X)})"
+            for no, w in enumerate(distinct.values())) + ")")
+        found = {r["no"]: r["auc_margin"] for r in metrics.margin_auc(
+            rows.select("label", F.inline(margins)), ["no"]).collect()}
+        margin = {key: found.get(no) for no, key in enumerate(distinct)}
     for o in out:
-        o.update(auc_hard=hard.get(o["trial_no"]), auc_margin=marg.get(o["trial_no"]),
-                 seconds=share)
+        key = o["weights"].tobytes()
+        o.update(auc_hard=hard[key], auc_margin=margin[key],
+                 seconds=o["seconds"] + score_time() / len(distinct))
     return out, {"train_seconds": train_time(), "score_seconds": score_time()}
 
 
@@ -709,7 +745,8 @@ scored AS (
   FROM std AS s, w3 AS w WHERE s.split = 'validation'
 ),
 per AS (SELECT margin, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
-               sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg FROM scored GROUP BY margin),
+               sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg FROM scored GROUP BY margin
+        UNION ALL SELECT 'infinity'::DOUBLE, 0, 0),
 tot AS (SELECT sum(pos) AS p, sum(neg) AS n FROM per)
 SELECT margin AS threshold,
        (SELECT sum(pos) FROM per q WHERE q.margin >= per.margin) / (SELECT p FROM tot) AS tpr,

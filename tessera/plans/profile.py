@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.encoding import present_text
 from tessera.operators.ordered import sums_before
 from tessera.plans import digit, page, passenger
-from tessera.plans.common import persist, releases_caches, small_result
+from tessera.plans.common import persist, releases_caches, finished
 from tessera.sources.tables import read_table
 
 INPUT_TABLES = ["passengers", "passengers_new", "digits", "digits_new", "page_features",
@@ -95,9 +95,9 @@ def task_rows(spark: SparkSession, root: str) -> DataFrame:
     """(task, split, label) of every prepared row of the three tasks."""
     p = passenger.labelled_examples(spark, root).select(
         F.lit("passenger").alias("task"), "split", F.col("survived").cast("int").alias("label"))
-    d = digit.labelled(spark, root).select(F.lit("digit").alias("task"), "split",
+    d = digit.labelled(spark, root, columns=["image_id", "label"]).select(F.lit("digit").alias("task"), "split",
                                            F.col("label").cast("int").alias("label"))
-    g = page.kept_pages(spark, root).select(F.lit("page").alias("task"), "split",
+    g = page.kept_pages(spark, root, columns=["urlid", "label"]).select(F.lit("page").alias("task"), "split",
                                             F.col("label").cast("int").alias("label"))
     return p.unionByName(d).unionByName(g)
 
@@ -110,7 +110,7 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
     per_split = persist(per_split)
     total = per_split.groupBy("task").agg(F.sum("n_rows").cast("bigint").alias("n_rows")) \
         .select("task", F.lit("total").alias("split"), "n_rows")
-    return small_result(spark, per_split.unionByName(total))
+    return finished(spark, per_split.unionByName(total))
 
 
 @releases_caches

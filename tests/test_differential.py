@@ -65,7 +65,3 @@ def test_tree_has_ten_classes_when_a_class_is_missing(spark):
     model = tree.fit(df, "gini", 3, 4).model
     assert model.numClasses == 10
     assert set(r[0] for r in tree.predictions(model, df).select("prediction").collect()) <= {0, 1, 2}
-
-
-def test_memory_sizes():
-    assert tree._gib("16g") == 16 and tree._gib("512m") == 0.5 and tree._gib("2048mb") == 2

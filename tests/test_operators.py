@@ -217,18 +217,7 @@ def test_kth_smallest(spark, rows_per_bucket):
     assert ordered.kth_smallest(df, "k", 100, rows_per_bucket) is None
 
 
-def test_jvm_and_arrow_passes_agree(spark):
-    x, _, df = svm_rows(spark, seed=5)
-    cols = [f"x{i}" for i in range(x.shape[1])]
-    a = svm.train_paths(df, cols, [(50.0, 1.0), (1.0, 0.1)], 6, engine="arrow")
-    b = svm.train_paths(df, cols, [(50.0, 1.0), (1.0, 0.1)], 6, engine="jvm")
-    for pa, pb in zip(a, b):
-        assert len(pa.history) == len(pb.history)
-        for wa, wb in zip(pa.history, pb.history):
-            assert np.allclose(wa, wb, rtol=1e-9, atol=1e-12)
-
-
-def test_hard_aucs_match_metric_on_both_engines(spark, monkeypatch):
+def test_hard_aucs_match_metric(spark):
     x, label, df = svm_rows(spark, seed=9)
     cols = [f"x{i}" for i in range(x.shape[1])]
     ws = [np.array([1.0, -0.5, 0.2, 0.0]), np.array([-1.0, 0.3, 0.0, 2.0])]
@@ -239,5 +228,3 @@ def test_hard_aucs_match_metric_on_both_engines(spark, monkeypatch):
         tnr = (~pred & (label == 0)).sum() / (label == 0).sum()
         want.append((tpr + tnr) / 2)
     assert svm.hard_aucs(df, ws, cols) == pytest.approx(want)
-    monkeypatch.setattr(svm, "JVM_ROWS", 0)
-    assert svm.hard_aucs(df, ws, cols) == pytest.approx(want)

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,15 +174,62 @@ def test_class_accuracy_laws(spark, sf):
     assert all(r["correct"] <= min(r["rows"], r["predicted"]) for r in rows)
 
 
-def test_pixel_bin_edges_do_not_decrease(spark, sf):
+def test_pixel_bin_edges_have_the_rank_they_name(spark, sf):
+    train = digit.digit_examples(spark, sf).filter("split = 'train'").select("features").collect()
+    values = np.sort(np.array([r["features"] for r in train]), axis=0)
     rows = digit.pixel_bin_edges(spark, sf).collect()
-    by_pixel = {}
+    assert len(rows) == 784 * 4
     for r in rows:
-        by_pixel.setdefault(r["pixel"], []).append((r["q"], r["cut"]))
-    assert len(by_pixel) == 784
-    for cuts in by_pixel.values():
-        vals = [c for _, c in sorted(cuts)]
-        assert vals == sorted(vals) and len(vals) == 4
+        column = values[:, r["pixel"]]
+        # Rows below the cut, and rows up to it, lie on either side of the rank.
+        below, up_to = np.searchsorted(column, r["cut"], "left"), np.searchsorted(column, r["cut"], "right")
+        assert below < r["q"] * len(column) + 1e-6 and up_to >= r["q"] * len(column) - 1e-6
+
+
+def test_svm_sweep_reports_each_trial(spark, sf):
+    trials = {r["trial_no"]: r for r in passenger.passenger_svm_explore_job(spark, sf).collect()}
+    assert sorted(trials) == list(range(13))
+    times = [trials[k]["seconds"] for k in range(1, 6)]
+    assert times == sorted(times) and times[0] < times[4]
+    for k, args in {0: (3, 50.0, 1.0), 3: (5, 100.0, 1.0), 10: (25, 100.0, 0.01)}.items():
+        alone = passenger.svm_trial(spark, sf, *args).first()
+        assert trials[k]["auc_hard"] == pytest.approx(alone["auc_hard"], abs=1e-9)
+        assert trials[k]["auc_margin"] == pytest.approx(alone["auc_margin"], abs=1e-9)
+
+
+def test_threshold_scan(spark, sf):
+    rows = sorted(passenger.passenger_svm_threshold_scan(spark, sf).collect())
+    assert len(rows) == 65 and sum(r["best"] for r in rows) == 1
+    scored = passenger.svm_predict(spark, sf).filter("split = 'validation'").collect()
+    for r in rows[::16]:
+        hits = [s["margin"] > r["margin_cut"] for s in scored if s["label"] == 1]
+        assert r["tpr"] == pytest.approx(sum(hits) / len(hits), abs=2 / len(hits))
+    assert [r["tpr"] for r in rows] == sorted((r["tpr"] for r in rows), reverse=True)
+    want = passenger.svm_auc(spark, sf).filter("split = 'validation'").first()["auc_hard"]
+    assert next(r for r in rows if r["threshold"] == 0)["auc_hard"] == pytest.approx(want)
+
+
+def test_tree_rules_lead_images_to_their_prediction(spark, sf):
+    nodes = {r["node"]: r for r in digit.digit_tree_rules(spark, sf).collect()}
+    assert nodes[1]["rows"] == digit.digit_examples(spark, sf).filter("split = 'train'").count()
+    for n, r in nodes.items():
+        assert r["parent"] == (n // 2 or None) and (2 * n in nodes) == (r["pixel"] is not None)
+        if r["pixel"] is not None:
+            assert nodes[2 * n]["rows"] + nodes[2 * n + 1]["rows"] == r["rows"]
+    predicted = {r["image_id"]: r["prediction"] for r in digit.tree_predict(spark, sf).collect()}
+    for r in digit.digit_examples(spark, sf).filter("split != 'train'").collect():
+        n = 1
+        while nodes[n]["pixel"] is not None:
+            n = 2 * n + (r["features"][nodes[n]["pixel"]] > nodes[n]["threshold"])
+        assert nodes[n]["prediction"] == predicted[r["image_id"]]
+
+
+def test_category_metrics_cover_the_test_pages(spark, sf):
+    rows = page.page_category_test_metrics(spark, sf).collect()
+    preds = page.page_mlp_predict(spark, sf).collect()
+    assert sum(r["n_test"] for r in rows) == len(preds)
+    right = sum(p["prediction"] == p["label"] for p in preds) / len(preds)
+    assert sum(r["n_test"] * r["test_accuracy"] for r in rows) / len(preds) == pytest.approx(right, abs=0.02)
 
 
 def test_gallery_page(spark, sf):

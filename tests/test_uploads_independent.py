@@ -116,6 +116,7 @@ def test_typed_passengers_match_independent_parser(spark, sf):
 
 
 def test_each_line_is_split_once_by_its_own_format(spark, sf, capsys):
+    spark.catalog.clearCache()  # show the plan itself, not a table cached by an earlier query
     uploads.classified(spark, sf).filter("kind = 'good'").explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical")[0]
     assert plan.lower().count("csvtostructs") + plan.lower().count("from_csv") == 3
