@@ -309,3 +309,38 @@ def test_ingest_job_writes_what_the_queries_return(spark, sf, tmp_path):
     assert digits == uploads.ingest_digit_files(spark, sf).count()
     with pytest.raises(Exception):
         uploads.ingest_uploads(spark, sf, out=out)
+
+
+def test_group_rates_match_counts_by_hand(spark, sf):
+    people = {(r["passenger_id"]): r for r in passenger.passengers(spark, sf).collect()}
+    codes = {r["passenger_id"]: r for r in passenger.passenger_encodings(spark, sf).collect()}
+    groups = {}
+    for key, r in people.items():
+        c = codes[key]
+        groups.setdefault((c["is_male"], r["pclass"], c["port_code"]), []).append((r["survived"], c["fare_filled"]))
+    rows = passenger.passenger_group_rates(spark, sf).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        members = groups[r["is_male"], r["pclass"], r["port_code"]]
+        assert r["n_passengers"] == len(members)
+        assert r["survival_share"] == pytest.approx(sum(m[0] for m in members) / len(members))
+        assert r["mean_fare"] == pytest.approx(sum(m[1] for m in members) / len(members))
+
+
+def test_upload_volume_counts_each_file_on_its_day(spark, sf):
+    raw = spark.read.parquet(os.path.join(sf, "upload_lines.parquet"))
+    want = {}
+    for r in raw.groupBy("file_name").agg(F.max("uploaded_at").alias("at"), F.count("*").alias("n")).collect():
+        key = r["at"].date(), r["file_name"].split("incoming/")[1].split("/")[0]
+        files, lines = want.get(key, (0, 0))
+        want[key] = files + 1, lines + r["n"]
+    rows = uploads.upload_volume_by_day(spark, sf).collect()
+    assert {(r["day"], r["folder"]): (r["n_files"], r["n_lines"]) for r in rows} == want
+    assert sum(r["bad_lines"] for r in rows) == uploads.upload_bad_lines(spark, sf).count()
+
+
+def test_tree_trial_scores_validation_images(spark, sf):
+    trial = digit.tree_trial(spark, sf).first()
+    predicted = digit.tree_predict(spark, sf).filter("split = 'validation'").collect()
+    assert trial["n_validation"] == len(predicted)
+    assert trial["accuracy"] == pytest.approx(sum(r["correct"] for r in predicted) / len(predicted))
