@@ -27,7 +27,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     the longest original stays (in code points), then the smallest id; null ids
     come last. Columns: the id, ``keep_id``, ``group_size``, ``kept``, ``repeats``
     (rows of the group with the winner's id and length, above 1 only when the
-    input repeats rows) and ``text_sha256``. Null texts are empty texts, which
+    input repeats rows), ``text_sha256`` and ``chars``. Null texts are empty texts, which
     are equal to each other. An empty table gives an empty result.
     """
     text = whole_text(text_col)
@@ -56,14 +56,20 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns = [F.col("id").alias(id_col), F.col("best.rank.id").alias("keep_id"),
                F.col("group_size"), rank.eqNullSafe(F.col("best.rank")).alias("kept"),
                F.col("best.n").alias("repeats"),
-               F.lower(F.hex("digest")).alias("text_sha256")]
+               F.lower(F.hex("digest")).alias("text_sha256"), F.col("chars")]
     return heavy.select(*columns).unionByName(rest.select(*columns))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; rows repeated under one id stay once."""
+    """The documents that stay, with all their columns; repeated rows stay once.
+
+    Rows are found again by id and text together, so ids may be null or shared.
+    """
     stay = (mark_copies(docs, id_col, text_col).filter("kept")
-            .groupBy(F.col(id_col).alias("_id")).agg(F.max("repeats").alias("_repeats")))
-    found = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")))
+            .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), F.col("chars").alias("_chars"))
+            .agg(F.max("repeats").alias("_repeats")))
+    text = whole_text(text_col)
+    found = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (F.length(text) == F.col("_chars"))
+                      & (F.sha2(without_white_space(text), 256) == F.col("_digest")))
     once, repeated = found.filter("_repeats = 1"), found.filter("_repeats > 1")
-    return once.unionByName(repeated.dropDuplicates([id_col])).select(*docs.columns)
+    return once.unionByName(repeated.dropDuplicates(["_digest"])).select(*docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.scratch import materialize
+from tessera.llm.scratch import materialize, whole_text
 from tessera.llm.tokens import find_words, mix, no_nulls, pieces
 
 SHINGLE_WORDS = 5
@@ -301,7 +301,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.unionByName(bare).withColumnRenamed("id", id_col)
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of each class, with all columns. Ids must be unique."""
-    stay = near_duplicates(docs, id_col, **options).filter(F.col(id_col) == F.col("class_id"))
-    return docs.join(stay.select(F.col(id_col).alias("_id")), F.col(id_col) == F.col("_id"), "left_semi")
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of each class, with all columns; null ids come last.
+
+    Documents are told apart by id and text together, so ids may be null or
+    shared. Rows that repeat both stay once.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), whole_text(text_col)))
+    classes = near_duplicates(keyed.select("_key", text_col), "_key", text_col, **options).select("_key", "class_id")
+    named = keyed.groupBy("_key").agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "n")).alias("first")
+    stay = materialize(classes.distinct().join(named, "_key").groupBy("class_id").agg(first)
+                       .select("first._key", F.col("first.n").alias("_repeats")), "kept-texts")
+    found = keyed.join(stay, "_key")
+    once, repeated = found.filter("_repeats = 1"), found.filter("_repeats > 1")
+    return once.unionByName(repeated.dropDuplicates(["_key"])).select(*docs.columns)

@@ -119,6 +119,16 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 29)}
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_duplicates.keep_one_each])
+def test_documents_without_own_id_stay(spark, drop):
+    """Null and shared ids cost no text, and copies still go."""
+    rng = random.Random(8)
+    a, b, c, d, e = (sentence(rng) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (None, d), (2, e), (3, e)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d), (2, e)])
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
