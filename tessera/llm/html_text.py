@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. The first pass looks
 at each block alone: its place in the page, the share of its text inside links,
 its length and the share of stop words. Blocks that stay ambiguous, mostly
-short ones, then take the label of the nearest decided block.
+short ones, then take the label of the nearest decided block. An article tag is
+one more sign: blocks inside it and beyond it are compared among themselves.
 """
 
 from __future__ import annotations
@@ -121,33 +122,51 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def classify(page: list[Block]) -> list[Block]:
-    """Set ``good`` of every block, first by itself, then by its neighbours."""
-    for b in page:
-        if b.outside or b.linked > MAX_LINK_SHARE * len(b.text) and not b.article:
-            b.good = False
-        elif b.article:
-            b.good = True
-        elif len(b.text) >= MIN_LENGTH:
-            words = _WORD.findall(b.text.lower())
-            if words and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
-                b.good = True
-    if any(b.article and b.good for b in page):
-        for b in page:  # the page says where its article is
-            b.good = bool(b.good and b.article)
-        return page
-    decided = [i for i, b in enumerate(page) if b.good is not None]
-    content = any(page[i].good for i in decided)
+def _is_prose(b: Block) -> bool:
+    """Whether a block is long enough to be judged by its words, and has enough stop words."""
+    if len(b.text) < MIN_LENGTH:
+        return False
+    words = _WORD.findall(b.text.lower())
+    return bool(words) and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+
+
+def _follow(part: list[Block], content: bool) -> None:
+    """Give undecided blocks the label of their neighbours; without any ``content`` they are kept."""
+    decided = [i for i, b in enumerate(part) if b.good is not None]
+    labels = [part[i].good for i in decided]
     after = 0
-    for i, b in enumerate(page):
+    for i, b in enumerate(part):
         if b.good is not None:
             continue
         while after < len(decided) and decided[after] < i:
             after += 1
-        near = [decided[k] for k in (after - 1, after) if 0 <= k < len(decided)]
-        # Between two equally near ones the good one counts; a page without any keeps its text.
-        nearest = min(near, key=lambda k: (abs(k - i), not page[k].good), default=None)
-        b.good = not content or bool(page[nearest].good)
+        near = [k for k in (after - 1, after) if 0 <= k < len(decided)]
+        if not content:
+            b.good = True
+        elif b.article:  # one good neighbour is enough
+            b.good = any(labels[k] for k in near)
+        else:  # between two equally near ones the good one counts
+            nearest = min(near, key=lambda k: (abs(decided[k] - i), not labels[k]), default=None)
+            b.good = nearest is not None and bool(labels[nearest])
+
+
+def classify(page: list[Block]) -> list[Block]:
+    """Set ``good`` of every block, first by itself, then by its neighbours."""
+    links = [False, *(b.linked > MAX_LINK_SHARE * len(b.text) for b in page), False]
+    for i, b in enumerate(page, 1):
+        if b.outside:
+            b.good = False
+        elif links[i]:
+            # A single linked line of an article may be its title; several are a list of links.
+            b.good = None if b.article and not links[i - 1] and not links[i + 1] else False
+        elif _is_prose(b):
+            b.good = True
+    inside, beyond = [b for b in page if b.article], [b for b in page if not b.article]
+    if any(b.good for b in inside) or inside and not any(b.good for b in beyond):
+        _follow(inside, any(b.good for b in inside))
+        _follow(beyond, any(b.good for b in page))
+    else:  # no article, or one without prose on a page that has some elsewhere
+        _follow(page, any(b.good for b in page))
     return page
 
 

@@ -241,6 +241,15 @@ def test_html_main_text(spark):
     assert [r["text"] for r in html_text.extract(rows).orderBy("page_id").collect()] == ["", "", "plain"]
 
 
+def test_article_tag_is_only_a_sign():
+    """Text beside a teaser's article tag stays, and a list of links inside an article goes."""
+    prose = "This is one of the paragraphs of the text, and it has the words that are in all of them."
+    assert html_text.main_text(f"<div><h2>Title</h2><p>{prose}<p>{prose}</div><ul><li><a>x</a><li><a>y</a></ul>"
+                               "<article><a>More</a></article>") == f"Title\n\n{prose}\n\n{prose}"
+    links = "<ul><li><a>One story</a><li><a>Other story</a><li><a>Third story</a></ul>"
+    assert html_text.main_text(f"<article><h1><a>Title</a></h1><p>{prose}{links}</article>") == f"Title\n\n{prose}"
+
+
 def test_shards(docs, texts, empty):
     rows = sharding.assign_shards(docs.filter("doc_id != 49"), shards=4).collect()
     shards = {}
