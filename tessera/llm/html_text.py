@@ -33,6 +33,8 @@ MAX_LINK_SHARE = 0.5
 # Characters of a block that can be judged by its words, and the share of stop words of prose.
 MIN_LENGTH = 70
 MIN_STOP_SHARE = 0.2
+# Characters of prose that prove the name of an element around it wrong.
+LONG_PROSE = 200
 
 # Elements that start a new block of text.
 _BLOCK = frozenset("""
@@ -46,7 +48,8 @@ _ARTICLE = frozenset("article main".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text.
 _RAW = "script|style|noscript|template|textarea|iframe|object|svg|math|canvas|audio|video"
-# Words in class and id names of parts around the main text.
+# Words in class and id names of parts around the main text. They also occur in names of its
+# wrappers, such as "has-sidebar", so they only count for elements without long prose.
 _NAMED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|
     footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|
     respond|share|sharing|sidebar|site-?header|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""",
@@ -64,6 +67,7 @@ class Block:
     linked: int
     outside: bool
     article: bool
+    named: tuple[int, ...] = ()
     good: bool | None = None
 
 
@@ -72,7 +76,8 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, bool]] = []
+    named: list[int] = []
     outside = article = 0
     in_link = 0
 
@@ -80,7 +85,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, outside > 0, article > 0))
+            found.append(Block(text, linked, outside > 0, article > 0, tuple(named)))
         parts.clear()
         linked = 0
 
@@ -104,17 +109,21 @@ def blocks(html: str) -> list[Block]:
         if tag[2]:
             if any(name == t[0] for t in open_tags):
                 while True:
-                    last, was_outside, was_article = open_tags.pop()
+                    last, was_outside, was_article, was_named = open_tags.pop()
                     outside -= was_outside
                     article -= was_article
+                    if was_named:
+                        named.pop()
                     if last == name:
                         break
         elif name not in _VOID and not tag[4].endswith("/") and (name in _BLOCK or name in _OUTSIDE) and name != "p":
-            named = name not in ("html", "body") and any(
+            is_named = name not in ("html", "body") and any(
                 _NAMED.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(tag[4]))
-            is_outside = named or (name in _OUTSIDE and not (name == "header" and article))
+            is_outside = name in _OUTSIDE and not (name == "header" and article)
             is_article = name in _ARTICLE
-            open_tags.append((name, is_outside, is_article))
+            open_tags.append((name, is_outside, is_article, is_named))
+            if is_named:
+                named.append(tag.start())
             outside += is_outside
             article += is_article
     parts.append(html[at:])
@@ -153,13 +162,18 @@ def _follow(part: list[Block], content: bool) -> None:
 def classify(page: list[Block]) -> list[Block]:
     """Set ``good`` of every block, first by itself, then by its neighbours."""
     links = [False, *(b.linked > MAX_LINK_SHARE * len(b.text) for b in page), False]
+    prose = [not b.outside and not links[i] and _is_prose(b) for i, b in enumerate(page, 1)]
+    wrappers = {n for b, is_prose in zip(page, prose) if is_prose and len(b.text) >= LONG_PROSE for n in b.named}
+    if all(b.outside or links[i] or not wrappers.issuperset(b.named) for i, b in enumerate(page, 1)):
+        # Without any text elsewhere, the prose of the named elements is the main text.
+        wrappers.update(n for b, is_prose in zip(page, prose) if is_prose for n in b.named)
     for i, b in enumerate(page, 1):
-        if b.outside:
+        if b.outside or not wrappers.issuperset(b.named):
             b.good = False
         elif links[i]:
             # A single linked line of an article may be its title; several are a list of links.
             b.good = None if b.article and not links[i - 1] and not links[i + 1] else False
-        elif _is_prose(b):
+        elif prose[i - 1]:
             b.good = True
     inside, beyond = [b for b in page if b.article], [b for b in page if not b.article]
     if any(b.good for b in inside) or inside and not any(b.good for b in beyond):

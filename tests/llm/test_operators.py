@@ -250,6 +250,16 @@ def test_article_tag_is_only_a_sign():
     assert html_text.main_text(f"<article><h1><a>Title</a></h1><p>{prose}{links}</article>") == f"Title\n\n{prose}"
 
 
+def test_names_do_not_outweigh_long_prose():
+    """A wrapper named after a sidebar keeps its text; the sidebar in it goes."""
+    prose = "This is one of the paragraphs of the text, and it has the words that are in all of them."
+    long = " ".join([prose] * 3)
+    page = f"<h1>Title</h1><p>{long}<p>{prose}<div class='sidebar'><p>{prose}<p>Short</div>"
+    for tag, name in (("div", "has sidebar"), ("div", "has-sidebar"), ("article", "comments-open")):
+        assert html_text.main_text(f"<{tag} class='{name}'>{page}</{tag}>") == f"Title\n\n{long}\n\n{prose}"
+    assert html_text.main_text(f"<div id='has-sidebar'><p>{prose}</div><footer>end</footer>") == prose
+
+
 def test_shards(docs, texts, empty):
     rows = sharding.assign_shards(docs.filter("doc_id != 49"), shards=4).collect()
     shards = {}
