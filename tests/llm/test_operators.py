@@ -186,6 +186,20 @@ def test_text_scores(docs, texts, empty):
     assert ppm.score_texts(empty, "true").count() == 0
 
 
+def test_rare_words_keep_their_contexts(spark, monkeypatch):
+    """Spellings learned once stay known in a table of some megabytes, wherever they are scored."""
+    rng = random.Random(6)
+    common = sentence(rng, 2000)
+    rows = [(i, common) for i in range(400)] + [(1000, "quizzaciously"), (1001, "quizzaciously"), (1002, "qzicuaizslyou")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["score"] for r in ppm.score_texts(docs, "doc_id <= 1000").collect()}
+    assert got[1001] > got[1002] + 10
+    for name in ("WORD_SHARE", "CONTEXT_SHARE", "CHUNK"):
+        monkeypatch.setattr(ppm, name, 1)
+    joined = {r["doc_id"]: r["score"] for r in ppm.score_texts(docs, "doc_id <= 1000").collect()}
+    assert joined == pytest.approx(got)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     bad = ["vexor", "grumblat", "snarkel"]
