@@ -4,14 +4,15 @@ Documents that pass the fixed limits are described by a few transformed
 statistics. For each language and source a minimum-covariance-determinant
 estimate (the mean and covariance of the most compact share of the documents,
 found by repeated concentration steps) says what is usual there; documents at
-too large a Mahalanobis distance are rejected.
+too large a Mahalanobis distance are rejected. The fewer documents a group has,
+the more its estimate leans on that of its language, and that on all documents.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.scratch import materialize, whole_text, words
@@ -21,8 +22,8 @@ MAX_REPEAT_PERCENT = 50
 # Share of a group's documents that the estimate rests on.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
-# Groups under this size use the estimate of their language, or of all small groups.
-MIN_GROUP = 500
+# A group of this many documents counts as much as the language or the table around it.
+EQUAL_WEIGHT = 200
 # Median of the chi-squared distribution with as many degrees as there are features.
 CHI2_MEDIAN = 3.357
 # Squared distance beyond which a document is rejected.
@@ -111,34 +112,60 @@ def _factor(moments: DataFrame) -> DataFrame:
     return moments
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """The estimate that each language and source uses: its own, or a pool of small groups."""
-    sizes = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.when(F.col("n") < MIN_GROUP, F.col("n")).otherwise(0)
-    sizes = sizes.withColumn("pool", F.sum(small).over(Window.partitionBy("lang")))
-    name = (F.when(F.col("n") >= MIN_GROUP, F.struct("lang", "source"))
-            .when(F.col("pool") >= MIN_GROUP, F.struct("lang", F.lit(None).cast("string").alias("source")))
-            .otherwise(F.struct(F.lit(None).cast("string").alias("lang"),
-                                F.lit(None).cast("string").alias("source"))))
-    level = (F.when(F.col("n") >= MIN_GROUP, 0).when(F.col("pool") >= MIN_GROUP, 1).otherwise(2))
-    return sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                        F.to_json(F.struct(level.alias("level"), name.alias("name"))).alias("pool"))
+def _pool(*columns: str) -> Column:
+    """Name of the documents that share the values of ``columns``."""
+    return F.to_json(F.struct(F.lit(len(columns)).alias("level"), *columns))
+
+
+_POOLS = [(), ("lang",), ("lang", "source")]
+
+
+def _lean(own: DataFrame, pools: DataFrame, mix) -> DataFrame:
+    """Mix each pool's row of ``own`` with the mixed row of the pool around it.
+
+    ``mix`` takes the weight of the pool's own values and two functions that
+    give its own and the outer columns, and returns the mixed columns.
+    """
+    columns = [c for c in own.columns if c != "pool"]
+    own = own.join(pools, "pool")
+    weight = F.col("n") / (F.col("n") + EQUAL_WEIGHT)
+    levels = [own.filter("level = 0").select("pool", *columns)]
+    for level in range(1, len(_POOLS)):
+        outer = levels[-1].select(F.col("pool").alias("around"), *[F.col(c).alias(f"outer_{c}") for c in columns])
+        levels.append(own.filter(F.col("level") == level).join(outer, "around").select(
+            "pool", *[value.alias(c) for c, value in mix(weight, F.col, lambda c: F.col(f"outer_{c}")).items()]))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _mixed_moments(weight: Column, own, outer) -> dict[str, Column]:
+    """Centre and covariance of a mixture; it covers the way between the two centres."""
+    d = range(len(FEATURES))
+    apart = [own(f"m_{i}") - outer(f"m_{i}") for i in d]
+    return ({f"m_{i}": outer(f"m_{i}") + weight * apart[i] for i in d}
+            | {f"c_{i}_{j}": weight * own(f"c_{i}_{j}") + (1 - weight) * outer(f"c_{i}_{j}")
+               + weight * (1 - weight) * apart[i] * apart[j] for i in d for j in range(i + 1)})
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
     """Add ``distance`` to rows that hold ``FEATURES``, ``lang`` and ``source``.
 
-    Starts from medians and quartile ranges, then repeats concentration steps:
-    keep the closest ``CORE_SHARE`` of each group and estimate again from
+    Each language and source, each language and the whole table get an estimate.
+    It starts from medians and quartile ranges, then repeats concentration steps:
+    keep the closest ``CORE_SHARE`` of the documents and estimate again from
     those. Distances are scaled so that their median is that of the
     chi-squared law. Only one small row per group is passed between steps.
     """
     names = list(FEATURES)
     d = range(len(names))
-    pools = _groups(rows)
-    rows = materialize(rows.join(pools, F.col("lang").eqNullSafe(F.col("_lang"))
-                                 & F.col("source").eqNullSafe(F.col("_source"))), "quality-features")
-    quartiles = rows.groupBy("pool").agg(*[
+    moments = [*[f"m_{i}" for i in d], *[f"c_{i}_{j}" for i in d for j in range(i + 1)]]
+    around = [F.struct(F.lit(k).alias("level"), _pool(*c).alias("pool"), _pool(*_POOLS[max(k - 1, 0)]).alias("around"))
+              for k, c in enumerate(_POOLS)]
+    pools = materialize(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+                        .select("n", F.inline(F.array(*around)))
+                        .groupBy("level", "pool", "around").agg(F.sum("n").alias("n")), "quality-groups")
+    members = materialize(rows.select(*names, F.explode(F.array(*[_pool(*c) for c in _POOLS])).alias("pool")),
+                          "quality-features")
+    quartiles = members.groupBy("pool").agg(*[
         F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, n in enumerate(names)])
     state = _factor(quartiles.select(
         "pool", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in d],
@@ -146,19 +173,22 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
            else F.lit(0.0)).alias(f"c_{i}_{j}") for i in d for j in range(i + 1)]))
     for _ in range(CONCENTRATION_STEPS):
         state = materialize(state, "quality-estimate")
-        measured = _distance(rows.join(state, "pool"))
+        measured = _distance(members.join(F.broadcast(state), "pool"))
         cuts = measured.groupBy("pool").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
-        core = measured.join(cuts, "pool").filter("distance <= cut")
-        moments = core.groupBy("pool").agg(
+        core = measured.join(F.broadcast(cuts), "pool").filter("distance <= cut")
+        state = _factor(core.groupBy("pool").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in d for j in range(i + 1)])
-        state = _factor(moments)
-    state = materialize(state, "quality-estimate")
-    measured = _distance(rows.join(state, "pool"))
-    scale = measured.groupBy("pool").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-    return (measured.join(scale, "pool")
+            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in d for j in range(i + 1)]))
+    state = materialize(state.select("pool", *moments), "quality-estimate")
+    state = materialize(_factor(_lean(state, pools, _mixed_moments)), "quality-estimate")
+    middles = materialize(_distance(members.join(F.broadcast(state), "pool")).groupBy("pool").agg(
+        F.percentile_approx("distance", 0.5, 1000).alias("middle")), "quality-scale")
+    scale = _lean(middles, pools, lambda weight, own, outer: {
+        "middle": weight * own("middle") + (1 - weight) * outer("middle")})
+    measured = _distance(rows.withColumn("pool", _pool(*_POOLS[-1])).join(F.broadcast(state.join(scale, "pool")), "pool"))
+    return (measured
             .withColumn("distance", F.col("distance") / F.greatest(F.col("middle") / CHI2_MEDIAN, F.lit(1.0)))
-            .select(*[c for c in rows.columns if c not in ("_lang", "_source", "pool")], "distance"))
+            .select(*rows.columns, "distance"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

@@ -92,6 +92,16 @@ def test_outliers_are_rejected(spark):
     assert {r["doc_id"] for r in got.filter("not kept").collect()} == set(range(900, 915))
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    """Clean texts rich in symbols stay where they are usual, and go where they are not."""
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 90), "en", "plain") for i in range(300)]
+    rows += [(500 + i, sentence(rng, 90).replace(" ", "*** "), "en", "rich") for i in range(40)]
+    rows += [(900 + i, sentence(rng, 90).replace(" ", "*** "), "en", "plain") for i in range(5)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in got.filter("not kept").collect()} == set(range(900, 905))
+
+
 def test_near_duplicates(docs, texts, empty):
     def shingles(t):
         w = [x.lower() for x in WORD.findall(t or "")]
