@@ -6,12 +6,15 @@ and its companions, and returns its whole result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
     chat, exact_dedup, html_text, mixing, near_duplicates, packing, ppm, quality, sharding,
-    toxicity)
+    toxicity, vector_codes)
+from tessera.llm.scratch import materialize
 from tessera.sources.tables import read_table
 
 
@@ -86,3 +89,14 @@ def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "labels").filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          "neighbours", "similarities")
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Which four-byte code stands for each embedding, and how much do codes lose by label?"""
+    coded, books = vector_codes.compress(read_table(spark, root, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
