@@ -21,9 +21,10 @@ def components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame
     pairs, seen = materialize(pairs, "edges"), None
     while True:
         both = pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # Written first, so that the join reads both sides as they are and Spark can split a hot node.
+        least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = materialize(large.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         small = large.join(smallest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = materialize(small.unionByName(smallest.withColumnRenamed("m", "v")).distinct(), "edges")
         state = tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())

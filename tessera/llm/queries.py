@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat, exact_dedup, html_text, mixing, near_duplicates, packing, ppm, quality, sharding,
+    chat, exact_dedup, html_text, minhash_dedup, mixing, near_duplicates, packing, ppm, quality, sharding,
     toxicity, vector_codes)
 from tessera.llm.scratch import materialize
 from tessera.sources.tables import read_table
@@ -100,3 +100,8 @@ def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def minhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are nearly the same, by their three-word shingles, and which one stays?"""
+    return minhash_dedup.near_duplicates(read_table(spark, root, "documents"))
