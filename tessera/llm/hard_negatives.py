@@ -38,7 +38,7 @@ ANCHOR_ROWS = 65_536
 def _learn_entries(points: np.ndarray, size: int = HALF_ENTRIES, rounds: int = 8) -> np.ndarray:
     """Centres of a k-means clustering that starts from evenly spaced sample rows."""
     centres = points[np.linspace(0, len(points) - 1, min(size, len(points))).astype(int)].astype(np.float64)
-    for _ in range(rounds):
+    for _ in range(rounds if len(centres) else 0):
         found = _nearest(points, centres)
         for i in np.unique(found):
             centres[i] = points[found == i].mean(0)

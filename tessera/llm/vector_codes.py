@@ -206,7 +206,7 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     width = len(first[0]["vector"]) if first else parts
     if width % parts or not width:
         raise ValueError(f"vectors of {width} components cannot be cut into {parts} equal parts")
-    books = np.array([r["vector"] for r in first], np.int64).reshape(len(first), parts, -1).swapaxes(0, 1)
+    books = np.array([r["vector"] for r in first], np.int64).reshape(len(first), parts, width // parts).swapaxes(0, 1)
 
     kinds = table.schema["row"].dataType.simpleString()
     inner = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in table.schema["row"].dataType.fields)
