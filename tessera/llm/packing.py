@@ -50,15 +50,26 @@ class WordEncoder:
         self.count = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _is_letters(self, word: str) -> bool:
+        """Whether a word has only letters once the tokenizer has normalised it.
+
+        Some letters become a letter and a mark, which the tokenizer cuts apart.
+        """
+        if word.isascii() or self.tokenizer.normalizer is None:
+            return word.isalpha()
+        return self.tokenizer.normalizer.normalize_str(word).isalpha()
+
     def _encode(self, words: list[str]) -> list[np.ndarray]:
         """Encode distinct words in long strings and cut the ids where words end.
 
         Words of letters only are joined by spaces, as their last token says
-        that it ends a word; others have a special token between them.
+        that it ends a word; others have a special token between them. Where
+        the ends do not fit the words, each word is encoded by itself.
         """
         coded: list[np.ndarray] = [np.empty(0, np.uint32)] * len(words)
-        plain = [i for i, w in enumerate(words) if w.isalpha()]
-        others = [i for i, w in enumerate(words) if not w.isalpha()]
+        letters = [self._is_letters(w) for w in words]
+        plain = [i for i, is_plain in enumerate(letters) if is_plain]
+        others = [i for i, is_plain in enumerate(letters) if not is_plain]
         for chosen, glue in ((plain, " "), (others, _SEPARATOR)):
             runs = [chosen[i:i + 1000] for i in range(0, len(chosen), 1000)]
             texts = [glue.join([words[i] for i in run]) for run in runs]
@@ -71,7 +82,9 @@ class WordEncoder:
                     ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
                     starts = np.append(0, ends[:-1] + 1)
                 if len(ends) != len(run):
-                    raise ValueError("the tokenizer does not mark the ends of words")
+                    for i in run:
+                        coded[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.int64)
+                    continue
                 for i, a, b in zip(run, starts.tolist(), ends.tolist()):
                     coded[i] = ids[a:b]
         return coded
