@@ -10,8 +10,10 @@ one more sign: blocks inside it and beyond it are compared among themselves.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,6 @@ MAX_LINK_SHARE = 0.5
 # Characters of a block that can be judged by its words, and the share of stop words of prose.
 MIN_LENGTH = 70
 MIN_STOP_SHARE = 0.2
-# Characters of prose that prove the name of an element around it wrong.
-LONG_PROSE = 200
 
 # Elements that start a new block of text.
 _BLOCK = frozenset("""
@@ -49,15 +49,18 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements whose content is not text.
 _RAW = "script|style|noscript|template|textarea|iframe|object|svg|math|canvas|audio|video"
 # Words in class and id names of parts around the main text. They also occur in names of its
-# wrappers, such as "has-sidebar", so they only count for elements without long prose.
+# wrappers, such as "has-sidebar", so they don't count for the element that holds the page's text.
 _NAMED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|
     footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|
     respond|share|sharing|sidebar|site-?header|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""",
                     re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# No part of these patterns is tried again from another place, so odd markup takes no longer than other text.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*+"|'[^']*+')*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>"
+    r"|<[!?/a-zA-Z][^<>]*+>", re.I | re.S)
+_HREF = re.compile(r"\bhref\s*+=", re.I)
 _WORD = re.compile(r"\w+")
 
 
@@ -67,25 +70,29 @@ class Block:
     linked: int
     outside: bool
     article: bool
-    named: tuple[int, ...] = ()
+    title: bool
     good: bool | None = None
 
 
-def blocks(html: str) -> list[Block]:
-    """Blocks of text in page order, white space collapsed and references decoded."""
+def blocks(html: str) -> tuple[list[Block], list[tuple[int, int]]]:
+    """Blocks of text in page order, white space collapsed and references decoded, and the
+    first and last block (exclusive) of every element that is named like a part around the main text."""
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
-    open_tags: list[tuple[str, bool, bool, bool]] = []
-    named: list[int] = []
+    open_tags: list[tuple[str, bool, bool, int]] = []
+    depth: Counter[str] = Counter()
+    named: list[tuple[int, int]] = []
     outside = article = 0
-    in_link = 0
+    # Elements open around an open link, and whether it began in a paragraph: the link ends with them.
+    link: tuple[int, bool] | None = None
+    paragraph = False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, outside > 0, article > 0, tuple(named)))
+            found.append(Block(text, linked, outside > 0, article > 0, depth["h1"] > 0))
         parts.clear()
         linked = 0
 
@@ -94,41 +101,49 @@ def blocks(html: str) -> list[Block]:
         if tag.start() > at:
             piece = html[at:tag.start()]
             parts.append(piece)
-            if in_link:
+            if link:
                 linked += len(unescape(piece).strip())
         at = tag.end()
         if not tag[3]:
             continue
         name = tag[3].lower()
         if name == "a":
-            in_link = 0 if tag[2] else 1
+            # An anchor with a name only marks a place.
+            is_link = not tag[2] and (not tag[4].strip() or _HREF.search(tag[4]))
+            link = (len(open_tags), paragraph) if is_link else None
         elif name == "br":
             parts.append(" ")
         if name in _BLOCK or name in _OUTSIDE:
             close()
+            paragraph = name == "p" and not tag[2]
+            if link and link[1]:
+                link = None
         if tag[2]:
-            if any(name == t[0] for t in open_tags):
+            if depth[name]:
                 while True:
-                    last, was_outside, was_article, was_named = open_tags.pop()
+                    last, was_outside, was_article, first = open_tags.pop()
+                    depth[last] -= 1
                     outside -= was_outside
                     article -= was_article
-                    if was_named:
-                        named.pop()
+                    if first >= 0:
+                        named.append((first, len(found)))
                     if last == name:
                         break
+                if link and link[0] > len(open_tags):
+                    link = None
         elif name not in _VOID and not tag[4].endswith("/") and (name in _BLOCK or name in _OUTSIDE) and name != "p":
             is_named = name not in ("html", "body") and any(
                 _NAMED.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(tag[4]))
             is_outside = name in _OUTSIDE and not (name == "header" and article)
             is_article = name in _ARTICLE
-            open_tags.append((name, is_outside, is_article, is_named))
-            if is_named:
-                named.append(tag.start())
+            open_tags.append((name, is_outside, is_article, len(found) if is_named else -1))
+            depth[name] += 1
             outside += is_outside
             article += is_article
     parts.append(html[at:])
     close()
-    return found
+    named += [(first, len(found)) for *_, first in open_tags if first >= 0]
+    return found, named
 
 
 def _is_prose(b: Block) -> bool:
@@ -159,16 +174,37 @@ def _follow(part: list[Block], content: bool) -> None:
             b.good = nearest is not None and bool(labels[nearest])
 
 
-def classify(page: list[Block]) -> list[Block]:
+def _apart(page: list[Block], prose: list[bool], named: list[tuple[int, int]]) -> list[bool]:
+    """Which blocks lie in an element that is named like a part around the main text, and is one.
+
+    An element that has most of the page's prose is none of them. It must also
+    have the page's title, or else its article, as reader comments can be longer
+    than what they are about.
+    """
+    def running(values) -> list[int]:
+        return [0, *accumulate(values)]
+    size = running(len(b.text) if is_prose else 0 for b, is_prose in zip(page, prose))
+    signs = running(b.title and not b.outside for b in page)
+    if not signs[-1]:
+        signs = running(b.article and not b.outside for b in page)
+    edges = [0] * (len(page) + 1)
+    for first, last in named:
+        if 2 * (size[last] - size[first]) <= size[-1] or signs[-1] and signs[last] == signs[first]:
+            edges[first] += 1
+            edges[last] -= 1
+    return [n > 0 for n in accumulate(edges[:-1])]
+
+
+def classify(page: list[Block], named: list[tuple[int, int]]) -> list[Block]:
     """Set ``good`` of every block, first by itself, then by its neighbours."""
     links = [False, *(b.linked > MAX_LINK_SHARE * len(b.text) for b in page), False]
     prose = [not b.outside and not links[i] and _is_prose(b) for i, b in enumerate(page, 1)]
-    wrappers = {n for b, is_prose in zip(page, prose) if is_prose and len(b.text) >= LONG_PROSE for n in b.named}
-    if all(b.outside or links[i] or not wrappers.issuperset(b.named) for i, b in enumerate(page, 1)):
+    apart = _apart(page, prose, named)
+    if all(b.outside or links[i] or apart[i - 1] for i, b in enumerate(page, 1)):
         # Without any text elsewhere, the prose of the named elements is the main text.
-        wrappers.update(n for b, is_prose in zip(page, prose) if is_prose for n in b.named)
+        apart = [a and not is_prose for a, is_prose in zip(apart, prose)]
     for i, b in enumerate(page, 1):
-        if b.outside or not wrappers.issuperset(b.named):
+        if b.outside or apart[i - 1]:
             b.good = False
         elif links[i]:
             # A single linked line of an article may be its title; several are a list of links.
@@ -186,7 +222,7 @@ def classify(page: list[Block]) -> list[Block]:
 
 def main_text(html: str) -> str:
     """The main text: its blocks in page order with an empty line between them."""
-    return "\n\n".join(b.text for b in classify(blocks(html)) if b.good)
+    return "\n\n".join(b.text for b in classify(*blocks(html)) if b.good)
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -284,6 +285,24 @@ def test_names_do_not_outweigh_long_prose():
     assert html_text.main_text(f"<div id='has-sidebar'><p>{prose}</div><footer>end</footer>") == prose
 
 
+def test_long_prose_around_the_article():
+    """Comments, notices, sidebars and adverts go, also when they are long; anchors without a target are no links."""
+    prose = "This is one of the paragraphs of the text, and it has the words that are in all of them."
+    long = " ".join([prose] * 4)
+    for name in ("comments", "cookie-notice", "sidebar", "advert"):
+        beside = f"<div class='{name}'><p>{long}<p>{long}<p>{long}</div>"
+        for page in (f"<h1>Title</h1><p>{long}{beside}", f"{beside}<h1>Title</h1><p>{long}"):
+            assert html_text.main_text(f"<div class='has-sidebar'>{page}</div>") == f"Title\n\n{long}"
+    assert html_text.main_text(f"<a name='top'><h1>Title</h1><p>{prose}<p><a href='x'>One<p>{prose}") == f"Title\n\n{prose}\n\n{prose}"
+
+
+@pytest.mark.parametrize("part", ["<a b='", "x<", "<script", "<a b=\"x' ", "<div class=ad>x", "<div>", "</"])
+def test_odd_markup_takes_no_longer_than_text(part):
+    began = time.process_time()
+    html_text.main_text("<a b='" + part * (500_000 // len(part)) + "</p>" * 1000)
+    assert time.process_time() - began < 10
+
+
 def test_shards(docs, texts, empty):
     rows = sharding.assign_shards(docs.filter("doc_id != 49"), shards=4).collect()
     shards = {}
