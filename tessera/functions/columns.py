@@ -39,12 +39,38 @@ def filter_present(df: DataFrame, column: str) -> DataFrame:
     return df.filter(c.isNotNull())
 
 
+# A decimal number, with white space around it allowed.
+NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def check_numeric(df: DataFrame, columns: list[str]) -> None:
+    """Raise a ValueError that names the columns in which text is no number.
+
+    Nulls pass, empty text does not. One pass reads only the text columns.
+    """
+    text = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    if not text:
+        return
+    bad = [F.min(F.when(~F.col(f"`{c}`").rlike(NUMBER), F.col(f"`{c}`"))).alias(f"b{i}")
+           for i, c in enumerate(text)]
+    found = {c: v for c, v in zip(text, df.agg(*bad).first()) if v is not None}
+    if found:
+        raise ValueError("text that is no number in " + ", ".join(
+            f"column {c} (such as {v!r})" for c, v in found.items()))
+
+
 def cast_numeric(df: DataFrame, columns: list[str], strict: bool = True) -> DataFrame:
-    """Cast columns to double in one projection; strict mode raises on bad text."""
-    cast = (lambda c: F.col(f"`{c}`").cast("double")) if strict else (
-        lambda c: F.col(f"`{c}`").try_cast("double"))
-    return df.select(*[cast(c).alias(c) if c in columns else F.col(f"`{c}`")
-                       for c in df.columns])
+    """Cast columns to double in one projection.
+
+    Text that is no number raises an error before anything else is computed, or
+    becomes null when not ``strict``.
+    """
+    if strict:
+        check_numeric(df, columns)
+    return df.select(*[F.trim(F.col(f"`{c}`").cast("string")).try_cast("double").alias(c)
+                       if c in columns and isinstance(df.schema[c].dataType, T.StringType)
+                       else F.col(f"`{c}`").cast("double").alias(c) if c in columns
+                       else F.col(f"`{c}`") for c in df.columns])
 
 
 def decode_label(prediction: Column, descriptions: dict[int, str]) -> Column:

@@ -20,10 +20,13 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 import time
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,24 +114,34 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     compiled per step. A path that converges drops out.
     """
     d = len(x_cols)
-    paths = [SvmPath(float(s), float(r)) for s, r in settings]
-    for p in paths:
-        if diverges(p.step, p.reg):
+    data = rows.select(y_col, *x_cols)
+
+    def gradients(current: np.ndarray, active: list[int]) -> np.ndarray:
+        sums = _slot_sums(data, _gradient_sums(current, x_cols, y_col))
+        n = sums.get(-1, 0.0)
+        total = np.array([sums.get(i, 0.0) for i in range(len(active) * d)])
+        return total.reshape(-1, d) / n if n else np.zeros((len(active), d))
+    return _descend([SvmPath(float(s), float(r)) for s, r in settings], d, gradients, iterations,
+                    tol, early_stop)
+
+
+def _descend(paths: list[SvmPath], d: int, gradients, iterations: int, tol: float,
+             early_stop: bool) -> list[SvmPath]:
+    """Advance all paths together; ``gradients(weights, active)`` gives one mean
+    subgradient for each path that has not converged."""
+    for step, reg in dict.fromkeys((p.step, p.reg) for p in paths):
+        if diverges(step, reg):
             log.warning("SVM step %s with reg %s diverges: step*reg > 2, weights grow and "
-                        "flip sign every iteration", p.step, p.reg)
+                        "flip sign every iteration", step, reg)
     weights = [np.zeros(d) for _ in paths]
     active = list(range(len(paths)))
-    data = rows.select(y_col, *x_cols)
     start = time.perf_counter()
     for t in range(1, iterations + 1):
         if not active:
             break
-        current = np.stack([weights[k] for k in active])
-        sums = _slot_sums(data, _gradient_sums(current, x_cols, y_col))
-        n = sums.get(-1, 0.0)
+        found = gradients(np.stack([weights[k] for k in active]), active)
         still = []
-        for j, k in enumerate(active):
-            g = np.array([sums.get(j * d + i, 0.0) for i in range(d)]) / n if n else np.zeros(d)
+        for g, k in zip(found, active):
             p = paths[k]
             eta = p.step / math.sqrt(t)
             w_new = weights[k] * (1.0 - eta * p.reg) - eta * g
@@ -145,6 +158,95 @@ def train_paths(rows: DataFrame, x_cols: list[str], settings: list[tuple[float,
     return paths
 
 
+@dataclass
+class Scale:
+    """How one fold's models see a row: (x - mean) / deviation, and 0 where the
+    deviation is 0 or undefined. A missing value takes the mean."""
+
+    means: list[float]
+    stddevs: list[float | None]
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        return (np.array(self.means, dtype=float),
+                np.array([1.0 / s if s else 0.0 for s in self.stddevs], dtype=float))
+
+
+def _scaled(x: np.ndarray, mean: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    out = (x - mean) * factor
+    out[np.isnan(out)] = 0.0
+    return out
+
+
+# Task functions call this helper; ship it by value so executors need only NumPy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def train_folds(rows: DataFrame, x_cols: list[str], fold_col: str, scales: list[Scale],
+                settings: list[tuple[float, float]], iterations: int, tol: float = 0.001,
+                y_col: str = "y") -> list[list[SvmPath]]:
+    """One path per fold and (step, reg), trained on the rows outside the fold.
+
+    ``rows`` holds unscaled features (null where a value is missing), ``y`` in
+    {-1, 1} and the fold, a number below ``len(scales)``; it should be cached.
+    Every iteration is one pass over it for all folds and settings together.
+    """
+    d, n_folds = len(x_cols), len(scales)
+    paths = [SvmPath(float(s), float(r)) for _ in scales for s, r in settings]
+    fold_of = np.repeat(np.arange(n_folds), len(settings))
+    shapes = [s.arrays() for s in scales]
+    data = rows.select(y_col, fold_col, *x_cols)
+
+    def gradients(current: np.ndarray, active: list[int]) -> np.ndarray:
+        mine = fold_of[active]
+
+        def run(batches):
+            total = np.zeros(current.shape)
+            n = np.zeros(n_folds)
+            for pdf in batches:
+                x, y = pdf[x_cols].to_numpy(dtype=float), pdf[y_col].to_numpy(dtype=float)
+                fold = pdf[fold_col].to_numpy()
+                for f, (mean, factor) in enumerate(shapes):
+                    use, own = fold != f, mine == f
+                    z, label = _scaled(x[use], mean, factor), y[use]
+                    n[f] += len(label)
+                    c = np.where(label[:, None] * (z @ current[own].T) < 1.0, -label[:, None], 0.0)
+                    total[own] += c.T @ z
+            yield pd.DataFrame({"slot": np.arange(-n_folds, total.size, dtype="int32"),
+                                "total": np.concatenate([n, total.ravel()])})
+        sums = _slot_sums(data, run)
+        n = np.array([sums.get(f - n_folds, 0.0) for f in range(n_folds)])
+        total = np.array([sums.get(i, 0.0) for i in range(current.size)]).reshape(current.shape)
+        return total / np.maximum(n[mine], 1.0)[:, None]
+    _descend(paths, d, gradients, iterations, tol, early_stop=True)
+    return [paths[f * len(settings):(f + 1) * len(settings)] for f in range(n_folds)]
+
+
+def fold_aucs(rows: DataFrame, x_cols: list[str], fold_col: str, scales: list[Scale],
+              weights: list[list[np.ndarray]], y_col: str = "y") -> list[list[float | None]]:
+    """(TPR + TNR) / 2 of each fold's weight vectors on the rows of that fold, in one pass."""
+    shapes = [s.arrays() for s in scales]
+    stacked = [np.stack(w) for w in weights]
+    k = len(weights[0])
+
+    def run(batches):
+        hits = np.zeros((len(shapes), 2, k + 1))  # by fold and label: correct ones by model, rows
+        for pdf in batches:
+            x, y = pdf[x_cols].to_numpy(dtype=float), pdf[y_col].to_numpy(dtype=float)
+            fold = pdf[fold_col].to_numpy()
+            for f, (mean, factor) in enumerate(shapes):
+                for label in (0, 1):
+                    use = (fold == f) & ((y > 0) == bool(label))
+                    right = ((_scaled(x[use], mean, factor) @ stacked[f].T) > 0) == bool(label)
+                    hits[f, label, :k] += right.sum(axis=0)
+                    hits[f, label, k] += use.sum()
+        yield pd.DataFrame({"slot": np.arange(hits.size, dtype="int32"), "total": hits.ravel()})
+    sums = _slot_sums(rows.select(y_col, fold_col, *x_cols), run)
+    hits = np.array([sums.get(i, 0.0) for i in range(len(shapes) * 2 * (k + 1))])
+    hits = hits.reshape(len(shapes), 2, k + 1)
+    return [[float((h[0, i] / h[0, k] + h[1, i] / h[1, k]) / 2) if h[0, k] and h[1, k] else None
+             for i in range(k)] for h in hits]
+
+
 def _hit_counts(weights: np.ndarray, x_cols: list[str], y_col: str):
     """Per-task counts of positives, negatives and, per weight vector, true
     positives and true negatives of the predictions (margin > 0)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -343,6 +343,27 @@ def _finish(spark: SparkSession, run: DigitRun, model, job: str, out: str | None
     return scored
 
 
+@releases_caches
+def digit_forest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify new images by a forest, with the support that each prediction has.
+
+    The report compares the forest with the default tree on the test rows.
+    Writes the scores, the invalid images and the report.
+    """
+    run = DigitRun.prepare(spark, root)
+    model = tree.forest(run.train_rows())
+    test = run.split("test")
+    report = {"counts": run.counts(), "test_accuracy": {
+        "forest": tree.accuracy(model, test), "tree": tree.accuracy(run.fit(*tree.DEFAULT_TREE).model, test)}}
+    base = output_dir(spark, "digit_forest_job", out)
+    write_output(spark, digit_pixel_issues(spark, root), join_path(base, "quarantine"))
+    support = F.array_max(vector_to_array("probability"))
+    scored = write_output(spark, tree.predictions(model, run.new_images())
+                          .select("image_id", "prediction", support.alias("support")), join_path(base, "scored"))
+    save_report(spark, report, join_path(base, "report"))
+    return scored
+
+
 @releases_caches
 def digit_tree_job(spark: SparkSession, root: str, impurity: str = "entropy",
                    max_depth: int = 5, max_bins: int = 5, out: str | None = None) -> DataFrame:

@@ -139,9 +139,14 @@ class PassengerRun:
 
     @classmethod
     def prepare(cls, spark: SparkSession, root: str, seed: int = 42) -> PassengerRun:
+        return cls.of(spark, root, labelled_examples(spark, root, seed))
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, examples: DataFrame) -> PassengerRun:
+        """A run over encoded examples with a label and their split."""
         # Collapse repeats once: the fit and the standardised table both read
         # the cached examples, then only the standardised table stays cached.
-        examples = persist(labelled_examples(spark, root, seed))
+        examples = persist(examples)
         state = PassengerState.fit(examples.filter(F.col("split") == "train"))
         std = persist(examples.select("passenger_id", "split", "label",
                                       *[c.alias(x) for c, x in
@@ -212,7 +217,7 @@ def current_versions(new: DataFrame) -> DataFrame:
                                            for c in ["submitted_at", *rest]])
 
 
-def _auc_table(scored: DataFrame, group: str = "split") -> DataFrame:
+def auc_table(scored: DataFrame, group: str = "split") -> DataFrame:
     """Rows, positives, hard AUC (one aggregate) and exact margin AUC per group."""
     y, pred = F.col("label"), F.col("prediction")
     counts = scored.groupBy(group).agg(
@@ -227,7 +232,7 @@ def _auc_table(scored: DataFrame, group: str = "split") -> DataFrame:
 
 
 def evaluate(run: PassengerRun, weights, split: str) -> dict:
-    row = _auc_table(run.scored(weights, [split])).first()
+    row = auc_table(run.scored(weights, [split])).first()
     if row is None:
         return {"n_rows": 0, "n_pos": 0, "auc_hard": None, "auc_margin": None}
     return row.asDict()
@@ -373,7 +378,7 @@ def svm_auc(spark: SparkSession, root: str) -> DataFrame:
     """Hard and margin AUC of the default SVM on validation and test rows."""
     run = PassengerRun.prepare(spark, root)
     w, _ = svm.train(run.train_rows(), X, *DEFAULT_SVM)
-    return finished(spark, _auc_table(run.scored(w, ["validation", "test"])))
+    return finished(spark, auc_table(run.scored(w, ["validation", "test"])))
 
 
 @releases_caches
