@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled texts is indexed by TF-IDF vectors over the terms
-that tell the two labels apart: words and their first letters, so that
-inflected forms meet. The nearest examples of a text are found exactly by
+A bounded sample of labelled texts is indexed by TF-IDF vectors over words and
+their first letters, so that inflected forms meet. Terms weigh more the better
+they tell the two labels apart, and those that differ no more than by chance
+are left out: cosines over all of them follow the topic of a text instead. The nearest examples of a text are found exactly by
 cosine through an inverted index in blocks: the largest weight of each term in
 each block bounds what the block can hold, and blocks that cannot reach the
 nearest found so far are skipped. The neighbours' votes, weighted by
@@ -23,11 +24,10 @@ from tessera.llm.tokens import find_words, mix, no_nulls, pieces, ranges
 
 # Labelled texts that are learned from, at most, per label.
 MAX_EXAMPLES = 4_000
-# Terms of the vectors, and how many examples must hold one.
-MAX_TERMS = 4_096
+# How many examples must hold a term of the vectors.
 MIN_EXAMPLES = 3
 # A term tells the labels apart if its shares differ by this factor and so many standard errors.
-MIN_RATIO, MIN_GAP = 4.0, 3.5
+MIN_RATIO, MIN_GAP = 4.0, 1.6
 NEIGHBOURS = 15
 BLOCK = 512
 PREFIXES = (4, 5, 6)
@@ -88,13 +88,25 @@ def _term_counts(batches):
                                      ["term", "clean", "toxic"])
 
 
+def _text_counts(terms: np.ndarray):
+    """In how many texts each of the given terms occurs, summed within the task."""
+    def run(batches):
+        total = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            for _, part in pieces(no_nulls(batch.column("text"))):
+                total += np.bincount(np.searchsorted(terms, text_terms(part, terms)[1]), minlength=len(terms))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["number", "texts"])
+    return run
+
+
 def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray):
-    """Unit TF-IDF vectors of a piece of texts as (row, term number, weight)."""
+    """Unit TF-IDF vectors of a piece of texts as (row, term number, weight), and their lengths before."""
     row, term, count = text_terms(texts, terms)
     number = np.searchsorted(terms, term)
     weight = (1 + np.log(count)) * idf[number]
     norm = np.sqrt(np.bincount(row, weight ** 2, len(texts)))
-    return row, number, weight / norm[row]
+    return row, number, weight / norm[row], norm
 
 
 @dataclass
@@ -142,12 +154,14 @@ class BlockIndex:
         return best, cosine
 
 
-def _evidence(labels: np.ndarray, best: np.ndarray, cosine: np.ndarray) -> tuple[float, float]:
-    """Vote of the neighbours between -1 and 1, and the same times their mean similarity."""
+def _evidence(labels: np.ndarray, best: np.ndarray, cosine: np.ndarray, norm: float) -> tuple[float, float, float]:
+    """Vote of the neighbours between -1 and 1, the same times their mean similarity, and times
+    how much the text's terms tell: a few weak ones can be close to an example too."""
     if not len(best):
-        return 0.0, 0.0
+        return 0.0, 0.0, 0.0
     signed = cosine * (2.0 * labels[best] - 1)
-    return signed.sum() / cosine.sum(), signed.sum() / NEIGHBOURS
+    vote = signed.sum() / cosine.sum()
+    return vote, signed.sum() / NEIGHBOURS, vote * np.log1p(norm)
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -194,24 +208,28 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     chosen = (examples.select("text", "label").mapInArrow(_term_counts, "term long, clean long, toxic long")
               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
               .filter(F.col("clean") + F.col("toxic") >= MIN_EXAMPLES).withColumn("gap", gap)
-              .filter(telling & (F.col("gap") >= MIN_GAP))
-              .orderBy(F.desc("gap"), "term").limit(MAX_TERMS).toArrow())
+              .filter(telling & (F.col("gap") >= MIN_GAP)).select("term", "gap").toArrow())
     terms = np.asarray(chosen["term"]).view(np.uint64)
     order = np.argsort(terms)
     terms = terms[order]
-    idf = np.log(sum(n) / (np.asarray(chosen["clean"]) + np.asarray(chosen["toxic"]))[order]) + 1
+    texts = (table.select("text").mapInArrow(_text_counts(terms), "number long, texts long")
+             .groupBy("number").agg(F.sum("texts").alias("texts")).toArrow())
+    known = np.ones(len(terms))
+    known[np.asarray(texts["number"])] = np.asarray(texts["texts"])
+    idf = (np.log(table.count() / known) + 1) * np.asarray(chosen["gap"])[order] ** 2
 
     def example_vectors(batches):
         for batch in batches:
             for first, part in pieces(no_nulls(batch.column("text"))):
-                row, number, weight = _vectors(part, terms, idf)
+                row, number, weight, norm = _vectors(part, terms, idf)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(part)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(first, len(part)), batch.column("label").slice(first, len(part)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(number.astype(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(weight))], ["id", "label", "terms", "weights"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(weight)), pa.array(norm)],
+                    ["id", "label", "terms", "weights", "norm"])
 
-    vectors = (examples.mapInArrow(example_vectors, f"id {kind}, label int, terms array<long>, weights array<double>")
+    vectors = (examples.mapInArrow(example_vectors, f"id {kind}, label int, terms array<long>, weights array<double>, norm double")
                .orderBy("label", "id").toArrow().combine_chunks())
     labels = np.asarray(vectors["label"])
     ids = vectors["id"].combine_chunks()
@@ -220,28 +238,31 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id"
     number, weight = np.asarray(lists.flatten()), np.asarray(vectors["weights"].combine_chunks().flatten())
     index = BlockIndex.build(row, number, weight, labels, len(terms))
     cuts = np.searchsorted(row, np.arange(len(labels) + 1))
-    told = np.array([_evidence(labels, *index.nearest(number[a:b], weight[a:b], without=i)) if b > a else (0.0, 0.0)
-                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]).reshape(-1, 2)
+    norms = np.asarray(vectors["norm"])
+    told = np.array([_evidence(labels, *index.nearest(number[a:b], weight[a:b], without=i), norms[i]) if b > a else (0.0,) * 3
+                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]).reshape(-1, 3)
     # Examples stand for all labelled rows of their label.
     stand_for = np.array([totals.get(v, 0) / n[v] for v in (0, 1)])
     if len(set(labels.tolist())) == 2:
         model = _fit(told, labels, stand_for[labels])
     else:
-        model = np.array([30.0 if len(labels) and labels[0] else -30.0, 0.0, 0.0])
-    shared = spark.sparkContext.broadcast((terms, idf, index, ids, model))
+        model = np.array([30.0 if len(labels) and labels[0] else -30.0, 0.0, 0.0, 0.0])
+    shared = spark.sparkContext.broadcast((terms, idf, index, ids, {v: i for i, v in enumerate(ids.to_pylist())}, model))
 
     def score(batches):
-        terms, idf, index, ids, model = shared.value
+        terms, idf, index, ids, row_of, model = shared.value
         for batch in batches:
+            # An example has no say in its own score.
+            own = [row_of.get(v, -1) for v in batch.column("id").to_pylist()]
             for first, part in pieces(no_nulls(batch.column("text"))):
-                row, number, weight = _vectors(part, terms, idf)
+                row, number, weight, norm = _vectors(part, terms, idf)
                 cuts = np.searchsorted(row, np.arange(len(part) + 1))
-                told = np.zeros((len(part), 2))
+                told = np.zeros((len(part), 3))
                 found = [(np.empty(0, np.int64), np.empty(0))] * len(part)
                 for i in np.flatnonzero(np.diff(cuts)):
                     a, b = cuts[i], cuts[i + 1]
-                    found[i] = index.nearest(number[a:b], weight[a:b])
-                    told[i] = _evidence(index.labels, *found[i])
+                    found[i] = index.nearest(number[a:b], weight[a:b], without=own[first + i])
+                    told[i] = _evidence(index.labels, *found[i], norm[i])
                 ends = pa.array(np.append(0, np.cumsum([len(f[0]) for f in found])).astype(np.int32))
                 logit = np.clip(model[0] + told @ model[1:], -30, 30)
                 yield pa.RecordBatch.from_arrays([

@@ -243,6 +243,24 @@ def test_block_index_is_exact():
             assert found == pytest.approx(np.sort(dense @ dense[i])[::-1][:len(found)])
 
 
+def test_rare_toxic_words_are_enough(spark):
+    """Fifty made-up bad words, each in four examples only, give most other texts with them away."""
+    rng = random.Random(6)
+    bad = ["".join(rng.choices("bcdfgz", k=7)) for _ in range(50)]
+    common = sorted(set(sentence(rng, 100).split()))
+    def text(*more):
+        words = rng.choices(common, k=40) + list(more)
+        rng.shuffle(words)
+        return " ".join(words)
+    rows = [(i, text(bad[i % 50]) if i < 200 else text(), int(i < 200)) for i in range(400)]
+    rows += [(i, text(bad[i % 50]) if i < 500 else text(), int(i < 500)) for i in range(400, 600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    scored = {r["doc_id"]: r for r in toxicity.toxicity_scores(table.drop("toxic"), table.filter("doc_id < 400")).collect()}
+    assert sum(scored[i]["score"] >= 0.5 for i in range(400, 500)) >= 80
+    assert sum(scored[i]["score"] >= 0.5 for i in range(500, 600)) <= 10
+    assert all(i not in scored[i]["neighbours"] for i in range(400))
+
+
 def test_chat_round_trip(spark):
     rows = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", r"<s\> </s\\> [INST\]"), (1, 2, "assistant", None),
             (1, 3, "assistant", "again"), (2, 0, None, "x"), (None, 0, "user", "[INST][/INST]"), (2, 0, None, "x")]
