@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import materialize, whole_text, without_white_space
+from tessera.llm.scratch import as_rows, materialize, whole_text, without_white_space
 
 # The sketch reports at most this many digests, which bounds the broadcast.
 HEAVY_ITEMS = 1_000
@@ -66,10 +66,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Rows are found again by id and text together, so ids may be null or shared.
     """
     stay = (mark_copies(docs, id_col, text_col).filter("kept")
-            .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), F.col("chars").alias("_chars"))
-            .agg(F.max("repeats").alias("_repeats")))
+            .groupBy(F.col(id_col).alias("stay_id"), F.col("text_sha256").alias("stay_digest"), F.col("chars").alias("stay_chars"))
+            .agg(F.max("repeats").alias("repeats")))
     text = whole_text(text_col)
-    found = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (F.length(text) == F.col("_chars"))
-                      & (F.sha2(without_white_space(text), 256) == F.col("_digest")))
-    once, repeated = found.filter("_repeats = 1"), found.filter("_repeats > 1")
-    return once.unionByName(repeated.dropDuplicates(["_digest"])).select(*docs.columns)
+    table = as_rows(docs, id=F.col(id_col), chars=F.length(text), digest=F.sha2(without_white_space(text), 256))
+    found = table.join(stay, F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("chars") == F.col("stay_chars"))
+                       & (F.col("digest") == F.col("stay_digest")))
+    once, repeated = found.filter("repeats = 1"), found.filter("repeats > 1")
+    return once.unionByName(repeated.dropDuplicates(["digest"])).select("row.*")

@@ -15,7 +15,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import materialize, running_sums, whole_text
+from tessera.llm.scratch import as_rows, materialize, running_sums, whole_text
 
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 1 << 22
@@ -99,12 +99,18 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                     F.xxhash64("id", "epoch", F.lit(seed + 2)).alias("place")))
 
 
-def apply_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+              **options) -> DataFrame:
     """The documents as often as the mix uses them, with all their columns.
 
-    Ids must be unique; run exact de-duplication first.
+    Ids may be null or shared. Rows that repeat id, text and source are used as
+    often as all of them together, each time with the other columns of one of them.
     """
-    uses = (mix(docs, id_col, **options).groupBy(F.col(id_col).alias("_id"))
-            .agg(F.count(F.lit(1)).cast("int").alias("_uses")))
-    return (docs.join(uses, F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_uses", F.explode(F.array_repeat(F.lit(0), F.col("_uses")))).select(*docs.columns))
+    key = F.xxhash64(id_col, text_col, source_col)
+    uses = mix(docs.select(key.alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source")), "id",
+               **options).groupBy(F.col("id").alias("key")).agg(
+        F.count(F.lit(1)).cast("int").alias("uses"), F.count_if(F.col("epoch") == 0).alias("rows"))
+    found = as_rows(docs, key=key).join(uses, "key")
+    once, repeated = found.filter("rows = 1"), found.filter("rows > 1")
+    return (once.unionByName(repeated.dropDuplicates(["key"]))
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("uses")))).select("row.*"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.scratch import materialize, whole_text
+from tessera.llm.scratch import as_rows, materialize, whole_text
 from tessera.llm.tokens import find_words, mix, no_nulls, pieces
 
 SHINGLE_WORDS = 5
@@ -149,7 +149,7 @@ def _joined(parts: list[pa.RecordBatch], keys: list[str]):
     return table, np.append(_starts(table, keys), table.num_rows)
 
 
-def _tree(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def tree(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Smallest member of the component of each of n nodes."""
     root = np.arange(n)
     while True:
@@ -189,7 +189,7 @@ def _prune(batches):
                 if not len(left):
                     break
             if len(left):
-                root = _tree(b - a, left, right)
+                root = tree(b - a, left, right)
                 joined = np.flatnonzero(root != np.arange(b - a))
                 members.append(a + joined)
                 roots.append(a + root[joined])
@@ -199,7 +199,7 @@ def _prune(batches):
                 ["a", "b"])
 
 
-def _overlaps(sets: np.ndarray, count: np.ndarray) -> np.ndarray:
+def overlaps(sets: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Sizes of the pairwise intersections of sets, by products of membership tables."""
     order = np.argsort(sets, kind="stable")
     owner = np.repeat(np.arange(len(count)), count)[order]
@@ -230,14 +230,14 @@ def _verify(threshold: float):
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 found = [shingle_sets(p) for _, p in pieces(texts.slice(a, b - a))]
                 count = np.concatenate([c for _, c in found])
-                common = _overlaps(np.concatenate([s for s, _ in found]), count)
+                common = overlaps(np.concatenate([s for s, _ in found]), count)
                 left, right = _pairs(part[a:b], low[a], high[a])
                 both = common[left, right].astype(np.float64)
                 alike = both >= threshold * (count[left] + count[right] - both) - 1e-9
                 left, right = left[alike], right[alike]
                 np.add.at(links, a + left, copies[a + right])
                 np.add.at(links, a + right, copies[a + left])
-                roots[a:b] = a + _tree(b - a, left, right)
+                roots[a:b] = a + tree(b - a, left, right)
             yield pa.RecordBatch.from_arrays([
                 table["node"].combine_chunks(), table["node"].take(pa.array(roots)).combine_chunks(),
                 pa.array(links)], ["a", "b", "links"])
@@ -307,12 +307,12 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Documents are told apart by id and text together, so ids may be null or
     shared. Rows that repeat both stay once.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), whole_text(text_col)))
-    classes = near_duplicates(keyed.select("_key", text_col), "_key", text_col, **options).select("_key", "class_id")
-    named = keyed.groupBy("_key").agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("n"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "n")).alias("first")
-    stay = materialize(classes.distinct().join(named, "_key").groupBy("class_id").agg(first)
-                       .select("first._key", F.col("first.n").alias("_repeats")), "kept-texts")
-    found = keyed.join(stay, "_key")
-    once, repeated = found.filter("_repeats = 1"), found.filter("_repeats > 1")
-    return once.unionByName(repeated.dropDuplicates(["_key"])).select(*docs.columns)
+    keyed = as_rows(docs, key=F.xxhash64(F.col(id_col), whole_text(text_col)), id=F.col(id_col), text=F.col(text_col))
+    classes = near_duplicates(keyed.select("key", "text"), "key", "text", **options).select("key", "class_id")
+    named = keyed.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key", "n")).alias("first")
+    stay = materialize(classes.distinct().join(named, "key").groupBy("class_id").agg(first)
+                       .select("first.key", F.col("first.n").alias("repeats")), "kept-texts")
+    found = keyed.select("row", "key").join(stay, "key")
+    once, repeated = found.filter("repeats = 1"), found.filter("repeats > 1")
+    return once.unionByName(repeated.dropDuplicates(["key"])).select("row.*")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import materialize, whole_text, words
+from tessera.llm.scratch import as_rows, materialize, whole_text, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -213,7 +213,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
             .withColumnRenamed("id", id_col))
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    good = judge(docs, id_col, **columns).filter("kept").select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(good, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+              source_col: str = "source") -> DataFrame:
+    """The documents that pass, with all their columns.
+
+    Each is judged by itself, so ids may be null or shared; repeated rows stay repeated.
+    """
+    key = F.xxhash64(id_col, text_col, lang_col, source_col)
+    judged = judge(docs.select(key.alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
+                               F.col(source_col).alias("source")), "id")
+    good = judged.filter("kept").select(F.col("id").alias("key")).distinct()
+    return as_rows(docs, key=key).join(good, "key", "left_semi").select("row.*")

@@ -29,6 +29,12 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def as_rows(docs: DataFrame, **values: Column) -> DataFrame:
+    """The documents in one column ``row`` beside the named values, so that no column names clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       *[v.alias(name) for name, v in values.items()])
+
+
 def without_white_space(text: Column) -> Column:
     return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), WHITE_SPACE, text)
 

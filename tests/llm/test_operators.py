@@ -351,6 +351,26 @@ def test_mix(spark, docs, texts, empty):
     assert -(p * np.log(p)).sum() / np.log(3) == pytest.approx(0.9, abs=1e-3)
 
 
+def test_stages_take_any_ids_and_column_names(spark):
+    """Null and shared ids, and columns named like those that the operators add inside."""
+    rng = random.Random(9)
+    names = ["doc_id", "text", "lang", "source", "_id", "_key", "_uses", "_digest", "key", "row", "id", "uses", "repeats", "a.b"]
+    good = [(None if i % 2 else 1, sentence(rng, 90), "en", "a" if i < 30 else "b", *[str(i)] * 10) for i in range(40)]
+    poor = [(1, "too short", "en", "a", *["x"] * 10), (None, "so " * 200, "en", "a", *["x"] * 10)]
+    docs = spark.createDataFrame(good + poor, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    left = quality.keep_good(docs)
+    assert left.columns == names
+    assert left.filter("_id = 'x'").count() == 0 and left.count() >= 36
+    clean = docs.filter("_id != 'x'")
+    for drop in (exact_dedup.drop_copies, near_duplicates.keep_one_each):
+        assert Counter(map(tuple, drop(clean).collect())) == Counter(good)
+    uses = Counter(r["_id"] for r in mixing.apply_mix(clean, max_repeats=2.0).collect())
+    assert all(uses[str(i)] == 1 for i in range(30)) and all(1 <= uses[str(i)] <= 2 for i in range(30, 40))
+    assert sum(uses.values()) > 40
+    twice = mixing.apply_mix(clean.unionByName(clean), max_repeats=1.0)
+    assert twice.count() == 80
+
+
 @pytest.mark.parametrize("query", ["quality_verdicts", "exact_copies", "near_copies", "page_texts"])
 def test_queries_keep_every_row(spark, sf, query):
     got = getattr(queries, query)(spark, sf)
