@@ -7,11 +7,11 @@ threshold is below ``MISS``, the pair is dropped. Pairs that survive are
 verified on the whole shingle sets.
 
 Only what links connect is asked for, so most pairs of a large bucket need no
-comparison. First every node is compared with the first one of its bucket.
-Nodes that this connects are not compared with each other again: later rounds
-look at buckets that still hold several components, first at the most similar
-pair between two components and then at all pairs between them. A bucket whose
-nodes all belong together is done after the first round, however many they are.
+verification. First every node is paired with the first one of its bucket, then
+each component with the node most similar to it in every bucket. What is left
+are nodes that may reach the threshold but are not connected yet: these are
+grouped, and only pairs of different components within a group are verified,
+in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.near_duplicates import shingle_sets, whole_groups
+from tessera.llm.near_duplicates import overlaps, shingle_sets, tree, whole_groups
 from tessera.llm.scratch import materialize
 from tessera.llm.tokens import mix, no_nulls, pieces, ranges
 
@@ -137,10 +137,18 @@ def _pairs(edges: np.ndarray, most: int = 200_000):
         first = last
 
 
+def _forest(n: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same of n rows as the given ones, fewer than n."""
+    root = tree(n, left, right)
+    joined = np.flatnonzero(root != np.arange(n))
+    return joined, root[joined]
+
+
 def _compare_blocks(threshold: float, best_only: bool):
     """Pairs of nodes of different components in each block that may reach the threshold.
 
-    With ``best_only`` these are the most similar pairs between two components of a block.
+    With ``best_only`` these are the most similar pair of each component, else as
+    many pairs as connect what all of them connect.
     """
     def run(batches):
         for table, edges in whole_groups(batches, _BLOCK_KEYS):
@@ -151,18 +159,38 @@ def _compare_blocks(threshold: float, best_only: bool):
                 apart = (root[left] != root[right]) & ((low[left] == high[left]) | (home[left] != home[right]))
                 left, right = left[apart], right[apart]
                 alive, share = surviving(signature, left, right, threshold)
-                found.append((left[alive], right[alive], share))
-            left, right, share = map(np.concatenate, zip(*found))
+                left, right = left[alive], right[alive]
+                found.append((left, right, share) if best_only else _forest(len(node), left, right))
+            left, right, *share = map(np.concatenate, zip(*found))
             if best_only:
-                roots = np.sort([root[left], root[right]], axis=0)
-                order = np.lexsort((-share, roots[1], roots[0]))
+                group = np.searchsorted(edges, np.tile(left, 2), "right")
+                own = np.concatenate([root[left], root[right]])
+                order = np.lexsort((-np.tile(share[0], 2), own, group))
                 new = np.ones(len(order), bool)
-                new[1:] = (np.diff(roots[:, order]) != 0).any(0)
-                left, right = left[order[new]], right[order[new]]
+                new[1:] = (np.diff(group[order]) != 0) | (np.diff(own[order]) != 0)
+                chosen = np.unique(order[new] % max(len(left), 1))
+                left, right = left[chosen], right[chosen]
             yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right])], ["a", "b"])
     return run
 
 
+def _verify_blocks(threshold: int):
+    """Links between different components in each block, by the whole shingle sets."""
+    def run(batches):
+        for table, edges in whole_groups(batches, _BLOCK_KEYS):
+            node, root, home, low, high = (np.asarray(table[c]) for c in ("node", "root", "home", "low", "high"))
+            lists = table["shingles"].combine_chunks()
+            ends = np.asarray(lists.offsets) - lists.offsets[0].as_py()
+            shingles, count = np.asarray(lists.flatten()), np.diff(ends)
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                common = overlaps(shingles[ends[a]:ends[b]], count[a:b]).astype(np.int64)
+                alike = 100 * common >= threshold * (count[a:b, None] + count[None, a:b] - common)
+                left, right = np.nonzero(np.triu(alike & (root[a:b, None] != root[None, a:b]), 1))
+                left, right = _forest(b - a, left, right)
+                yield pa.RecordBatch.from_arrays([pa.array(node[a + left]), pa.array(node[a + right])], ["a", "b"])
+    return run
+
+
 _BLOCK_KEYS = ["key", "low", "high"]
 
 
@@ -235,11 +263,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stars = members.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     links = verified(with_both(stars, signatures, "signature").mapInArrow(_compare_rows(threshold / 100), "a long, b long"))
-    for best_only in (True, False):
-        placed = members.join(components(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        met_again = (_blocks(placed).join(signatures, "node").repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)
-                     .mapInArrow(_compare_blocks(threshold / 100, best_only), "a long, b long").distinct())
-        links = links.unionByName(verified(met_again))
+
+    def in_blocks(keyed: DataFrame, values: DataFrame) -> DataFrame:
+        placed = keyed.join(components(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        return (_blocks(placed).join(values, "node").repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS))
+
+    pair = "a long, b long"
+    links = links.unionByName(verified(in_blocks(members, signatures).mapInArrow(
+        _compare_blocks(threshold / 100, best_only=True), pair).distinct()))
+    alike = in_blocks(members, signatures).mapInArrow(_compare_blocks(threshold / 100, best_only=False), pair)
+    groups = components(alike).withColumnRenamed("root", "key")
+    links = links.unionByName(materialize(
+        in_blocks(groups, sets).mapInArrow(_verify_blocks(threshold), pair), "links"))
 
     roots = nodes.select("sum", "xor", "node").join(components(links), "node", "left") \
         .select("sum", "xor", F.coalesce("root", "node").alias("root"))
