@@ -57,7 +57,7 @@ def margin_auc(df: DataFrame, group_cols: list[str], label: str = "label",
 
 
 def approx_margin_auc(df: DataFrame, group_cols: list[str], label: str = "label",
-                      score: str = "margin", bins: int = 4000) -> DataFrame:
+                      score: str = "margin", bins: int = 500) -> DataFrame:
     """ROC AUC from a histogram of scores cut at approximate quantiles.
 
     Two passes and no sort: one for the cut points, one for per-bin class

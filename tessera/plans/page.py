@@ -186,13 +186,13 @@ def no_null_feature():
 @releases_caches
 def page_sentinel_filter(spark: SparkSession, root: str) -> DataFrame:
     """Pages without the '?' sentinel in any text column, with category and label."""
-    return kept_pages(spark, root).select("urlid", CATEGORY, "label")
+    return kept_pages(spark, root, columns=["urlid", CATEGORY, "label"]).select("urlid", CATEGORY, "label")
 
 
 @releases_caches
 def page_category_indicators(spark: SparkSession, root: str) -> DataFrame:
     """One row per (kept page, vocabulary value) with the 0/1 indicator."""
-    kept = kept_pages(spark, root)
+    kept = kept_pages(spark, root, columns=["urlid", CATEGORY])
     vocab = learn_vocabulary(kept.filter(F.col("split") == "train"))
     entries = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(n).alias("indicator_name"),
                                  ind.alias("value"))
@@ -224,7 +224,7 @@ def page_prep_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
 @releases_caches
 def page_minmax_stats(spark: SparkSession, root: str) -> DataFrame:
     """Min and max of every unscaled feature over train rows."""
-    kept = kept_pages(spark, root)
+    kept = kept_pages(spark, root, columns=["urlid", CATEGORY, *NUMERIC])
     prep = PagePrep.fit(kept.filter(F.col("split") == "train"))
     rows = [(i, n, prep.mins[i], prep.maxs[i]) for i, n in enumerate(prep.names)]
     return spark.createDataFrame(rows, "position int, feature string, min double, max double")
