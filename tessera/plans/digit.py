@@ -304,24 +304,23 @@ TRIAL_SCHEMA = ("trial_no int, sweep string, impurity string, max_depth int, max
                 "accuracy double, seconds double")
 
 
-def run_trials(run: DigitRun, trials: list[tuple], parallelism: int = tree.PARALLEL_FITS) -> list[dict]:
-    """Fit every distinct trial setting (several at a time), then score all of
-    them on validation rows in a single pass."""
-    # The learner is deterministic, so trials with equal settings share one fit.
+def run_trials(run: DigitRun, trials: list[tuple]) -> list[dict]:
+    """Fit the deepest tree of each (impurity, bins), read the shallower ones off
+    it, and score all of them on validation rows in a single pass.
+
+    A trial's ``seconds`` are those of the fit it was read from, plus its share
+    of the scoring.
+    """
+    # The learner is deterministic, so trials with equal settings share one tree.
     distinct = list(dict.fromkeys(t[1:] for t in trials))
-    fitted = dict(zip(distinct, tree.fit_many(run.train_rows(), distinct, parallelism)))
+    trees = tree.fit_depths(run.train_rows(), distinct, run_dir(run.spark, "trees"))
     with stopwatch() as sw:
-        scores = dict(zip(distinct, tree.accuracies([fitted[p].model for p in distinct],
-                                                    run.split("validation"))))
+        scores = dict(zip(distinct, tree.accuracies([trees[p] for p in distinct], run.split("validation"))))
     share = sw() / max(1, len(distinct))
-    fits = [fitted[t[1:]] for t in trials]
-    accs = [scores[t[1:]] for t in trials]
-    out = []
-    for no, ((sweep, imp, depth, bins), f, acc) in enumerate(zip(trials, fits, accs)):
-        out.append({"trial_no": no, "sweep": sweep, "impurity": imp, "max_depth": depth,
-                    "max_bins": bins, "accuracy": acc, "seconds": f.seconds + share,
-                    "model": f.model})
-    return out
+    return [{"trial_no": no, "sweep": sweep, "impurity": params[0], "max_depth": params[1],
+             "max_bins": params[2], "accuracy": scores[tuple(params)],
+             "seconds": trees[tuple(params)].whole.seconds + share, "model": trees[tuple(params)]}
+            for no, (sweep, *params) in enumerate(trials)]
 
 
 def best_trial(trials: list[dict], sweep: str = "grid") -> dict:

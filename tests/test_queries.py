@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import tree
 from tessera.plans import digit, page, passenger, profile, uploads
 
 TABLES = ["passengers", "passengers_new", "digits", "digits_new", "page_features",
@@ -344,3 +346,42 @@ def test_tree_trial_scores_validation_images(spark, sf):
     predicted = digit.tree_predict(spark, sf).filter("split = 'validation'").collect()
     assert trial["n_validation"] == len(predicted)
     assert trial["accuracy"] == pytest.approx(sum(r["correct"] for r in predicted) / len(predicted))
+
+
+def test_trees_cut_from_a_deeper_one_equal_separate_fits(spark, sf, tmp_path):
+    run = digit.DigitRun.prepare(spark, sf)
+    params = [(i, d, b) for i, b in (("gini", 10), ("entropy", 5)) for d in (1, 3, 7, 12)]
+    trees = tree.fit_depths(run.train_rows(), params, str(tmp_path / "trees"))
+    assert len({id(t.whole) for t in trees.values()}) == 2
+    rows = run.split("validation").unionByName(run.split("test"))
+    for key, told in zip(params, tree.accuracies([trees[p] for p in params], rows)):
+        alone = run.fit(*key).model
+        expected = {r["image_id"]: r["prediction"] for r in tree.predictions(alone, rows).collect()}
+        assert {r["image_id"]: r["prediction"] for r in tree.predictions(trees[key], rows).collect()} == expected
+        assert told == pytest.approx(tree.accuracy(alone, rows))
+
+
+def test_tree_grid_tests_and_uses_its_best_trial(spark, sf, tmp_path):
+    trials = digit.digit_tree_grid_job(spark, sf, out=str(tmp_path / "grid")).orderBy("trial_no").collect()
+    assert [tuple(t)[1:5] for t in trials] == [tuple(t) for t in digit.GRID_TRIALS]
+    grid = [t for t in trials if t["sweep"] == "grid"]
+    best = max(grid, key=lambda t: (round(t["accuracy"], 6), -t["trial_no"]))
+    assert [t["trial_no"] for t in trials if t["best"]] == [best["trial_no"]]
+    run = digit.DigitRun.prepare(spark, sf)
+    alone = run.fit(best["impurity"], best["max_depth"], best["max_bins"]).model
+    assert best["accuracy"] == pytest.approx(tree.accuracy(alone, run.split("validation")))
+    report = json.loads(spark.read.text(str(tmp_path / "grid" / "report")).first()[0])
+    assert report["test_accuracy"] == pytest.approx(tree.accuracy(alone, run.split("test")))
+    scored = spark.read.parquet(str(tmp_path / "grid" / "scored")).select("image_id", "prediction")
+    expected = tree.predictions(alone, run.new_images()).select("image_id", "prediction")
+    assert sorted(scored.collect()) == sorted(expected.collect())
+
+
+def test_tree_sweeps_keep_the_default_tree(spark, sf, tmp_path):
+    trials = digit.digit_tree_explore_job(spark, sf, out=str(tmp_path / "sweeps")).orderBy("trial_no").collect()
+    assert [tuple(t)[1:5] for t in trials] == [tuple(t) for t in digit.EXPLORE_TRIALS]
+    run = digit.DigitRun.prepare(spark, sf)
+    default = run.fit(*tree.DEFAULT_TREE).model
+    assert trials[0]["accuracy"] == pytest.approx(tree.accuracy(default, run.split("validation")))
+    report = json.loads(spark.read.text(str(tmp_path / "sweeps" / "report")).first()[0])
+    assert report["test_accuracy"] == pytest.approx(tree.accuracy(default, run.split("test")))
