@@ -13,6 +13,9 @@ shard.
 The same pass also measures loss and accuracy of the parameters it starts
 from, so the history after epoch e is read during pass e + 1, and only one
 extra pass is needed at the end.
+
+Several networks can learn from the same passes, so a search over their
+parameters reads the rows once per epoch, not once per network.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -45,6 +48,8 @@ class MlpConfig:
     beta2: float = 0.999
     epsilon: float = 1e-7
     init_range: float = 0.05
+    # Chance that a hidden unit is switched off in a training step; never while measuring.
+    dropout: float = 0.0
     seed: int = 42
     # Parts that train side by side and are averaged after each epoch.
     shards: int = 4
@@ -86,8 +91,16 @@ def forward(flat: np.ndarray, sizes, x: np.ndarray) -> np.ndarray:
     return h[:, 0]
 
 
-def gradient(flat: np.ndarray, sizes, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Gradient of the mean binary cross-entropy over the batch."""
+def unit_gains(rng: np.random.Generator, sizes, n: int, dropout: float) -> list[np.ndarray]:
+    """A factor for every row and hidden unit: 0 if it is switched off, else such
+    that the expected output stays the same."""
+    return [(rng.random((n, width)) >= dropout) / (1.0 - dropout) for _, width in sizes[:-1]]
+
+
+def gradient(flat: np.ndarray, sizes, x: np.ndarray, y: np.ndarray,
+             gains: list[np.ndarray] | None = None) -> np.ndarray:
+    """Gradient of the mean binary cross-entropy over the batch, with the hidden
+    units' outputs multiplied by ``gains``."""
     layers = unpack(flat, sizes)
     acts, zs = [x], []
     h = x
@@ -95,6 +108,8 @@ def gradient(flat: np.ndarray, sizes, x: np.ndarray, y: np.ndarray) -> np.ndarra
         z = h @ w + b
         zs.append(z)
         h = np.maximum(z, 0.0) if i < len(layers) - 1 else 1.0 / (1.0 + np.exp(-z))
+        if gains is not None and i < len(layers) - 1:
+            h = h * gains[i]
         acts.append(h)
     delta = (acts[-1][:, 0] - y)[:, None] / len(y)
     grads = []
@@ -103,6 +118,8 @@ def gradient(flat: np.ndarray, sizes, x: np.ndarray, y: np.ndarray) -> np.ndarra
         grads.append((acts[i].T @ delta, delta.sum(axis=0)))
         if i > 0:
             delta = (delta @ w.T) * (zs[i - 1] > 0)
+            if gains is not None:
+                delta = delta * gains[i - 1]
     parts = []
     for gw, gb in reversed(grads):
         parts += [gw.ravel(), gb]
@@ -123,71 +140,84 @@ class AdamState:
     history: list[dict] = field(default_factory=list)
 
 
-def _epoch_task(state: AdamState, sizes, cfg: MlpConfig, train: bool):
-    """The per-shard function of one pass (NumPy and pandas only)."""
-    p0, m0, v0, t0 = state.params.copy(), state.m.copy(), state.v.copy(), state.steps
-    bs, lr, b1, b2, eps = cfg.batch_size, cfg.learning_rate, cfg.beta1, cfg.beta2, cfg.epsilon
+class _Learner:
+    """One network in one shard during one pass."""
+
+    def __init__(self, state: AdamState, sizes, cfg: MlpConfig, part: int):
+        self.start, self.sizes, self.cfg, self.part = state.params, sizes, cfg, part
+        self.p, self.m, self.v, self.t = state.params, state.m, state.v, state.steps
+        self.sums = {"fit": [0.0, 0.0, 0], "validation": [0.0, 0.0, 0]}
+        self.carried: tuple[np.ndarray, np.ndarray] | None = None
+        self.n_fit = self.steps = 0
+
+    def measure(self, x: np.ndarray, y: np.ndarray, role: np.ndarray) -> None:
+        """Add up loss and hits of the parameters that the pass starts from."""
+        prob = forward(self.start, self.sizes, x)
+        loss, hit = batch_loss(prob, y), (prob > 0.5).astype(float) == y
+        for r, total in self.sums.items():
+            sel = role == r
+            total[0] += float(loss[sel].sum())
+            total[1] += float(hit[sel].sum())
+            total[2] += int(sel.sum())
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Step through all full batches; the remaining rows wait for the next call."""
+        self.n_fit += len(y)
+        if self.carried is not None:
+            x, y = np.concatenate([self.carried[0], x]), np.concatenate([self.carried[1], y])
+        size = self.cfg.batch_size
+        full = (len(y) // size) * size
+        for i in range(0, full, size):
+            self.step(x[i:i + size], y[i:i + size])
+        self.carried = x[full:], y[full:]
+
+    def step(self, x: np.ndarray, y: np.ndarray) -> None:
+        """One Adam update."""
+        cfg, gains = self.cfg, None
+        if cfg.dropout:
+            # Seeded by place, so that a task that runs again repeats its choices.
+            rng = np.random.default_rng([cfg.seed, self.part, self.t])
+            gains = unit_gains(rng, self.sizes, len(y), cfg.dropout)
+        g = gradient(self.p, self.sizes, x, y, gains)
+        self.t += 1
+        self.steps += 1
+        self.m = cfg.beta1 * self.m + (1 - cfg.beta1) * g
+        self.v = cfg.beta2 * self.v + (1 - cfg.beta2) * g * g
+        rate = cfg.learning_rate * math.sqrt(1 - cfg.beta2 ** self.t) / (1 - cfg.beta1 ** self.t)
+        self.p = self.p - rate * self.m / (np.sqrt(self.v) + cfg.epsilon)
+
+    def result(self) -> tuple:
+        if self.carried is not None and len(self.carried[1]):
+            self.step(*self.carried)
+        return (self.n_fit, self.steps, self.p.tolist(), self.m.tolist(), self.v.tolist(),
+                *self.sums["fit"], *self.sums["validation"])
+
+
+PASS_SCHEMA = ("net int, n_fit long, steps long, params array<double>, m array<double>, "
+               "v array<double>, fit_loss double, fit_hit double, fit_n long, "
+               "val_loss double, val_hit double, val_n long")
+PASS_COLUMNS = [c.split()[0] for c in PASS_SCHEMA.split(", ")]
 
-    def run(batches):
-        import numpy as np_
-        import pandas as pd_
-        p, m, v, t = p0.copy(), m0.copy(), v0.copy(), t0
-        sums = {"fit": [0.0, 0.0, 0], "validation": [0.0, 0.0, 0]}
-        carry_x = carry_y = None
-        n_fit = steps = 0
-
-        def step(xb, yb):
-            nonlocal p, m, v, t
-            g = gradient(p, sizes, xb, yb)
-            t += 1
-            m = b1 * m + (1 - b1) * g
-            v = b2 * v + (1 - b2) * g * g
-            lr_t = lr * math.sqrt(1 - b2 ** t) / (1 - b1 ** t)
-            p = p - lr_t * m / (np_.sqrt(v) + eps)
 
+def _epoch_task(states: list[AdamState], sizes: list, cfgs: list[MlpConfig], train: bool):
+    """The per-shard function of one pass over the rows, for all networks."""
+    def run(batches):
+        part = TaskContext.get().partitionId()
+        learners = [_Learner(*net, part) for net in zip(states, sizes, cfgs)]
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np_.stack(pdf["features"].to_numpy()).astype(float)
-            y = pdf["label"].to_numpy(dtype=float)
-            role = pdf["role"].to_numpy()
-            prob = forward(p0, sizes, x)
-            loss = batch_loss(prob, y)
-            hit = ((prob > 0.5).astype(float) == y).astype(float)
-            for r in ("fit", "validation"):
-                sel = role == r
-                sums[r][0] += float(loss[sel].sum())
-                sums[r][1] += float(hit[sel].sum())
-                sums[r][2] += int(sel.sum())
-            if not train:
-                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            y, role = pdf["label"].to_numpy(dtype=float), pdf["role"].to_numpy()
             fit = role == "fit"
-            xf, yf = x[fit], y[fit]
-            n_fit += len(yf)
-            if carry_x is not None:
-                xf, yf = np_.concatenate([carry_x, xf]), np_.concatenate([carry_y, yf])
-            full = (len(yf) // bs) * bs
-            for i in range(0, full, bs):
-                step(xf[i:i + bs], yf[i:i + bs])
-                steps += 1
-            carry_x, carry_y = xf[full:], yf[full:]
-        if train and carry_x is not None and len(carry_y):
-            step(carry_x, carry_y)
-            steps += 1
-        yield pd_.DataFrame({
-            "n_fit": [n_fit], "steps": [steps], "params": [p.tolist()], "m": [m.tolist()],
-            "v": [v.tolist()],
-            "fit_loss": [sums["fit"][0]], "fit_hit": [sums["fit"][1]], "fit_n": [sums["fit"][2]],
-            "val_loss": [sums["validation"][0]], "val_hit": [sums["validation"][1]],
-            "val_n": [sums["validation"][2]]})
+            for learner in learners:
+                learner.measure(x, y, role)
+                if train:
+                    learner.learn(x[fit], y[fit])
+        yield pd.DataFrame([(i, *learner.result()) for i, learner in enumerate(learners)], columns=PASS_COLUMNS)
     return run
 
 
-PASS_SCHEMA = ("n_fit long, steps long, params array<double>, m array<double>, "
-               "v array<double>, fit_loss double, fit_hit double, fit_n long, "
-               "val_loss double, val_hit double, val_n long")
-
-
 def shard(rows: DataFrame, key: str, cfg: MlpConfig) -> DataFrame:
     """Hash-partition the rows into ``cfg.shards`` parts, at every table size.
 
@@ -197,26 +227,16 @@ def shard(rows: DataFrame, key: str, cfg: MlpConfig) -> DataFrame:
     return rows.repartition(cfg.shards, key)
 
 
-def _pass(sharded: DataFrame, key: str, state: AdamState, sizes, cfg: MlpConfig, epoch: int,
-          train: bool):
-    """One pass: per-shard training and metrics, then the size-weighted average.
-
-    Returns (metric rows, averaged params, m, v, mean steps) where the averages
-    are None when no shard trained.
-    """
-    order = F.xxhash64(F.lit(cfg.seed), F.lit(epoch), F.col(key))
-    data = sharded.sortWithinPartitions(order).select("features", "label", "role")
-    out = data.mapInPandas(_epoch_task(state, sizes, cfg, train), PASS_SCHEMA)
-    # One row per shard, each as large as the network: a fixed, small amount.
-    rows = out.collect()
+def _averaged(state: AdamState, rows: list) -> AdamState:
+    """The network after an epoch: the shards' results, weighted by their rows."""
     active = [r for r in rows if r["n_fit"] > 0]
     total = sum(r["n_fit"] for r in active)
-    if not train or not total:
-        return rows, None
+    if not total:
+        return state
     weights = [r["n_fit"] / total for r in active]
-    avg = [sum(w * np.array(r[c]) for w, r in zip(weights, active)) for c in ("params", "m", "v")]
-    steps = sum(w * r["steps"] for w, r in zip(weights, active))
-    return rows, (*avg, steps)
+    params, m, v = (sum(w * np.array(r[c]) for w, r in zip(weights, active)) for c in ("params", "m", "v"))
+    steps = int(round(sum(w * r["steps"] for w, r in zip(weights, active))))
+    return AdamState(params, m, v, state.steps + steps, state.history)
 
 
 def _metrics(rows) -> dict:
@@ -231,24 +251,37 @@ def _metrics(rows) -> dict:
 def train(rows: DataFrame, n_in: int, cfg: MlpConfig, key: str = "urlid") -> AdamState:
     """Train on rows with ``features`` (array<double>), ``label`` and ``role``
     ('fit' rows train, 'validation' rows are only measured)."""
-    sizes = layer_sizes(n_in, cfg.hidden)
-    params = init_params(n_in, cfg)
-    state = AdamState(params, np.zeros_like(params), np.zeros_like(params))
-    sharded = shard(rows, key, cfg).persist()
+    return train_many(rows, n_in, [cfg], key)[0]
+
+
+def train_many(rows: DataFrame, n_in: int, cfgs: list[MlpConfig], key: str = "urlid") -> list[AdamState]:
+    """Train several networks in the same passes, each as ``train`` would.
+
+    They must agree in epochs, seed and shards, which decide the order of the rows.
+    """
+    first = cfgs[0]
+    if any((c.epochs, c.seed, c.shards) != (first.epochs, first.seed, first.shards) for c in cfgs):
+        raise ValueError("networks trained together need the same epochs, seed and shards")
+    sizes = [layer_sizes(n_in, c.hidden) for c in cfgs]
+    starts = [init_params(n_in, c) for c in cfgs]
+    states = [AdamState(p, np.zeros_like(p), np.zeros_like(p)) for p in starts]
+    sharded = shard(rows, key, first).persist()
     try:
-        for epoch in range(1, cfg.epochs + 2):
-            train_now = epoch <= cfg.epochs
-            out, averaged = _pass(sharded, key, state, sizes, cfg, epoch, train_now)
-            if epoch > 1:
-                state.history.append({"epoch": epoch - 1, **_metrics(out)})
-            if not train_now:
-                break
-            if averaged is not None:
-                state.params, state.m, state.v, steps = averaged
-                state.steps += int(round(steps))
+        for epoch in range(1, first.epochs + 2):
+            train_now = epoch <= first.epochs
+            order = F.xxhash64(F.lit(first.seed), F.lit(epoch), F.col(key))
+            # One row per shard and network, as large as the network: a fixed, small amount.
+            out = (sharded.sortWithinPartitions(order).select("features", "label", "role")
+                   .mapInPandas(_epoch_task(states, sizes, cfgs, train_now), PASS_SCHEMA).collect())
+            per_net = [[r for r in out if r["net"] == i] for i in range(len(cfgs))]
+            for state, results in zip(states, per_net):
+                if epoch > 1:
+                    state.history.append({"epoch": epoch - 1, **_metrics(results)})
+            if train_now:
+                states = [_averaged(state, results) for state, results in zip(states, per_net)]
     finally:
         sharded.unpersist()
-    return state
+    return states
 
 
 def probability_udf(params: np.ndarray, n_in: int, cfg: MlpConfig):

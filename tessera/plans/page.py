@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,12 +236,15 @@ def page_tail_holdout(spark: SparkSession, root: str) -> DataFrame:
     return PageRun.prepare(spark, root).holdout()
 
 
-def train_network(run: PageRun, cfg: mlp.MlpConfig | None = None) -> mlp.AdamState:
-    cfg = cfg or mlp.MlpConfig()
+def network_rows(run: PageRun) -> DataFrame:
+    """Train rows without a missing feature, with their role in network training."""
     train = run.rows.filter(F.col("split") == "train")
     cut = holdout_cut(train, "urlid")
-    rows = train.filter(no_null_feature()).withColumn("role", holdout_role("urlid", cut))
-    return mlp.train(rows, len(run.prep.names), cfg)
+    return train.filter(no_null_feature()).withColumn("role", holdout_role("urlid", cut))
+
+
+def train_network(run: PageRun, cfg: mlp.MlpConfig | None = None) -> mlp.AdamState:
+    return mlp.train(network_rows(run), len(run.prep.names), cfg or mlp.MlpConfig())
 
 
 @releases_caches
@@ -265,6 +268,13 @@ def _predict(run: PageRun, state: mlp.AdamState, cfg: mlp.MlpConfig) -> DataFram
             .withColumn("prediction", F.when(F.col("p") > 0.5, F.lit(1)).otherwise(F.lit(0))))
 
 
+def test_metrics(run: PageRun, state: mlp.AdamState, cfg: mlp.MlpConfig) -> Row:
+    """Loss (``loss``) and accuracy (``acc``) of a trained network on the test rows."""
+    return _predict(run, state, cfg).agg(
+        F.avg(metrics.log_loss_term(F.col("label"), F.col("p"))).alias("loss"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+
+
 @releases_caches
 def page_mlp_predict(spark: SparkSession, root: str) -> DataFrame:
     """Network probability and 0/1 prediction for test rows."""
@@ -295,10 +305,7 @@ def page_mlp_job(spark: SparkSession, root: str, out: str | None = None) -> Data
     state = train_network(run, cfg)
     base = output_dir(spark, "page_mlp_job", out)
     write_output(spark, _history_frame(spark, state), join_path(base, "history"))
-    preds = _predict(run, state, cfg)
-    test = preds.agg(F.avg(metrics.log_loss_term(F.col("label"), F.col("p"))).alias("loss"),
-                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
-                     ).first()
+    test = test_metrics(run, state, cfg)
     report = {"counts": counts, "test_loss": test["loss"], "test_accuracy": test["acc"],
               "width": len(run.prep.names)}
     save_report(spark, report, join_path(base, "report"))

@@ -18,8 +18,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import columns
-from tessera.operators import svm
-from tessera.plans import digit, page, page_models, page_text, passenger, passenger_refresh, passenger_tuning
+from tessera.operators import mlp, svm
+from tessera.plans import (digit, page, page_models, page_text, page_tuning, passenger, passenger_companions,
+                           passenger_probability, passenger_refresh, passenger_tuning)
 from tessera.sources.tables import read_table
 
 
@@ -208,3 +209,124 @@ def test_forest_beats_the_single_tree(spark, data_dir, tmp_path):
     assert scored.filter("support < 0.1 or support > 1 or prediction not between 0 and 9").count() == 0
     assert scored.count() == scored.select("image_id").distinct().count() > 0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+
+
+# ---------------------------------------------------------------- network tuning
+
+def test_networks_trained_together_equal_separate_ones(spark, sf):
+    run = page.PageRun.prepare(spark, sf)
+    rows, width = page.network_rows(run), len(run.prep.names)
+    cfgs = [mlp.MlpConfig(epochs=3), mlp.MlpConfig(hidden=(8, 5), epochs=3, dropout=0.3, learning_rate=0.01),
+            mlp.MlpConfig(hidden=(8, 5), epochs=3, learning_rate=0.01)]
+    together = mlp.train_many(rows, width, cfgs)
+    for cfg, state in zip(cfgs, together):
+        alone = mlp.train(rows, width, cfg)
+        np.testing.assert_allclose(state.params, alone.params, rtol=1e-9, atol=1e-12)
+        assert state.history == alone.history
+    assert not np.allclose(together[1].params, together[2].params)
+
+
+def test_dropout_gradient_is_the_slope_of_the_thinned_network():
+    rng = np.random.default_rng(3)
+    sizes = mlp.layer_sizes(4, (6, 5))
+    params = rng.normal(size=sum(a * b + b for a, b in sizes))
+    x, y = rng.normal(size=(7, 4)), rng.integers(0, 2, 7).astype(float)
+    gains = mlp.unit_gains(rng, sizes, 7, 0.4)
+    assert {round(float(v), 9) for g in gains for v in g.ravel()} == {0.0, round(1 / 0.6, 9)}
+
+    def loss(p):
+        (w1, b1), (w2, b2), (w3, b3) = mlp.unpack(p, sizes)
+        h = np.maximum(x @ w1 + b1, 0) * gains[0]
+        h = np.maximum(h @ w2 + b2, 0) * gains[1]
+        return mlp.batch_loss(1 / (1 + np.exp(-(h @ w3 + b3)))[:, 0], y).mean()
+    steps = np.eye(len(params)) * 1e-6
+    slope = np.array([(loss(params + s) - loss(params - s)) / 2e-6 for s in steps])
+    np.testing.assert_allclose(mlp.gradient(params, sizes, x, y, gains), slope, atol=1e-6)
+
+
+def test_the_best_network_is_chosen_and_tested(spark, sf, tmp_path):
+    trials = page_tuning.page_mlp_tune_job(spark, sf, out=str(tmp_path)).orderBy("trial_no").collect()
+    assert [tuple(t)[:5] for t in trials[:3]] == [(1, 40, 30, 0.0, 0.001), (2, 40, 30, 0.0, 0.01), (3, 40, 30, 0.3, 0.001)]
+    assert len(trials) == 12 and len({t["val_loss"] for t in trials}) == 12
+    best = max(trials, key=lambda t: (round(t["val_accuracy"], 6), -t["trial_no"]))
+    assert [t["trial_no"] for t in trials if t["best"]] == [best["trial_no"]]
+    default = page.page_training_history(spark, sf).filter("epoch = 15").first()
+    assert (trials[0]["val_loss"], trials[0]["val_accuracy"]) == pytest.approx((default["val_loss"], default["val_accuracy"]))
+    told = report(spark, str(tmp_path))
+    assert told["best_trial"] == best["trial_no"] and 0 <= told["test_accuracy"] <= 1 and told["test_loss"] > 0
+
+
+# ---------------------------------------------------------------- probabilities and companions
+
+def rising_fit(points):
+    """The least-squares rising fit by its minimax formula, value by value."""
+    xs = sorted({x for x, _ in points})
+    groups = [[y for x, y in points if x == v] for v in xs]
+
+    def mean(i, j):
+        values = [y for g in groups[i:j + 1] for y in g]
+        return sum(values) / len(values)
+    return {x: max(min(mean(i, j) for j in range(k, len(xs))) for i in range(k + 1)) for k, x in enumerate(xs)}
+
+
+def test_calibration_is_the_closest_rising_function(spark):
+    rng = random.Random(5)
+    points = [(float(m), float(rng.random() < (m + 12) / 24)) for m in (rng.randint(-10, 10) for _ in range(120))]
+    fitted = rising_fit(points)
+    calibration = passenger_probability.Calibration.fit(spark.createDataFrame(points, "margin double, label double").repartition(5))
+    xs = sorted(fitted)
+    asked = xs + [xs[0] - 3, xs[-1] + 3] + [(a + b) / 2 for a, b in zip(xs, xs[1:])]
+    got = {r["margin"]: r["probability"] for r in
+           calibration.apply(spark.createDataFrame([(x,) for x in asked], "margin double")).collect()}
+    assert [got[x] for x in asked] == pytest.approx([float(np.interp(x, xs, [fitted[v] for v in xs])) for x in asked])
+
+
+def test_calibration_without_rows_gives_null(spark):
+    calibration = passenger_probability.Calibration.fit(spark.createDataFrame([], "margin double, label double"))
+    assert calibration.apply(spark.createDataFrame([(1.0,)], "margin double")).first()["probability"] is None
+
+
+def test_new_passengers_get_probabilities(spark, sf, tmp_path):
+    got = passenger_probability.passenger_probability_job(spark, sf, out=str(tmp_path)).orderBy("margin", "probability").collect()
+    scored = passenger.passenger_svm_job(spark, sf)
+    assert {r["passenger_id"]: r["margin"] for r in got} == pytest.approx({r["passenger_id"]: r["margin"] for r in scored.collect()})
+    p = [r["probability"] for r in got]
+    assert p == sorted(p) and 0 <= p[0] < p[-1] <= 1
+    tenths = report(spark, str(tmp_path))["test"]
+    n_test = passenger.passenger_features(spark, sf).filter("split = 'test'").count()
+    assert sum(t["rows"] for t in tenths) == n_test and all(0 <= t["share"] <= 1 for t in tenths)
+
+
+def test_companions_equal_a_count_by_hand(spark, sf, tmp_path):
+    got = {r["passenger_id"]: r for r in passenger_companions.passenger_companion_job(spark, sf, out=str(tmp_path)).collect()}
+    people = {r["passenger_id"]: r["ticket"] for r in passenger.passengers(spark, sf).collect()}
+    assert got.keys() == people.keys()
+    train = [i for i, r in got.items() if r["split"] == "train"]
+    rate = sum(got[i]["label"] for i in train) / len(train)
+    aboard = {}
+    for i in train:
+        aboard.setdefault(people[i], []).append(i)
+
+    def expected(ticket, own=None):
+        others = [got[i]["label"] for i in aboard.get(ticket, []) if i != own]
+        return len(others), pytest.approx(sum(others) / len(others) if others else rate)
+    for i, r in got.items():
+        assert (r["n_companions"], r["companion_survival"]) == expected(people[i], i)
+    assert any(r["n_companions"] for r in got.values())
+    tickets = {r["passenger_id"]: r["ticket"] for r in passenger.passenger_current_version(spark, sf).collect()}
+    new = spark.read.parquet(str(tmp_path / "scored")).collect()
+    assert {r["passenger_id"] for r in new} == tickets.keys()
+    for r in new:
+        assert (r["n_companions"], r["companion_survival"]) == expected(tickets[r["passenger_id"]])
+    told = report(spark, str(tmp_path))
+    alone = {r["split"]: r["auc_hard"] for r in passenger.svm_auc(spark, sf).collect()}
+    assert {s: told["without"][s]["auc_hard"] for s in alone} == pytest.approx(alone)
+    assert told["with"] != told["without"]
+
+
+def test_passengers_without_a_ticket_have_no_companions(spark):
+    rows = spark.createDataFrame([(1, None, "train", 1.0), (2, None, "train", 0.0), (3, "A", "train", 1.0), (4, "a", "test", 1.0),
+                                  (5, "A", "test", 0.0)], "passenger_id long, ticket string, split string, label double")
+    tickets = passenger_companions.tickets_of(rows.filter("split = 'train'"))
+    got = passenger_companions.with_companions(rows, tickets, 0.25).orderBy("passenger_id").collect()
+    assert [(r["n_companions"], r["companion_survival"]) for r in got] == [(0, 0.25)] * 4 + [(1, 1.0)]
