@@ -18,9 +18,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import columns
-from tessera.operators import mlp, svm
-from tessera.plans import (digit, page, page_models, page_text, page_tuning, passenger, passenger_companions,
-                           passenger_probability, passenger_refresh, passenger_tuning)
+from tessera.operators import mlp, neighbours, svm
+from tessera.plans import (digit, digit_neighbours, page, page_all, page_models, page_text, page_tuning, passenger,
+                           passenger_companions, passenger_probability, passenger_refresh, passenger_tuning)
 from tessera.sources.tables import read_table
 
 
@@ -330,3 +330,72 @@ def test_passengers_without_a_ticket_have_no_companions(spark):
     tickets = passenger_companions.tickets_of(rows.filter("split = 'train'"))
     got = passenger_companions.with_companions(rows, tickets, 0.25).orderBy("passenger_id").collect()
     assert [(r["n_companions"], r["companion_survival"]) for r in got] == [(0, 0.25)] * 4 + [(1, 1.0)]
+
+
+# ---------------------------------------------------------------- nearest images
+
+def test_nearest_images_equal_brute_force_over_many_blocks(spark):
+    rng = np.random.default_rng(8)
+    pixels = rng.integers(0, 3, (150, 12)) * 127
+    pixels[100:120] = pixels[:20]
+    known = {i * 3: (p, i % 4) for i, p in enumerate(pixels[:130].tolist())}
+    asked = {i: p for i, p in enumerate(pixels[90:].tolist())}
+    table = spark.createDataFrame([(i, y, p) for i, (p, y) in known.items()], "id long, label int, pixels array<int>")
+    questions = spark.createDataFrame(list(asked.items()), "id long, pixels array<int>")
+    image = neighbours.as_bytes(F.col("pixels"))
+    got = neighbours.nearest(questions.withColumn("image", image), table.withColumn("image", image), 7, block=20)
+    expected = {i: sorted((sum((a - b) ** 2 for a, b in zip(p, q)), k, y) for k, (q, y) in known.items())[:7]
+                for i, p in asked.items()}
+    assert {r["id"]: [tuple(n) for n in r["nearest"]] for r in got.collect()} == expected
+    few = neighbours.nearest(questions.withColumn("image", image), table.limit(3).withColumn("image", image), 7)
+    assert {len(r["nearest"]) for r in few.collect()} == {3}
+    assert neighbours.nearest(questions.withColumn("image", image), table.limit(0).withColumn("image", image), 7).isEmpty()
+
+
+def test_a_tied_vote_goes_to_the_nearer_label(spark):
+    rows = [(1, [(0, 5, 4), (1, 6, 2), (2, 7, 2), (3, 8, 4)]), (2, [(0, 1, 9), (1, 2, 3), (1, 3, 3)])]
+    got = digit_neighbours.vote(spark.createDataFrame(
+        rows, "id long, nearest array<struct<distance: long, id: long, label: int>>")).orderBy("image_id").collect()
+    assert [(r["prediction"], r["votes"]) for r in got] == [(4, 2), (3, 2)]
+    assert got[0]["neighbours"] == [5, 6, 7, 8] and got[0]["distances"] == [0, 1, 2, 3]
+
+
+def test_similar_images_vote_better_than_the_tree(spark, sf, tmp_path):
+    got = digit_neighbours.digit_neighbour_job(spark, sf, out=str(tmp_path))
+    valid = digit.valid_images(digit.images(spark, sf, "digits_new"))
+    assert sorted(r[0] for r in got.select("image_id").collect()) == sorted(r[0] for r in valid.select("image_id").collect())
+    told = report(spark, str(tmp_path))["test_accuracy"]
+    assert told["vote"] > told["tree"]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == digit.digit_pixel_issues(spark, sf).count()
+
+
+# ---------------------------------------------------------------- all pages
+
+def test_word_evidence_leaves_out_the_own_fold(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, "test" if i % 6 == 0 else "train", i % 2, i % page_all.N_FOLDS, rng.choices("abcdefg", k=rng.randint(0, 9)))
+            for i in range(60)]
+    schema = "urlid long, split string, label int, fold int, words array<string>"
+    got = {r["urlid"]: r["log_odds"] for r in
+           page_all.word_evidence(spark, spark.createDataFrame(rows, schema), str(tmp_path / "words")).collect()}
+    for urlid, split, _, fold, words in rows:
+        others = [r for r in rows if r[1] == "train" and (split == "test" or r[3] != fold)]
+        counts = [Counter(w for r in others if r[2] == y for w in r[4]) for y in (0, 1)]
+        vocabulary = set(counts[0]) | set(counts[1])
+        n = [sum(r[2] == y for r in others) for y in (0, 1)]
+        expected = math.log((n[1] + 1) / (n[0] + 1)) + sum(
+            math.log((counts[1][w] + 1) / (counts[1].total() + len(vocabulary)))
+            - math.log((counts[0][w] + 1) / (counts[0].total() + len(vocabulary))) for w in words if w in vocabulary)
+        assert got[urlid] == pytest.approx(expected)
+
+
+def test_every_test_page_gets_a_useful_prediction(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.1")
+    got = page_all.page_all_pages_job(spark, root, out=str(tmp_path)).collect()
+    text = {r["urlid"]: r for r in page_text.page_text_job(spark, root).collect()}
+    assert {r["urlid"]: r["log_odds"] for r in got} == pytest.approx({i: r["log_odds"] for i, r in text.items()})
+    assert all(0 <= r["p"] <= 1 and r["prediction"] == (r["p"] > 0.5) for r in got)
+    positive = sum(r["label"] for r in got) / len(got)
+    told = report(spark, str(tmp_path))
+    assert len(got) >= 1000 and told["test"]["accuracy"] > max(positive, 1 - positive)
+    assert 0 < told["test_incomplete"]["pages"] < told["test"]["pages"] == len(got)
