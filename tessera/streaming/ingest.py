@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources import uploads as U
-from tessera.streaming.sinks import read_batches, run_available, write_batch
+from tessera.streaming.sinks import arriving, read_batches, run_available, write_batch
 
 UPLOAD_SCHEMA = "file_name string, line_no int, line string, uploaded_at timestamp_ntz"
 REPORT_SCHEMA = ("file_name string, folder string, uploaded_at timestamp_ntz, lines bigint, "
@@ -43,10 +43,9 @@ def _ingest_batch(out: str):
 
 
 def ingest_uploads_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int = 1, bytes_per_batch: int | None = None) -> None:
     """Ingest every file now in ``landing`` (in arrival order) and stop; rerun to resume."""
-    stream = (spark.readStream.schema(UPLOAD_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    stream = arriving(spark, UPLOAD_SCHEMA, landing, files_per_batch, bytes_per_batch)
     query = (stream.writeStream.foreachBatch(_ingest_batch(out))
              .option("checkpointLocation", os.path.join(checkpoint, "ingest"))
              .trigger(availableNow=True).start())

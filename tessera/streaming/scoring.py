@@ -18,7 +18,7 @@ from tessera.operators import svm, tree
 from tessera.plans import digit, passenger
 from tessera.plans.common import class_descriptions
 from tessera.sources.tables import read_table
-from tessera.streaming.sinks import (load_state, read_batches, run_available,
+from tessera.streaming.sinks import (arriving, load_state, read_batches, run_available,
                                      save_state, write_batch)
 
 PASSENGER_NEW_SCHEMA = ("passenger_id bigint, submitted_at timestamp_ntz, pclass int, "
@@ -59,7 +59,8 @@ def _passenger_batch(model: dict, out: str):
 
 
 def score_passengers_stream(spark: SparkSession, root: str, landing: str, out: str,
-                            checkpoint: str, files_per_batch: int = 1) -> None:
+                            checkpoint: str, files_per_batch: int = 1,
+                            bytes_per_batch: int | None = None) -> None:
     """Score every new-passenger file now in ``landing`` and stop; rerun to resume.
 
     A streaming aggregate keeps the latest version of each passenger in the
@@ -68,8 +69,7 @@ def score_passengers_stream(spark: SparkSession, root: str, landing: str, out: s
     """
     model = passenger_model(spark, root, checkpoint)
     rest = [c.split()[0] for c in PASSENGER_NEW_SCHEMA.split(", ")][2:]
-    stream = (spark.readStream.schema(PASSENGER_NEW_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    stream = arriving(spark, PASSENGER_NEW_SCHEMA, landing, files_per_batch, bytes_per_batch)
     latest = (stream.groupBy("passenger_id")
               .agg(F.max(F.struct("submitted_at", *rest)).alias("v"))
               .select("passenger_id", "v.*"))
@@ -123,7 +123,8 @@ def _digit_batch(model, names: dict[int, str], out: str):
 
 def score_digits_stream(spark: SparkSession, root: str, landing: str, out: str,
                         checkpoint: str, files_per_batch: int = 1,
-                        dedupe_within: str | None = None) -> None:
+                        dedupe_within: str | None = None,
+                        bytes_per_batch: int | None = None) -> None:
     """Classify every new-image file now in ``landing`` and stop; rerun to resume.
 
     A streaming de-duplication on image_id (rows sharing an id are copies)
@@ -135,8 +136,7 @@ def score_digits_stream(spark: SparkSession, root: str, landing: str, out: str,
     """
     model, names = digit_model(spark, root, checkpoint)
     schema = read_table(spark, root, "digits_new").schema
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    stream = arriving(spark, schema, landing, files_per_batch, bytes_per_batch)
     if dedupe_within:
         # Watermarks need a zoned timestamp; the stored arrival time has none.
         unique = (stream.withColumn("_event_time", F.col("submitted_at").cast("timestamp"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import passenger
-from tessera.streaming import scoring, sinks
+from tessera.streaming import ingest, scoring, sinks
 
 SCHEMA = scoring.PASSENGER_NEW_SCHEMA
 
@@ -80,6 +80,22 @@ def test_passenger_stream_upserts_latest_version(spark, sf):
     assert got[2]["description"] == want["description"]
 
 
+def test_small_files_share_a_micro_batch_by_size(spark):
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    landing, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "ckpt"))
+    # Made-up uploads: six files with a header and one bad line each.
+    day = datetime.datetime(2026, 5, 1)
+    for n in range(6):
+        name = f"incoming/digits_score/{n}.csv"
+        spark.createDataFrame([(name, 1, "pixel0", day), (name, 2, "x", day)], ingest.UPLOAD_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    ingest.ingest_uploads_stream(spark, landing, out, ckpt, bytes_per_batch=2**27)
+    assert os.listdir(os.path.join(out, "file_report")) == ["batch_id=0"]
+    report = ingest.ingested_report(spark, out).collect()
+    assert sorted((r["file_name"], r["header_lines"], r["bad_lines"]) for r in report) == [
+        (f"incoming/digits_score/{n}.csv", 1, 1) for n in range(6)]
+
+
 def test_restart_without_new_files_changes_nothing(spark, sf):
     base = tempfile.mkdtemp(prefix="tessera-stream-")
     landing, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "ckpt"))
