@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import metrics, mlp, ordered, svm
+from tessera.operators import metrics, mlp, ordered, svm, tree
 
 
 def brute_auc(rows):
@@ -200,6 +200,21 @@ def test_default_network_trains_in_several_tasks(spark):
     assert len(sizes) > 1 and sum(sizes) == 800
 
 
+@pytest.mark.parametrize("learner, grow", [
+    ("DecisionTreeClassifier", lambda df: tree.fit(df, "gini", 2, 4))])
+def test_trees_learn_from_no_more_parts_than_cores(spark, monkeypatch, learner, grow):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+
+    class Recording(getattr(tree, learner)):
+        def fit(self, df):
+            seen.append(df.rdd.getNumPartitions())
+            return super().fit(df)
+    monkeypatch.setattr(tree, learner, Recording)
+    rows = spark.range(200).select(tree.nominal_label(F.col("id") % 2, 2), (F.col("id") % 2).cast("double").alias("x"))
+    grow(tree.assemble(rows, ["x"]).repartition(3 * cores))
+    assert seen == [cores]
+
+
 def test_sums_before_text_order_across_buckets(spark):
     words = sorted({f"w{(i * 7919) % 1000:04d}" for i in range(600)})
     df = spark.createDataFrame([("g", w, 1) for w in words], "g string, w string, one int")
