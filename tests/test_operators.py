@@ -201,7 +201,8 @@ def test_default_network_trains_in_several_tasks(spark):
 
 
 @pytest.mark.parametrize("learner, grow", [
-    ("DecisionTreeClassifier", lambda df: tree.fit(df, "gini", 2, 4))])
+    ("DecisionTreeClassifier", lambda df: tree.fit(df, "gini", 2, 4)),
+    ("RandomForestClassifier", lambda df: tree.forest(df, trees=2, per_split=1, max_depth=2, max_bins=4))])
 def test_trees_learn_from_no_more_parts_than_cores(spark, monkeypatch, learner, grow):
     cores, seen = spark.sparkContext.defaultParallelism, []
 
