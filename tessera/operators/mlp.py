@@ -4,7 +4,8 @@ Training is data-parallel model averaging: the rows are hash-partitioned
 into shards once and cached; every epoch is one Spark pass in which each
 shard, visited in a per-epoch hashed order, runs mini-batch Adam in NumPy over
 its Arrow batches, starting from the current parameters and Adam moments.
-The driver averages the shard results weighted by shard size. One shard is
+The shard results are averaged, weighted by shard size, before they reach the
+driver. One shard is
 plain sequential mini-batch Adam; more shards scale out and learn a little
 slower per epoch. Partial batches are carried across Arrow batch
 boundaries, so every update uses ``batch_size`` rows except the last of a
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 EPS_LOSS = 1e-7
+# A table with more rows than this per shard is cut into more shards.
+ROWS_PER_SHARD = 50_000
 
 # Task functions call the NumPy helpers below; ship them by value so
 # executors need only NumPy and pandas, not this package.
@@ -51,7 +54,7 @@ class MlpConfig:
     # Chance that a hidden unit is switched off in a training step; never while measuring.
     dropout: float = 0.0
     seed: int = 42
-    # Parts that train side by side and are averaged after each epoch.
+    # Parts that train side by side and are averaged after each epoch; large tables get more.
     shards: int = 4
 
 
@@ -193,7 +196,7 @@ class _Learner:
                 *self.sums["fit"], *self.sums["validation"])
 
 
-PASS_SCHEMA = ("net int, n_fit long, steps long, params array<double>, m array<double>, "
+PASS_SCHEMA = ("net int, part int, n_fit long, steps long, params array<double>, m array<double>, "
                "v array<double>, fit_loss double, fit_hit double, fit_n long, "
                "val_loss double, val_hit double, val_n long")
 PASS_COLUMNS = [c.split()[0] for c in PASS_SCHEMA.split(", ")]
@@ -214,38 +217,42 @@ def _epoch_task(states: list[AdamState], sizes: list, cfgs: list[MlpConfig], tra
                 learner.measure(x, y, role)
                 if train:
                     learner.learn(x[fit], y[fit])
-        yield pd.DataFrame([(i, *learner.result()) for i, learner in enumerate(learners)], columns=PASS_COLUMNS)
+        yield pd.DataFrame([(i, part, *learner.result()) for i, learner in enumerate(learners)], columns=PASS_COLUMNS)
     return run
 
 
-def shard(rows: DataFrame, key: str, cfg: MlpConfig) -> DataFrame:
-    """Hash-partition the rows into ``cfg.shards`` parts, at every table size.
+def shard(rows: DataFrame, key: str, cfg: MlpConfig, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Hash-partition the rows into ``cfg.shards`` parts, or more if these would hold
+    over ``rows_per_shard`` rows each.
 
-    A task streams its part batch by batch, so a large part costs time, not
-    memory; give a large table more shards.
+    The number depends on the table only, so every cluster trains the same network.
     """
-    return rows.repartition(cfg.shards, key)
-
-
-def _averaged(state: AdamState, rows: list) -> AdamState:
-    """The network after an epoch: the shards' results, weighted by their rows."""
-    active = [r for r in rows if r["n_fit"] > 0]
-    total = sum(r["n_fit"] for r in active)
-    if not total:
-        return state
-    weights = [r["n_fit"] / total for r in active]
-    params, m, v = (sum(w * np.array(r[c]) for w, r in zip(weights, active)) for c in ("params", "m", "v"))
-    steps = int(round(sum(w * r["steps"] for w, r in zip(weights, active))))
-    return AdamState(params, m, v, state.steps + steps, state.history)
-
-
-def _metrics(rows) -> dict:
-    fit_n = sum(r["fit_n"] for r in rows)
-    val_n = sum(r["val_n"] for r in rows)
-    return {"loss": sum(r["fit_loss"] for r in rows) / fit_n if fit_n else None,
-            "accuracy": sum(r["fit_hit"] for r in rows) / fit_n if fit_n else None,
-            "val_loss": sum(r["val_loss"] for r in rows) / val_n if val_n else None,
-            "val_accuracy": sum(r["val_hit"] for r in rows) / val_n if val_n else None}
+    shards = max(cfg.shards, math.ceil(rows.count() / rows_per_shard)) if cfg.shards > 1 else 1
+    return rows.repartition(shards, key)
+
+
+def _averaged(shards: pd.DataFrame) -> pd.DataFrame:
+    """One network after an epoch: the shards' results, weighted by their rows."""
+    shards = shards.sort_values("part")
+    active = shards[shards["n_fit"] > 0]
+    total = int(active["n_fit"].sum())
+    weights = [int(n) / total for n in active["n_fit"]]
+    row = shards.iloc[:1].copy()
+    for c in ("params", "m", "v"):
+        if total:
+            row[c] = [sum(w * np.asarray(a) for w, a in zip(weights, active[c]))]
+    row["steps"] = int(round(sum(w * int(n) for w, n in zip(weights, active["steps"]))))
+    for c in PASS_COLUMNS[PASS_COLUMNS.index("fit_loss"):]:
+        row[c] = sum(shards[c].tolist())
+    row["n_fit"] = total
+    return row[PASS_COLUMNS]
+
+
+def _metrics(r) -> dict:
+    def mean(total: str, n: str) -> float | None:
+        return r[total] / r[n] if r[n] else None
+    return {"loss": mean("fit_loss", "fit_n"), "accuracy": mean("fit_hit", "fit_n"),
+            "val_loss": mean("val_loss", "val_n"), "val_accuracy": mean("val_hit", "val_n")}
 
 
 def train(rows: DataFrame, n_in: int, cfg: MlpConfig, key: str = "urlid") -> AdamState:
@@ -270,15 +277,17 @@ def train_many(rows: DataFrame, n_in: int, cfgs: list[MlpConfig], key: str = "ur
         for epoch in range(1, first.epochs + 2):
             train_now = epoch <= first.epochs
             order = F.xxhash64(F.lit(first.seed), F.lit(epoch), F.col(key))
-            # One row per shard and network, as large as the network: a fixed, small amount.
+            # One row per network, as large as the network: a fixed, small amount.
             out = (sharded.sortWithinPartitions(order).select("features", "label", "role")
-                   .mapInPandas(_epoch_task(states, sizes, cfgs, train_now), PASS_SCHEMA).collect())
-            per_net = [[r for r in out if r["net"] == i] for i in range(len(cfgs))]
-            for state, results in zip(states, per_net):
+                   .mapInPandas(_epoch_task(states, sizes, cfgs, train_now), PASS_SCHEMA)
+                   .groupBy("net").applyInPandas(_averaged, PASS_SCHEMA).collect())
+            for r in out:
+                state = states[r["net"]]
                 if epoch > 1:
-                    state.history.append({"epoch": epoch - 1, **_metrics(results)})
-            if train_now:
-                states = [_averaged(state, results) for state, results in zip(states, per_net)]
+                    state.history.append({"epoch": epoch - 1, **_metrics(r)})
+                if train_now and r["n_fit"]:
+                    states[r["net"]] = AdamState(*(np.array(r[c]) for c in ("params", "m", "v")),
+                                                 state.steps + r["steps"], state.history)
     finally:
         sharded.unpersist()
     return states

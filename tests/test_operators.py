@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,22 @@ def test_default_network_trains_in_several_tasks(spark):
     assert len(sizes) > 1 and sum(sizes) == 800
 
 
+def test_large_tables_train_in_more_shards(spark):
+    _, _, df = mlp_rows(spark, n=800)
+    sharded = mlp.shard(df, "urlid", mlp.MlpConfig(), rows_per_shard=100)
+    assert sharded.rdd.getNumPartitions() == 8 and sharded.count() == 800
+
+
+def test_an_epoch_sends_the_driver_one_averaged_network(spark):
+    shards = pd.DataFrame([(0, part, n, steps, [p, 1.0], [p, 0.0], [0.0, p], 1.0, 2.0, n, 3.0, 1.0, 1)
+                           for part, n, steps, p in ((1, 30, 3, 4.0), (0, 10, 1, 8.0), (2, 0, 0, 99.0))],
+                          columns=mlp.PASS_COLUMNS)
+    (got,) = spark.createDataFrame(shards, mlp.PASS_SCHEMA).groupBy("net").applyInPandas(
+        mlp._averaged, mlp.PASS_SCHEMA).collect()
+    assert (got["params"], got["m"], got["v"]) == ([5.0, 1.0], [5.0, 0.0], [0.0, 5.0])
+    assert (got["n_fit"], got["steps"], got["fit_loss"], got["fit_n"], got["val_n"]) == (40, 2, 3.0, 40, 3)
+
+
 @pytest.mark.parametrize("learner, grow", [
     ("DecisionTreeClassifier", lambda df: tree.fit(df, "gini", 2, 4)),
     ("RandomForestClassifier", lambda df: tree.forest(df, trees=2, per_split=1, max_depth=2, max_bins=4))])
