@@ -361,6 +361,25 @@ def test_trees_cut_from_a_deeper_one_equal_separate_fits(spark, sf, tmp_path):
         assert told == pytest.approx(tree.accuracy(alone, rows))
 
 
+def test_trees_of_a_large_table_are_fitted_one_at_a_time(spark, sf, tmp_path, monkeypatch):
+    train = digit.DigitRun.prepare(spark, sf).train_rows()
+    running, most, fit = [], [], tree.fit
+
+    def watched(*args):
+        running.append(args)
+        most.append(len(running))
+        try:
+            return fit(*args)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(tree, "fit", watched)
+    monkeypatch.setattr(tree, "ROWS_AT_ONCE", train.count())
+    assert len(tree.fit_depths(train, [("gini", 1, b) for b in (2, 3, 4)], str(tmp_path / "trees"))) == 3
+    assert most == [1, 1, 1]
+    assert tree.fits_at_once(1) == tree.PARALLEL_FITS
+
+
 def test_tree_grid_tests_and_uses_its_best_trial(spark, sf, tmp_path):
     trials = digit.digit_tree_grid_job(spark, sf, out=str(tmp_path / "grid")).orderBy("trial_no").collect()
     assert [tuple(t)[1:5] for t in trials] == [tuple(t) for t in digit.GRID_TRIALS]
