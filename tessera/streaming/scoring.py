@@ -18,8 +18,8 @@ from tessera.operators import svm, tree
 from tessera.plans import digit, passenger
 from tessera.plans.common import class_descriptions
 from tessera.sources.tables import read_table
-from tessera.streaming.sinks import (arriving, load_state, read_batches, run_available,
-                                     save_state, write_batch)
+from tessera.streaming.sinks import (arriving, bounded_state, load_state, read_batches,
+                                     run_available, save_state, write_batch)
 
 PASSENGER_NEW_SCHEMA = ("passenger_id bigint, submitted_at timestamp_ntz, pclass int, "
                         "name string, sex string, age double, sibsp int, parch int, "
@@ -73,10 +73,11 @@ def score_passengers_stream(spark: SparkSession, root: str, landing: str, out: s
     latest = (stream.groupBy("passenger_id")
               .agg(F.max(F.struct("submitted_at", *rest)).alias("v"))
               .select("passenger_id", "v.*"))
-    query = (latest.writeStream.outputMode("update")
-             .foreachBatch(_passenger_batch(model, out))
-             .option("checkpointLocation", os.path.join(checkpoint, "stream"))
-             .trigger(availableNow=True).start())
+    with bounded_state(spark):
+        query = (latest.writeStream.outputMode("update")
+                 .foreachBatch(_passenger_batch(model, out))
+                 .option("checkpointLocation", os.path.join(checkpoint, "stream"))
+                 .trigger(availableNow=True).start())
     run_available(query)
 
 
@@ -144,10 +145,11 @@ def score_digits_stream(spark: SparkSession, root: str, landing: str, out: str,
                   .dropDuplicatesWithinWatermark(["image_id"]))
     else:
         unique = stream.dropDuplicates(["image_id"])
-    query = (unique.writeStream
-             .foreachBatch(_digit_batch(model, names, out))
-             .option("checkpointLocation", os.path.join(checkpoint, "stream"))
-             .trigger(availableNow=True).start())
+    with bounded_state(spark):
+        query = (unique.writeStream
+                 .foreachBatch(_digit_batch(model, names, out))
+                 .option("checkpointLocation", os.path.join(checkpoint, "stream"))
+                 .trigger(availableNow=True).start())
     run_available(query)
 
 

@@ -118,3 +118,20 @@ def test_digit_stream_with_bounded_dedupe_state(spark, sf):
     scoring.score_digits_stream(spark, sf, landing + "/*", out, ckpt, dedupe_within="30 days")
     scores = scoring.digit_scores(spark, out)
     assert scores.count() == scores.select("image_id").distinct().count() > 0
+
+
+def test_stream_state_has_a_few_partitions_per_core(spark, sf):
+    base = tempfile.mkdtemp(prefix="tessera-stream-")
+    landing, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "ckpt"))
+    spark.read.parquet(os.path.join(sf, "digits_new.parquet")).limit(20).write.parquet(landing)
+    most = sinks.STATE_PER_CORE * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(sinks.PARTITIONS)
+    spark.conf.set(sinks.PARTITIONS, most + 5)
+    try:
+        scoring.score_digits_stream(spark, sf, landing, out, ckpt)
+        assert spark.conf.get(sinks.PARTITIONS) == str(most + 5)
+    finally:
+        spark.conf.set(sinks.PARTITIONS, before)
+    partitions = [d for d in os.listdir(os.path.join(ckpt, "stream", "state", "0")) if d.isdigit()]
+    assert len(partitions) == most
+    assert scoring.digit_scores(spark, out).count() > 0
