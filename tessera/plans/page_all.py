@@ -17,7 +17,7 @@ from tessera.operators import metrics, mlp
 from tessera.plans import page
 from tessera.plans.common import join_path, output_dir, persist, releases_caches, save_report, write_output
 from tessera.plans.page import CATEGORY, NUMERIC, PagePrep
-from tessera.plans.page_text import WordModel, page_words
+from tessera.plans.page_text import log_odds, page_words, word_models
 
 N_FOLDS = 5
 # Pages are dealt to folds by another hash than the one that splits train from test.
@@ -32,19 +32,6 @@ def count_by_fold(spark: SparkSession, train: DataFrame, path: str) -> DataFrame
         for y in (0, 1) for f in range(N_FOLDS)]), path)
 
 
-def model_without(counts: DataFrame, pages: dict[tuple[int, int], int], left_out: int | None) -> WordModel:
-    """The word model of all folds but one, by adding up the others' counts.
-
-    ``pages`` holds the number of pages per label and fold.
-    """
-    folds = [f for f in range(N_FOLDS) if f != left_out]
-    words = counts.select("word", *[reduce(Column.__add__, [F.col(f"k{y}_{f}") for f in folds]).alias(f"k{y}")
-                                    for y in (0, 1)]).filter("k0 + k1 > 0")
-    total = words.agg(F.sum("k0"), F.sum("k1"), F.count(F.lit(1))).first()
-    n = tuple(sum(pages.get((y, f), 0) for f in folds) for y in (0, 1))
-    return WordModel(words, n, (total[0] or 0, total[1] or 0), total[2])
-
-
 def word_evidence(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     """``urlid`` and ``log_odds`` of every page (``urlid``, ``split``, ``label``, ``fold``, ``words``).
 
@@ -55,9 +42,13 @@ def word_evidence(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame
     train = pages.filter("split = 'train'")
     counts = count_by_fold(spark, train, path)
     n = {(r["label"], r["fold"]): r["count"] for r in train.groupBy("label", "fold").count().collect()}
-    parts = [model_without(counts, n, None).log_odds(pages.filter("split = 'test'"), "urlid")]
-    parts += [model_without(counts, n, f).log_odds(train.filter(F.col("fold") == f), "urlid") for f in range(N_FOLDS)]
-    return reduce(DataFrame.unionByName, parts).select("urlid", "log_odds")
+    # The first model has seen all folds, model f + 1 all but fold f.
+    seen = [[f for f in range(N_FOLDS) if f != left_out] for left_out in (None, *range(N_FOLDS))]
+    models = word_models(
+        counts, [tuple(reduce(Column.__add__, [F.col(f"k{y}_{f}") for f in folds]) for y in (0, 1)) for folds in seen],
+        [tuple(sum(n.get((y, f), 0) for f in folds) for y in (0, 1)) for folds in seen])
+    model = F.when(F.col("split") == "train", F.col("fold") + 1).otherwise(0)
+    return log_odds(pages, "urlid", counts, models, model).select("urlid", "log_odds")
 
 
 def inputs(prep: PagePrep) -> list[Column]:

@@ -19,7 +19,7 @@ from tessera.plans.common import join_path, output_dir, releases_caches, save_re
 
 # A word is frequent if it makes up at least one in this many occurrences. There are no
 # more frequent words than that, so they can always be broadcast.
-FREQUENT = 10_000
+FREQUENT = 200_000
 
 
 def page_words(boilerplate: Column) -> Column:
@@ -38,46 +38,63 @@ def page_words(boilerplate: Column) -> Column:
 
 @dataclass
 class WordModel:
-    """Occurrences of each word per label (``word``, ``k0``, ``k1``), and their totals."""
+    """Occurrences of a word per label (``k0``, ``k1``, over a table of word counts), and their totals."""
 
-    words: DataFrame
+    k0: Column
+    k1: Column
     pages: tuple[int, int]
     occurrences: tuple[int, int]
     n_words: int
 
-    @classmethod
-    def learn(cls, spark: SparkSession, examples: DataFrame, path: str) -> WordModel:
-        """Count the words of ``examples`` (``label``, ``words``) into a table at ``path``."""
-        n = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-        counted = (examples.select("label", F.explode("words").alias("word")).groupBy("word")
-                   .agg(F.count_if(F.col("label") == 0).alias("k0"), F.count_if(F.col("label") == 1).alias("k1")))
-        words = write_output(spark, counted, path)
-        t = words.agg(F.sum("k0"), F.sum("k1"), F.count(F.lit(1))).first()
-        return cls(words, (n.get(0, 0), n.get(1, 0)), (t[0] or 0, t[1] or 0), t[2])
-
-    def log_odds(self, pages: DataFrame, key: str) -> DataFrame:
-        """``key``, ``n_words`` and ``log_odds`` for ``pages`` (``key``, ``words``); unknown words don't count.
-
-        Each page's repeated words are counted first. The frequent words of the
-        model are broadcast, and only the others are joined by word, so no task
-        gets all the pages that hold one common word.
-        """
+    def prior(self) -> float:
+        return math.log((self.pages[1] + 1) / (self.pages[0] + 1))
+
+    def weight(self) -> Column:
+        """What one occurrence of a word adds to the log odds; null if the model doesn't know the word."""
         t0, t1 = (math.log(t + self.n_words) if t + self.n_words else 0.0 for t in self.occurrences)
-        weighed = self.words.select("word", (F.log(F.col("k1") + 1) - F.log(F.col("k0") + 1) - F.lit(t1 - t0)).alias("w"),
-                                    ((F.col("k0") + F.col("k1")) * FREQUENT >= sum(self.occurrences)).alias("frequent"))
-        frequent = weighed.filter("frequent").select("word", F.col("w").alias("w_frequent"))
-        rare = weighed.filter("not frequent").select(F.col("word").alias("rare_word"), "w")
-        found = pages.select(key, F.explode("words").alias("word")).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
-        # Words that are done get a key of their own page instead, which no word equals.
-        open_word = F.when(F.col("w_frequent").isNull(), F.col("word")).otherwise(F.concat(F.lit("#"), F.col(key)))
-        found = (found.join(F.broadcast(frequent), "word", "left").withColumn("open_word", open_word)
-                 .join(rare, F.col("open_word") == F.col("rare_word"), "left")
-                 .withColumn("weight", F.coalesce("w_frequent", "w")).filter("weight is not null")
-                 .groupBy(key).agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("weight")).alias("sum")))
-        prior = math.log((self.pages[1] + 1) / (self.pages[0] + 1))
-        return pages.select(key).join(found, key, "left").select(
-            key, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
-            (F.lit(prior) + F.coalesce("sum", F.lit(0.0))).alias("log_odds"))
+        return F.when(self.k0 + self.k1 > 0, F.log(self.k1 + 1) - F.log(self.k0 + 1) - F.lit(t1 - t0))
+
+
+def word_models(counts: DataFrame, labels: list[tuple[Column, Column]], pages: list[tuple[int, int]]) -> list[WordModel]:
+    """A model for each pair of ``labels``, the occurrences per label as expressions over ``counts``.
+
+    ``pages`` holds each model's number of pages per label. All totals come from one pass.
+    """
+    t = counts.agg(*[total for k0, k1 in labels for total in (F.sum(k0), F.sum(k1), F.count_if(k0 + k1 > 0))]).first()
+    return [WordModel(k0, k1, n, (t[3 * i] or 0, t[3 * i + 1] or 0), t[3 * i + 2])
+            for i, ((k0, k1), n) in enumerate(zip(labels, pages))]
+
+
+def log_odds(pages: DataFrame, key: str, counts: DataFrame, models: list[WordModel],
+             model: Column | None = None) -> DataFrame:
+    """``key``, ``n_words`` and ``log_odds`` for ``pages`` (``key``, ``words``); unknown words don't count.
+
+    ``model`` is the position in ``models`` of the one that judges a page, by default the
+    first. So the words are read once, however many models there are. The first model has
+    to know all words of ``counts``.
+
+    Its frequent words are broadcast and added up page by page. Only the others are
+    joined by word, so no task gets all the pages that hold one common word.
+    """
+    whole = models[0]
+    known = counts.select("word", F.array(*[m.weight() for m in models]).alias("weights"),
+                          ((whole.k0 + whole.k1) * FREQUENT >= sum(whole.occurrences)).alias("frequent"))
+    frequent = known.filter("frequent").select("word", "weights")
+    rare = known.filter("not frequent").select(F.col("word").alias("rare_word"), F.col("weights").alias("rare_weights"))
+    weight = F.get("weights", F.col("model"))
+    found = (pages.select(key, (F.lit(0) if model is None else model).alias("model"), F.explode_outer("words").alias("word"))
+             .join(F.broadcast(frequent), "word", "left")
+             .groupBy(key, "model", F.when(F.col("weights").isNull(), F.col("word")).alias("open_word"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count(weight).alias("n_done"), F.sum(weight).alias("done")))
+    # A page's frequent words get a key of their own page instead, which no word equals.
+    open_word = F.coalesce("open_word", F.concat(F.lit("#"), F.col(key)))
+    rare_weight = F.get("rare_weights", F.col("model"))
+    summed = (found.withColumn("open_word", open_word).join(rare, F.col("open_word") == F.col("rare_word"), "left")
+              .groupBy(key, "model").agg(
+                  F.sum(F.col("n_done") + F.when(rare_weight.isNotNull(), F.col("n")).otherwise(0)).alias("n_words"),
+                  F.sum(F.coalesce("done", F.col("n") * rare_weight, F.lit(0.0))).alias("sum")))
+    prior = F.get(F.array(*[F.lit(m.prior()) for m in models]), F.col("model"))
+    return summed.select(key, "n_words", (prior + F.col("sum")).alias("log_odds"))
 
 
 @releases_caches
@@ -91,9 +108,12 @@ def page_text_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
         "urlid", "label", page_words(F.col("boilerplate")).alias("words"),
         two_way_split("urlid").alias("split"))
     pages = write_output(spark, pages, join_path(base, "words"))
-    model = WordModel.learn(spark, pages.filter("split = 'train'"), join_path(base, "model"))
-    test = pages.filter("split = 'test'")
-    scored = test.select("urlid", "label").join(model.log_odds(test, "urlid"), "urlid").select(
+    train, test = pages.filter("split = 'train'"), pages.filter("split = 'test'")
+    counts = write_output(spark, train.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+        *[F.count_if(F.col("label") == y).alias(f"k{y}") for y in (0, 1)]), join_path(base, "model"))
+    n = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    [model] = word_models(counts, [(F.col("k0"), F.col("k1"))], [(n.get(0, 0), n.get(1, 0))])
+    scored = test.select("urlid", "label").join(log_odds(test, "urlid", counts, [model]), "urlid").select(
         "urlid", "label", "n_words", "log_odds", (F.col("log_odds") > 0).cast("int").alias("prediction"))
     scored = write_output(spark, scored, join_path(base, "scored"))
     accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]

@@ -389,6 +389,13 @@ def test_word_evidence_leaves_out_the_own_fold(spark, tmp_path):
         assert got[urlid] == pytest.approx(expected)
 
 
+def test_word_evidence_reads_the_words_of_all_pages_once(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "train" if i % 4 else "test", i % 2, i % page_all.N_FOLDS, ["a", "b"]) for i in range(20)],
+                                  "urlid long, split string, label int, fold int, words array<string>")
+    plan = page_all.word_evidence(spark, pages, str(tmp_path / "words"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
+
+
 def test_every_test_page_gets_a_useful_prediction(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.1")
     got = page_all.page_all_pages_job(spark, root, out=str(tmp_path)).collect()
